@@ -63,7 +63,7 @@ def batch_date_of(path: Column | str) -> Column:
     """The first yyyy-MM-dd in a path's file name, as a date (null if none or invalid)."""
     name = F.regexp_extract(_c(path), r"([^/]*)$", 1)
     text = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def file_name(path: Column | str) -> Column:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytide.operators import enrich, merchant_metrics, staging, user_metrics
-from paytide.sources import tables
+from paytide import session
+from paytide.operators import dimensions, enrich, merchant_metrics, quality, quarantine, staging, user_metrics
+from paytide.plans import load
+from paytide.sources import landing, tables
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +41,75 @@ def user_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def merchant_quarterly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant-quarter spend, rank and change against the previous active quarter."""
     return merchant_metrics.merchant_quarterly_metrics(_staged(spark, base_dir))
+
+
+# ---------------------------------------------------------------- landing area
+
+def landing_batch_select(spark: SparkSession, base_dir: str, batch_date=None) -> DataFrame:
+    """Landed objects that are batch files, optionally for one batch date."""
+    return landing.batch_files(tables.landing_objects(spark, base_dir), batch_date)
+
+
+def landing_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data line of every landed batch file as untyped text fields."""
+    return landing.csv_rows(tables.landing_lines(spark, base_dir))
+
+
+def landing_typed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data line typed with the loader's rules, with the first unparsable field."""
+    return landing.typed_rows(landing.csv_rows(tables.landing_lines(spark, base_dir)))
+
+
+def landing_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gate verdict per landed batch file; writes the verdict report."""
+    gate = quality.quality_gate(tables.landing_objects(spark, base_dir), tables.landing_lines(spark, base_dir))
+    return _publish(spark, gate, "landing_quality_gate")
+
+
+def landing_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation count of every check for every landed batch file; writes the report."""
+    report = quality.quality_report(tables.landing_objects(spark, base_dir), tables.landing_lines(spark, base_dir))
+    return _publish(spark, report, "landing_quality_report")
+
+
+def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined lines of unloaded landed files; the clean lines go to a typed staging table."""
+    ws = session.new_workspace(spark, "quarantine")
+    objects = tables.landing_objects(spark, base_dir)
+    lines = tables.landing_lines(spark, base_dir)
+    files = load.unloaded_batch_files(objects, tables.load_history(spark, base_dir))
+    return quarantine.split_lines(spark, lines, files, f"{ws}/quarantine", f"{ws}/clean")
+
+
+def raw_source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten audit checks over the whole raw table; writes the audit report."""
+    return _publish(spark, quality.raw_audit(tables.raw_transactions(spark, base_dir)), "raw_source_audit")
+
+
+def dim_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct user id in raw (exact text; null kept as one row)."""
+    return _publish(spark, dimensions.dim_users(_staged(spark, base_dir)), "dim_users")
+
+
+# ---------------------------------------------------------------- loading
+
+def _store(spark: SparkSession, base_dir: str, name: str) -> load.Store:
+    """A fresh loader store seeded with the given raw table and ledger."""
+    ws = session.new_workspace(spark, name)
+    store = load.Store(f"{ws}/raw", f"{ws}/ledger", f"{ws}/rejects")
+    load.init_store(spark, store, tables.raw_transactions(spark, base_dir), tables.load_history(spark, base_dir))
+    return store
+
+
+def raw_load_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every gated, not yet loaded landed batch file once; the appended rows."""
+    store = _store(spark, base_dir, "raw_load_once")
+    return load.load_once(spark, store, tables.landing_objects(spark, base_dir),
+                          tables.landing_lines(spark, base_dir))
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a report table to a fresh workspace folder and return it read back."""
+    path = f"{session.new_workspace(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
