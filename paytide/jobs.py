@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide import session
-from paytide.operators import dimensions, enrich, merchant_metrics, quality, quarantine, staging, user_metrics
+from paytide.operators import (dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
+                               reports, screens, staging, user_metrics)
 from paytide.plans import load
 from paytide.sources import landing, tables
 
@@ -113,3 +114,202 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{session.new_workspace(spark, name)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- raw table and ledger audits
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.raw_transactions(spark, base_dir)
+
+
+def duplicate_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids found in more than one raw row."""
+    return ledger.duplicate_transaction_ids(_raw(spark, base_dir))
+
+
+def raw_dedup_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct payment rows of raw with their copy counts; writes the deduplicated table."""
+    return _publish(spark, ledger.raw_dedup_snapshot(_raw(spark, base_dir)), "raw_dedup_snapshot")
+
+
+def duplicate_batch_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files loaded more than once, by path or as a same-content copy."""
+    return ledger.duplicate_batch_files(_raw(spark, base_dir), tables.load_history(spark, base_dir))
+
+
+def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger row counts against raw row counts per file."""
+    return ledger.ledger_reconciliation(_raw(spark, base_dir), tables.load_history(spark, base_dir))
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded file: lag of event dates behind the batch date."""
+    return ledger.late_arrival_report(_raw(spark, base_dir))
+
+
+def interrupted_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw files without a ledger row, and whether they can be reloaded."""
+    return ledger.interrupted_loads(_raw(spark, base_dir), tables.load_history(spark, base_dir),
+                                    tables.landing_objects(spark, base_dir), tables.landing_lines(spark, base_dir))
+
+
+def changed_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded batch files uploaded again or with a different line count."""
+    return ledger.changed_landed_files(tables.landing_objects(spark, base_dir), tables.landing_lines(spark, base_dir),
+                                       tables.load_history(spark, base_dir))
+
+
+def batch_completeness(spark: SparkSession, base_dir: str, first_date: str = "2025-01-01",
+                       last_date: str = "2026-12-31") -> DataFrame:
+    """Per feed folder and day: landed, data rows, loaded."""
+    return ledger.batch_completeness(tables.landing_objects(spark, base_dir), tables.landing_lines(spark, base_dir),
+                                     tables.load_history(spark, base_dir), first_date, last_date)
+
+
+# ---------------------------------------------------------------- screens
+
+def high_value_screen(spark: SparkSession, base_dir: str, threshold: float = 5000) -> DataFrame:
+    """Staged payments at or above the threshold."""
+    return screens.high_value_screen(_staged(spark, base_dir), threshold)
+
+
+def rapid_retry_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments repeating an earlier identical payment 5 to 30 seconds later."""
+    return screens.rapid_retry_screen(_staged(spark, base_dir))
+
+
+def retry_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chains of payments linked by rapid retries."""
+    return screens.retry_chains(_staged(spark, base_dir))
+
+
+def split_payment_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sub-threshold payments reaching the reporting threshold within 24 hours."""
+    return screens.split_payment_windows(_raw(spark, base_dir))
+
+
+def user_trailing_30d_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment's user spend and count over the trailing 30 days."""
+    return screens.user_trailing_30d_spend(_raw(spark, base_dir))
+
+
+def user_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments more than three standard deviations above the user's mean."""
+    return screens.user_amount_outliers(_raw(spark, base_dir))
+
+
+def structuring_band_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and tax year with structuring-band payments: band counts and totals."""
+    return reports.structuring_band_users(_enriched(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def user_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: first and last payment, payments, active months, lifetime spend."""
+    return reports.user_activity_span(_raw(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cohorts and their activity in later months."""
+    return reports.cohort_retention(_raw(spark, base_dir))
+
+
+def user_idle_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months without payments inside each user's active span."""
+    return reports.user_idle_months(_raw(spark, base_dir))
+
+
+def user_tax_year_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and tax year: spend, payments and discretionary share."""
+    return reports.user_tax_year_totals(_enriched(spark, base_dir))
+
+
+def user_category_month_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, month and category: spend and payments."""
+    return reports.user_category_month_spend(_staged(spark, base_dir))
+
+
+def user_month_category_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per user and month with spend per category."""
+    return reports.user_month_category_pivot(_staged(spark, base_dir))
+
+
+def discretionary_share_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and month: discretionary against essential spend."""
+    return reports.discretionary_share_monthly(_enriched(spark, base_dir))
+
+
+def merchant_category_quarter_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and quarter: spend, payments, users and rank."""
+    return reports.merchant_category_quarter_totals(_staged(spark, base_dir))
+
+
+def reportability_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tax year and reportability band: payments, users and amount."""
+    return reports.reportability_band_summary(_enriched(spark, base_dir))
+
+
+def daily_spend_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily spend over the calendar with zero-activity days present."""
+    return reports.daily_spend_calendar(spark, _staged(spark, base_dir))
+
+
+def weekly_spend_iso(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend per ISO week."""
+    return reports.weekly_spend_iso(_staged(spark, base_dir))
+
+
+def monthly_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: payments, users, spend, mean payment and refunds."""
+    return reports.monthly_spend_summary(_staged(spark, base_dir))
+
+
+def card_type_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and card type: payments, spend and payment share."""
+    return reports.card_type_mix_monthly(_staged(spark, base_dir))
+
+
+def currency_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and currency code: payments and amount."""
+    return reports.currency_mix_report(_staged(spark, base_dir))
+
+
+def refund_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per merchant and month with refunds: refunds against purchases."""
+    return reports.refund_totals(_staged(spark, base_dir))
+
+
+def top_merchants_per_quarter(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k largest merchants per quarter, ties kept."""
+    return rankings.top_merchants_per_quarter(_staged(spark, base_dir), k)
+
+
+def top_users_per_month(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-spending users per month, ties kept."""
+    return rankings.top_users_per_month(_staged(spark, base_dir), k)
+
+
+def high_value_user_months(spark: SparkSession, base_dir: str, threshold: float = 5000) -> DataFrame:
+    """User-months with high-value payments beside their metrics."""
+    return rankings.high_value_user_months(_staged(spark, base_dir), threshold)
+
+
+def user_merchant_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and merchant: share of wallet and rank."""
+    return reports.user_merchant_share(_raw(spark, base_dir))
+
+
+def merchant_quarter_user_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per merchant and quarter: distinct users and new users."""
+    return reports.merchant_quarter_user_reach(_raw(spark, base_dir))
+
+
+def user_month_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user-month total's percent rank and the month's median."""
+    return rankings.user_month_percentile(_staged(spark, base_dir))
+
+
+def retry_rate_by_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per merchant and quarter: rapid retries and retry rate."""
+    return reports.retry_rate_by_merchant(_staged(spark, base_dir))

@@ -4,9 +4,15 @@ Each statement reads the feed's tables as views named after them.
 """
 
 from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
+from paytide.operators.screens import (RAPID_RETRY_SCREEN_SQL, SPLIT_PAYMENT_WINDOWS_SQL, USER_AMOUNT_OUTLIERS_SQL,
+                                       USER_TRAILING_30D_SPEND_SQL)
 from paytide.operators.user_metrics import USER_MONTHLY_METRICS_SQL
 
 ORACLES = {
     "user_monthly_metrics": USER_MONTHLY_METRICS_SQL,
     "merchant_quarterly_metrics": MERCHANT_QUARTERLY_METRICS_SQL,
+    "rapid_retry_screen": RAPID_RETRY_SCREEN_SQL,
+    "user_trailing_30d_spend": USER_TRAILING_30D_SPEND_SQL,
+    "split_payment_windows": SPLIT_PAYMENT_WINDOWS_SQL,
+    "user_amount_outliers": USER_AMOUNT_OUTLIERS_SQL,
 }
