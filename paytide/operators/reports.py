@@ -274,3 +274,195 @@ def retry_rate_by_merchant(staged: DataFrame) -> DataFrame:
                       F.coalesce("retries", F.lit(0)).cast("long").alias("retries"),
                       _pounds(F.coalesce("rp", F.lit(0))).alias("retry_amount"),
                       (F.coalesce("retries", F.lit(0)) / F.col("payments")).alias("retry_rate"))
+
+
+# DuckDB SQL of the reports over a `raw_transactions` view, for tests. `_ENRICHED_SQL`
+# stages and enriches the raw rows the same way the DataFrame code does.
+_ENRICHED_SQL = """
+WITH st AS (
+  SELECT amount, card_type, currency, merchant, merchant_category, "timestamp" AS transaction_timestamp,
+         CAST("timestamp" AS DATE) AS transaction_date, transaction_id, user_id,
+         CAST(round(CAST(amount AS DECIMAL(24,6)), 2) * 100 AS BIGINT) AS p
+  FROM raw_transactions
+), en AS (
+  SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month,
+    CASE WHEN transaction_date >= DATE '2020-01-01' AND transaction_date < DATE '2050-12-31'
+         THEN CAST(year(transaction_date) - CASE WHEN month(transaction_date) < 4
+              OR (month(transaction_date) = 4 AND day(transaction_date) < 6) THEN 1 ELSE 0 END AS INTEGER) END
+      AS uk_tax_year,
+    CASE WHEN amount >= 10000 THEN 'Reportable: On or Above Threshold'
+         WHEN amount >= 9000 THEN 'Potential Structuring' ELSE 'Non Reportable: Below Threshold' END
+      AS reportability_status,
+    CASE WHEN merchant_category IN ('Groceries', 'Home', 'Transport') THEN false ELSE true END AS is_discretionary
+  FROM st
+)
+"""
+
+USER_ACTIVITY_SPAN_SQL = _ENRICHED_SQL + """
+SELECT user_id, MIN(transaction_timestamp) AS first_timestamp, MAX(transaction_timestamp) AS last_timestamp,
+       COUNT(*) AS payments, COUNT(DISTINCT transaction_month) AS active_months,
+       CAST(SUM(p) AS DOUBLE) / 100.0 AS lifetime_total
+FROM en WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+COHORT_RETENTION_SQL = _ENRICHED_SQL + """
+, a AS (SELECT DISTINCT user_id, transaction_month AS m FROM en
+        WHERE user_id IS NOT NULL AND transaction_timestamp IS NOT NULL),
+c AS (SELECT user_id, MIN(m) AS cohort_month FROM a GROUP BY user_id),
+g AS (SELECT cohort_month, CAST((year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month) AS INTEGER)
+             AS months_since, COUNT(*) AS active_users
+      FROM a JOIN c USING (user_id) GROUP BY ALL),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_size, active_users,
+       CAST(active_users AS DOUBLE) / cohort_size AS retention
+FROM g JOIN s USING (cohort_month)
+"""
+
+USER_IDLE_MONTHS_SQL = _ENRICHED_SQL + """
+, a AS (SELECT DISTINCT user_id, transaction_month AS m FROM en
+        WHERE user_id IS NOT NULL AND transaction_timestamp IS NOT NULL),
+n AS (SELECT user_id, m, LEAD(m) OVER (PARTITION BY user_id ORDER BY m) AS nm FROM a),
+g AS (SELECT user_id, m, nm, CAST((year(nm) - year(m)) * 12 + month(nm) - month(m) - 1 AS INTEGER) AS idle_run
+      FROM n WHERE nm IS NOT NULL)
+SELECT user_id, CAST(gs AS DATE) AS idle_month, idle_run
+FROM g, generate_series(m + INTERVAL 1 MONTH, nm - INTERVAL 1 MONTH, INTERVAL 1 MONTH) t(gs)
+WHERE idle_run > 0
+"""
+
+USER_TAX_YEAR_TOTALS_SQL = _ENRICHED_SQL + """
+SELECT user_id, uk_tax_year, CAST(SUM(p) AS DOUBLE) / 100.0 AS total_amount, COUNT(*) AS payments,
+       CAST(COALESCE(SUM(CASE WHEN is_discretionary THEN p END), 0) AS DOUBLE) / 100.0 AS discretionary_amount,
+       CASE WHEN SUM(p) <> 0 THEN CAST(COALESCE(SUM(CASE WHEN is_discretionary THEN p END), 0) AS DOUBLE)
+            / SUM(p) END AS discretionary_share
+FROM en GROUP BY ALL
+"""
+
+USER_CATEGORY_MONTH_SPEND_SQL = _ENRICHED_SQL + """
+SELECT user_id, transaction_month, merchant_category, CAST(SUM(p) AS DOUBLE) / 100.0 AS total_amount,
+       COUNT(*) AS payments
+FROM en GROUP BY ALL
+"""
+
+USER_MONTH_CATEGORY_PIVOT_SQL = _ENRICHED_SQL + """
+, g AS (
+  SELECT user_id, transaction_month,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Groceries'), 0) AS g,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Entertainment'), 0) AS e,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Transport'), 0) AS t,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Shopping'), 0) AS s,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Dining'), 0) AS d,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category = 'Home'), 0) AS h,
+    COALESCE(SUM(p) FILTER (WHERE merchant_category IS NULL OR merchant_category NOT IN
+      ('Groceries', 'Entertainment', 'Transport', 'Shopping', 'Dining', 'Home')), 0) AS o
+  FROM en GROUP BY ALL)
+SELECT user_id, transaction_month, g / 100.0 AS groceries_amount, e / 100.0 AS entertainment_amount,
+       t / 100.0 AS transport_amount, s / 100.0 AS shopping_amount, d / 100.0 AS dining_amount,
+       h / 100.0 AS home_amount, o / 100.0 AS other_amount, (g + e + t + s + d + h + o) / 100.0 AS total_amount
+FROM g
+"""
+
+DISCRETIONARY_SHARE_MONTHLY_SQL = _ENRICHED_SQL + """
+, g AS (SELECT user_id, transaction_month,
+          COALESCE(SUM(p) FILTER (WHERE is_discretionary), 0) AS d,
+          COALESCE(SUM(p) FILTER (WHERE NOT is_discretionary), 0) AS e
+        FROM en GROUP BY ALL)
+SELECT user_id, transaction_month, d / 100.0 AS discretionary_amount, e / 100.0 AS essential_amount,
+       CASE WHEN d + e <> 0 THEN CAST(d AS DOUBLE) / (d + e) END AS share
+FROM g
+"""
+
+MERCHANT_CATEGORY_QUARTER_TOTALS_SQL = _ENRICHED_SQL + """
+, g AS (SELECT merchant_category, CAST(year(transaction_date) AS INTEGER) AS transaction_year,
+          CAST(quarter(transaction_date) AS INTEGER) AS transaction_quarter, SUM(p) AS t, COUNT(*) AS payments,
+          COUNT(DISTINCT user_id) AS users
+        FROM en GROUP BY ALL)
+SELECT merchant_category, transaction_year, transaction_quarter, t / 100.0 AS total_amount, payments, users,
+       CAST(RANK() OVER (PARTITION BY transaction_year, transaction_quarter ORDER BY t DESC NULLS LAST) AS INTEGER)
+         AS category_rank
+FROM g
+"""
+
+REPORTABILITY_BAND_SUMMARY_SQL = _ENRICHED_SQL + """
+SELECT uk_tax_year, reportability_status, COUNT(*) AS payments, COUNT(DISTINCT user_id) AS users,
+       SUM(p) / 100.0 AS total_amount
+FROM en GROUP BY ALL
+"""
+
+WEEKLY_SPEND_ISO_SQL = _ENRICHED_SQL + """
+SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS iso_week_start, COUNT(*) AS payments,
+       COUNT(DISTINCT user_id) AS users, SUM(p) / 100.0 AS total_amount
+FROM en WHERE transaction_date IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_SPEND_SUMMARY_SQL = _ENRICHED_SQL + """
+SELECT transaction_month, COUNT(*) AS payments, COUNT(DISTINCT user_id) AS active_users,
+       SUM(p) / 100.0 AS total_amount,
+       CASE WHEN COUNT(p) > 0 THEN CAST(SUM(p) AS DOUBLE) / CAST(COUNT(p) * 100 AS DOUBLE) END AS mean_amount,
+       COUNT(*) FILTER (WHERE amount < 0) AS refund_payments,
+       COALESCE(SUM(p) FILTER (WHERE amount < 0), 0) / 100.0 AS refund_amount
+FROM en GROUP BY ALL
+"""
+
+CARD_TYPE_MIX_MONTHLY_SQL = _ENRICHED_SQL + """
+SELECT transaction_month, card_type, COUNT(*) AS payments, SUM(p) / 100.0 AS total_amount,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY transaction_month) AS payment_share
+FROM en GROUP BY transaction_month, card_type
+"""
+
+CURRENCY_MIX_REPORT_SQL = _ENRICHED_SQL + """
+SELECT transaction_month, currency, COUNT(*) AS payments, SUM(p) / 100.0 AS total_amount,
+       COALESCE(currency = 'GBP', false) AS is_gbp
+FROM en GROUP BY ALL
+"""
+
+REFUND_TOTALS_SQL = _ENRICHED_SQL + """
+SELECT merchant, transaction_month, COUNT(*) FILTER (WHERE amount < 0) AS refund_payments,
+       COALESCE(SUM(p) FILTER (WHERE amount < 0), 0) / 100.0 AS refund_amount,
+       COUNT(*) FILTER (WHERE amount > 0) AS purchase_payments,
+       COALESCE(SUM(p) FILTER (WHERE amount > 0), 0) / 100.0 AS purchase_amount,
+       CAST(COUNT(*) FILTER (WHERE amount < 0) AS DOUBLE)
+         / (COUNT(*) FILTER (WHERE amount < 0) + COUNT(*) FILTER (WHERE amount > 0)) AS refund_rate
+FROM en WHERE amount IS NOT NULL GROUP BY ALL HAVING COUNT(*) FILTER (WHERE amount < 0) > 0
+"""
+
+USER_MERCHANT_SHARE_SQL = _ENRICHED_SQL + """
+, g AS (SELECT user_id, merchant, SUM(p) AS m, COUNT(*) AS payments FROM en
+        WHERE user_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
+SELECT user_id, merchant, m / 100.0 AS merchant_amount, payments,
+       CASE WHEN SUM(m) OVER (PARTITION BY user_id) <> 0
+            THEN CAST(m AS DOUBLE) / SUM(m) OVER (PARTITION BY user_id) END AS share,
+       CAST(RANK() OVER (PARTITION BY user_id ORDER BY m DESC) AS INTEGER) AS merchant_rank
+FROM g
+"""
+
+MERCHANT_QUARTER_USER_REACH_SQL = _ENRICHED_SQL + """
+, v AS (SELECT DISTINCT merchant, user_id, CAST(year(transaction_date) AS INTEGER) AS y,
+          CAST(quarter(transaction_date) AS INTEGER) AS q
+        FROM en WHERE user_id IS NOT NULL AND transaction_timestamp IS NOT NULL),
+f AS (SELECT merchant, user_id, MIN(y * 10 + q) AS first_yq FROM v GROUP BY ALL)
+SELECT v.merchant, y AS transaction_year, q AS transaction_quarter, COUNT(*) AS users,
+       COUNT(*) FILTER (WHERE y * 10 + q = first_yq) AS new_users
+FROM v JOIN f ON v.merchant IS NOT DISTINCT FROM f.merchant AND v.user_id = f.user_id
+GROUP BY ALL
+"""
+
+STRUCTURING_BAND_USERS_SQL = _ENRICHED_SQL + """
+SELECT user_id, uk_tax_year,
+       COUNT(*) FILTER (WHERE reportability_status = 'Potential Structuring') AS structuring_count,
+       SUM(p) FILTER (WHERE reportability_status = 'Potential Structuring') / 100.0 AS structuring_total,
+       COUNT(*) FILTER (WHERE reportability_status = 'Reportable: On or Above Threshold') AS reportable_count
+FROM en GROUP BY ALL HAVING COUNT(*) FILTER (WHERE reportability_status = 'Potential Structuring') > 0
+"""
+
+DAILY_SPEND_CALENDAR_SQL = _ENRICHED_SQL + """
+, inside AS (SELECT * FROM en WHERE transaction_date >= DATE '2020-01-01' AND transaction_date < DATE '2050-12-31'),
+b AS (SELECT MIN(transaction_date) AS lo, MAX(transaction_date) AS hi FROM inside),
+days AS (SELECT CAST(gs AS DATE) AS date_day FROM b, generate_series(lo, hi, INTERVAL 1 DAY) t(gs)),
+d AS (SELECT transaction_date AS date_day, COUNT(*) AS payments, COUNT(DISTINCT user_id) AS users, SUM(p) AS t
+      FROM inside GROUP BY ALL)
+SELECT date_day, CAST(isodow(date_day) AS INTEGER) AS day_of_week_iso,
+       CAST(year(date_day) - CASE WHEN month(date_day) < 4 OR (month(date_day) = 4 AND day(date_day) < 6)
+            THEN 1 ELSE 0 END AS INTEGER) AS uk_tax_year,
+       COALESCE(payments, 0) AS payments, COALESCE(users, 0) AS users, COALESCE(t, 0) / 100.0 AS total_amount
+FROM days LEFT JOIN d USING (date_day)
+"""

@@ -4,6 +4,26 @@ Each statement reads the feed's tables as views named after them.
 """
 
 from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
+from paytide.operators.reports import (
+    USER_ACTIVITY_SPAN_SQL,
+    COHORT_RETENTION_SQL,
+    USER_IDLE_MONTHS_SQL,
+    USER_TAX_YEAR_TOTALS_SQL,
+    USER_CATEGORY_MONTH_SPEND_SQL,
+    USER_MONTH_CATEGORY_PIVOT_SQL,
+    DISCRETIONARY_SHARE_MONTHLY_SQL,
+    MERCHANT_CATEGORY_QUARTER_TOTALS_SQL,
+    REPORTABILITY_BAND_SUMMARY_SQL,
+    WEEKLY_SPEND_ISO_SQL,
+    MONTHLY_SPEND_SUMMARY_SQL,
+    CARD_TYPE_MIX_MONTHLY_SQL,
+    CURRENCY_MIX_REPORT_SQL,
+    REFUND_TOTALS_SQL,
+    USER_MERCHANT_SHARE_SQL,
+    MERCHANT_QUARTER_USER_REACH_SQL,
+    STRUCTURING_BAND_USERS_SQL,
+    DAILY_SPEND_CALENDAR_SQL,
+)
 from paytide.operators.screens import (RAPID_RETRY_SCREEN_SQL, SPLIT_PAYMENT_WINDOWS_SQL, USER_AMOUNT_OUTLIERS_SQL,
                                        USER_TRAILING_30D_SPEND_SQL)
 from paytide.operators.user_metrics import USER_MONTHLY_METRICS_SQL
@@ -15,4 +35,22 @@ ORACLES = {
     "user_trailing_30d_spend": USER_TRAILING_30D_SPEND_SQL,
     "split_payment_windows": SPLIT_PAYMENT_WINDOWS_SQL,
     "user_amount_outliers": USER_AMOUNT_OUTLIERS_SQL,
+    "user_activity_span": USER_ACTIVITY_SPAN_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "user_idle_months": USER_IDLE_MONTHS_SQL,
+    "user_tax_year_totals": USER_TAX_YEAR_TOTALS_SQL,
+    "user_category_month_spend": USER_CATEGORY_MONTH_SPEND_SQL,
+    "user_month_category_pivot": USER_MONTH_CATEGORY_PIVOT_SQL,
+    "discretionary_share_monthly": DISCRETIONARY_SHARE_MONTHLY_SQL,
+    "merchant_category_quarter_totals": MERCHANT_CATEGORY_QUARTER_TOTALS_SQL,
+    "reportability_band_summary": REPORTABILITY_BAND_SUMMARY_SQL,
+    "weekly_spend_iso": WEEKLY_SPEND_ISO_SQL,
+    "monthly_spend_summary": MONTHLY_SPEND_SUMMARY_SQL,
+    "card_type_mix_monthly": CARD_TYPE_MIX_MONTHLY_SQL,
+    "currency_mix_report": CURRENCY_MIX_REPORT_SQL,
+    "refund_totals": REFUND_TOTALS_SQL,
+    "user_merchant_share": USER_MERCHANT_SHARE_SQL,
+    "merchant_quarter_user_reach": MERCHANT_QUARTER_USER_REACH_SQL,
+    "structuring_band_users": STRUCTURING_BAND_USERS_SQL,
+    "daily_spend_calendar": DAILY_SPEND_CALENDAR_SQL,
 }
