@@ -8,12 +8,14 @@ checkpoint folder (`spark.checkpoint.dir`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytide import session
 from paytide.operators import (dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
                                reports, screens, staging, user_metrics)
-from paytide.plans import load
-from paytide.sources import landing, tables
+from paytide.operators import names
+from paytide.plans import daily, incremental, load, rawstore, rebuild, upsert
+from paytide.sources import csv_files, landing, tables
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,3 +315,93 @@ def user_month_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
 def retry_rate_by_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant and quarter: rapid retries and retry rate."""
     return reports.retry_rate_by_merchant(_staged(spark, base_dir))
+
+
+# ---------------------------------------------------------------- runs, rebuilds and incremental updates
+
+def model_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all seven models from raw; one row per model with its row count."""
+    ws = session.new_workspace(spark, "model_rebuild")
+    return rebuild.rebuild_models(spark, _raw(spark, base_dir), f"{ws}/models")
+
+
+def _first_unloaded_date(spark: SparkSession, base_dir: str):
+    files = load.unloaded_batch_files(tables.landing_objects(spark, base_dir), tables.load_history(spark, base_dir))
+    return files.agg(F.min("batch_date")).first()[0]
+
+
+def daily_batch_run(spark: SparkSession, base_dir: str, batch_date=None) -> DataFrame:
+    """One day's run (by default the earliest date with an unloaded landed file): outcome per file."""
+    day = batch_date or _first_unloaded_date(spark, base_dir)
+    store = _store(spark, base_dir, "daily_batch_run")
+    work = store.raw_path.rsplit("/", 1)[0]
+    return daily.daily_batch_run(spark, store, tables.landing_objects(spark, base_dir),
+                                 tables.landing_lines(spark, base_dir), day, work)
+
+
+def backfill_range(spark: SparkSession, base_dir: str, first_date=None, last_date=None) -> DataFrame:
+    """Catch up unloaded days in date order up to the first missing or rejected day; the appended rows."""
+    store = _store(spark, base_dir, "backfill_range")
+    work = store.raw_path.rsplit("/", 1)[0]
+    return daily.backfill_range(spark, store, tables.landing_objects(spark, base_dir),
+                                tables.landing_lines(spark, base_dir), work, first_date, last_date)
+
+
+def transactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payments table keyed by id, latest loaded version winning; written and read back."""
+    ws = session.new_workspace(spark, "transactions_upsert")
+    table = upsert.merge(None, upsert.versions(_raw(spark, base_dir), tables.load_history(spark, base_dir)))
+    table.write.mode("overwrite").parquet(f"{ws}/transactions")
+    return spark.read.parquet(f"{ws}/transactions")
+
+
+def _load_for_increment(spark: SparkSession, base_dir: str, name: str):
+    """Run a load on a seeded store; return (raw before, raw after, appended rows, replaced rows, workspace)."""
+    store = _store(spark, base_dir, name)
+    before = _raw(spark, base_dir)
+    appended = load.load_once(spark, store, tables.landing_objects(spark, base_dir),
+                              tables.landing_lines(spark, base_dir))
+    replaced = before.join(appended.select("source_file").distinct(), "source_file", "left_semi")
+    after = rawstore.read(spark, store.raw_path)
+    return before, after, appended, replaced, store.raw_path.rsplit("/", 1)[0]
+
+
+def incremental_user_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-month metrics brought up to date after a load, recomputing only affected users."""
+    before_raw, after_raw, appended, replaced, ws = _load_for_increment(spark, base_dir, "incremental_users")
+    user_metrics.user_monthly_metrics(staging.stage_transactions(before_raw)).write.parquet(f"{ws}/facts_v1")
+    before = spark.read.parquet(f"{ws}/facts_v1")
+    users = incremental.changed_users(appended, replaced)
+    incremental.update_user_monthly_metrics(before, after_raw, users).write.parquet(f"{ws}/facts_v2")
+    return spark.read.parquet(f"{ws}/facts_v2")
+
+
+def incremental_merchant_quarterly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant-quarter metrics brought up to date after a load, recomputing affected quarters and merchants."""
+    before_raw, after_raw, appended, replaced, ws = _load_for_increment(spark, base_dir, "incremental_merchants")
+    merchant_metrics.merchant_quarterly_metrics(staging.stage_transactions(before_raw)).write.parquet(f"{ws}/facts_v1")
+    before = spark.read.parquet(f"{ws}/facts_v1")
+    quarters = incremental.changed_quarters(appended, replaced)
+    incremental.update_merchant_quarterly_metrics(before, after_raw, quarters).write.parquet(f"{ws}/facts_v2")
+    return spark.read.parquet(f"{ws}/facts_v2")
+
+
+def affected_user_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-month rows a pending load would add, change or remove."""
+    before_raw, after_raw, appended, replaced, ws = _load_for_increment(spark, base_dir, "affected_user_months")
+    users = incremental.changed_users(appended, replaced)
+    before = user_metrics.user_monthly_metrics(staging.stage_transactions(before_raw))
+    after = incremental.update_user_monthly_metrics(before, after_raw, users)
+    return incremental.affected_user_months(before, after, users)
+
+
+def landing_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write raw rows back out as dated CSV batches and read them back."""
+    ws = session.new_workspace(spark, "landing_csv_export")
+    csv_files.write_batches(spark, _raw(spark, base_dir), f"{ws}/landing", f"{ws}/by_date")
+    return csv_files.read_batches(spark, f"{ws}/landing")
+
+
+def merchant_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant texts that differ only in case, spacing or Unicode form."""
+    return names.merchant_name_variants(_raw(spark, base_dir))

@@ -36,8 +36,13 @@ def quarter_rank_window() -> Window:
             .orderBy(F.col("total_pennies").desc_nulls_last()))
 
 
-def metrics_from_totals(totals: DataFrame) -> DataFrame:
-    ranked = totals.withColumn("rk", F.rank().over(quarter_rank_window()))
+def rank_totals(totals: DataFrame) -> DataFrame:
+    """Add `rk`, the merchant's rank among the quarter's merchants."""
+    return totals.withColumn("rk", F.rank().over(quarter_rank_window()))
+
+
+def metrics_from_ranked(ranked: DataFrame) -> DataFrame:
+    """Previous-quarter values and labels over ranked (merchant, year, quarter, total_pennies, rk) rows."""
     by_time = (Window.partitionBy("merchant")
                .orderBy(F.col("transaction_year").asc_nulls_last(), F.col("transaction_quarter").asc_nulls_last()))
     prev = ranked.select("*", F.lag("total_pennies").over(by_time).alias("prev_pennies"),
@@ -60,6 +65,10 @@ def metrics_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def metrics_from_totals(totals: DataFrame) -> DataFrame:
+    return metrics_from_ranked(rank_totals(totals))
+
+
 def merchant_quarterly_metrics(staged: DataFrame) -> DataFrame:
     """The merchant-quarter fact table from staged (or enriched) rows; currency is ignored."""
     return metrics_from_totals(merchant_quarter_totals(staged))
