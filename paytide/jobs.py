@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paytide import session
 from paytide.operators import (dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
                                reports, screens, staging, user_metrics)
-from paytide.operators import names
+from paytide.operators import modeling, names, sketches
 from paytide.plans import daily, incremental, load, rawstore, rebuild, upsert
 from paytide.sources import csv_files, landing, tables
 
@@ -405,3 +405,45 @@ def landing_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def merchant_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant texts that differ only in case, spacing or Unicode form."""
     return names.merchant_name_variants(_raw(spark, base_dir))
+
+
+# ---------------------------------------------------------------- sketches and models
+
+def approx_distinct_users_merchant_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users per merchant and quarter (HLL, about 0.8% error)."""
+    return sketches.approx_distinct_users_merchant_quarter(_raw(spark, base_dir))
+
+
+def approx_amount_quantiles_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate amount quantiles per category and month with bounded rank error."""
+    return sketches.approx_amount_quantiles_category_month(_staged(spark, base_dir))
+
+
+def heavy_hitter_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users making at least 1% of all payments."""
+    return sketches.heavy_hitter_users(_raw(spark, base_dir))
+
+
+def audit_sample(spark: SparkSession, base_dir: str, per_stratum: int = 20, seed: int = 7) -> DataFrame:
+    """Reproducible stratified sample per category and month."""
+    return sketches.audit_sample(_staged(spark, base_dir), per_stratum, seed)
+
+
+def user_spend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-month spend forecast per user from the monthly history."""
+    return modeling.user_spend_forecast(_staged(spark, base_dir))
+
+
+def merchant_quarter_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-quarter spend and rank forecast per merchant."""
+    return modeling.merchant_quarter_forecast(_staged(spark, base_dir))
+
+
+def user_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User segments by category mix, spend level and volatility (k-means)."""
+    return modeling.user_spend_segments(_staged(spark, base_dir))
+
+
+def transaction_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An unusualness score for every payment against user and merchant behaviour."""
+    return modeling.transaction_anomaly_model(_staged(spark, base_dir))
