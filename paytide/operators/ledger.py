@@ -10,7 +10,11 @@ from paytide.functions import dates
 from paytide.operators import quality
 from paytide.sources import landing
 
-_ROW = [F.col(c) for c in config.RAW_COLUMNS]
+
+def _row() -> list:
+    """The eight payment columns."""
+    return [F.col(c) for c in config.RAW_COLUMNS]
+
 
 
 def _loaded(ledger: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
     64-bit hashes XOR-ed over them, so equal sets always agree and unequal
     sets collide with negligible probability; no file's rows are collected.
     """
-    distinct = raw.select("source_file", *_ROW).distinct()
-    h1 = F.xxhash64(*_ROW)
-    h2 = F.xxhash64(F.lit("second"), *_ROW)
+    distinct = raw.select("source_file", *_row()).distinct()
+    h1 = F.xxhash64(*_row())
+    h2 = F.xxhash64(F.lit("second"), *_row())
     return (distinct.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("h1"), F.bit_xor(h2).alias("h2"))
             .select("source_file", F.struct("n", "h1", "h2").alias("fingerprint")))

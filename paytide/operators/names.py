@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -31,7 +32,7 @@ def match_key_text(text: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFC", text).strip()).casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def match_key(texts: pd.Series) -> pd.Series:
     return texts.map(match_key_text, na_action="ignore")
 

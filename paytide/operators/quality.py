@@ -18,8 +18,11 @@ from paytide import config
 from paytide.functions import csvtext
 from paytide.sources import landing
 
-# The header a batch file must carry, field by field.
-_HEADER = F.array(*[F.lit(c) for c in config.RAW_COLUMNS])
+
+def _header() -> Column:
+    """The header a batch file must carry, field by field."""
+    return F.array(*[F.lit(c) for c in config.RAW_COLUMNS])
+
 
 _LINE_RULES = config.GATE_CHECKS[2:]
 
@@ -58,7 +61,7 @@ def file_check_counts(landing_objects: DataFrame, landing_lines: DataFrame,
     flags = _line_flags(_fields_by_name(F.col("fields")))
     counts = (lines.groupBy("object_key").agg(
         F.count_if(data).alias("data_rows"),
-        F.coalesce(F.bool_or(F.when(F.col("line_no") == 0, F.col("fields") == _HEADER)), F.lit(False))
+        F.coalesce(F.bool_or(F.when(F.col("line_no") == 0, F.col("fields") == _header())), F.lit(False))
         .alias("header_ok"),
         *[F.sum(F.when(data, flags[r]).otherwise(0)).alias(r) for r in _LINE_RULES],
     ))
@@ -111,7 +114,7 @@ def line_reasons(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
     lines = landing.with_fields(landing.batch_lines(landing_lines).join(
         files.select("object_key"), "object_key", "left_semi"))
     headers = (lines.where(F.col("line_no") == 0)
-               .select("object_key", (F.col("fields") == _HEADER).alias("header_ok")))
+               .select("object_key", (F.col("fields") == _header()).alias("header_ok")))
     data = lines.where(F.col("line_no") >= 1).join(headers, "object_key", "left")
     flags = _line_flags(_fields_by_name(F.col("fields")))
     reason = F.coalesce(

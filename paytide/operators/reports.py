@@ -14,16 +14,20 @@ from paytide import config
 from paytide.functions import dates, money
 from paytide.operators import calendar
 
-P = money.pennies("amount")
+
+def _p() -> Column:
+    """The payment amount in whole pennies."""
+    return money.pennies("amount")
+
 
 
 def _pounds(c: Column) -> Column:
     return money.to_pounds(c)
 
 
-def _sum_pounds(c: Column = P) -> Column:
+def _sum_pounds(c: Column | None = None) -> Column:
     """Sum of non-null penny values in pounds (null when there are none)."""
-    return _pounds(F.sum(c))
+    return _pounds(F.sum(_p() if c is None else c))
 
 
 def _sum_pounds_or_zero(c: Column) -> Column:
@@ -88,8 +92,8 @@ def user_idle_months(raw: DataFrame) -> DataFrame:
 
 def user_tax_year_totals(enriched: DataFrame) -> DataFrame:
     """Per user and tax year: spend, payments, discretionary spend and share."""
-    disc = F.when(F.col("is_discretionary"), P)
-    total = F.sum(P)
+    disc = F.when(F.col("is_discretionary"), _p())
+    total = F.sum(_p())
     disc_total = F.coalesce(F.sum(disc), F.lit(0))
     return (enriched.groupBy("user_id", "uk_tax_year")
             .agg(total.alias("t"), F.count(F.lit(1)).alias("payments"), disc_total.alias("d"))
@@ -107,8 +111,8 @@ def user_category_month_spend(staged: DataFrame) -> DataFrame:
 def user_month_category_pivot(staged: DataFrame) -> DataFrame:
     """One row per user and month, spend per accepted category plus everything else."""
     cat = F.col("merchant_category")
-    cols = [F.coalesce(F.sum(F.when(cat == c, P)), F.lit(0)).alias(f"{c.lower()}_amount") for c in config.CATEGORIES]
-    other = F.coalesce(F.sum(F.when(~F.coalesce(cat.isin(*config.CATEGORIES), F.lit(False)), P)), F.lit(0))
+    cols = [F.coalesce(F.sum(F.when(cat == c, _p())), F.lit(0)).alias(f"{c.lower()}_amount") for c in config.CATEGORIES]
+    other = F.coalesce(F.sum(F.when(~F.coalesce(cat.isin(*config.CATEGORIES), F.lit(False)), _p())), F.lit(0))
     agg = staged.groupBy("user_id", _month()).agg(*cols, other.alias("other_amount"))
     names = [f"{c.lower()}_amount" for c in config.CATEGORIES] + ["other_amount"]
     total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
@@ -118,8 +122,8 @@ def user_month_category_pivot(staged: DataFrame) -> DataFrame:
 
 def discretionary_share_monthly(enriched: DataFrame) -> DataFrame:
     """Per user and month: discretionary and essential spend and the discretionary share."""
-    d = F.coalesce(F.sum(F.when(F.col("is_discretionary"), P)), F.lit(0))
-    e = F.coalesce(F.sum(F.when(~F.col("is_discretionary"), P)), F.lit(0))
+    d = F.coalesce(F.sum(F.when(F.col("is_discretionary"), _p())), F.lit(0))
+    e = F.coalesce(F.sum(F.when(~F.col("is_discretionary"), _p())), F.lit(0))
     agg = enriched.groupBy("user_id", _month()).agg(d.alias("d"), e.alias("e"))
     both = F.col("d") + F.col("e")
     return agg.select("user_id", "transaction_month", _pounds(F.col("d")).alias("discretionary_amount"),
@@ -130,7 +134,7 @@ def discretionary_share_monthly(enriched: DataFrame) -> DataFrame:
 def user_merchant_share(raw: DataFrame) -> DataFrame:
     """Per user and merchant: spend, payments, share of the user's spend and rank."""
     agg = (raw.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-           .groupBy("user_id", "merchant").agg(F.sum(P).alias("m"), F.count(F.lit(1)).alias("payments")))
+           .groupBy("user_id", "merchant").agg(F.sum(_p()).alias("m"), F.count(F.lit(1)).alias("payments")))
     user_total = F.sum("m").over(Window.partitionBy("user_id"))
     rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.col("m").desc()))
     return agg.select("user_id", "merchant", _pounds(F.col("m")).alias("merchant_amount"), "payments",
@@ -145,7 +149,7 @@ def merchant_category_quarter_totals(staged: DataFrame) -> DataFrame:
     d = F.col("transaction_date")
     agg = (staged.groupBy("merchant_category", F.year(d).alias("transaction_year"),
                           F.quarter(d).alias("transaction_quarter"))
-           .agg(F.sum(P).alias("t"), F.count(F.lit(1)).alias("payments"), _users().alias("users")))
+           .agg(F.sum(_p()).alias("t"), F.count(F.lit(1)).alias("payments"), _users().alias("users")))
     rank = F.rank().over(Window.partitionBy("transaction_year", "transaction_quarter")
                          .orderBy(F.col("t").desc_nulls_last()))
     return agg.select("merchant_category", F.col("transaction_year").cast("int"),
@@ -163,7 +167,7 @@ def daily_spend_calendar(spark: SparkSession, staged: DataFrame) -> DataFrame:
     """Every calendar day between the first and last payment date, zero-activity days included."""
     inside = staged.where(dates.in_calendar("transaction_date"))
     daily = (inside.groupBy(F.col("transaction_date").alias("date_day"))
-             .agg(F.count(F.lit(1)).alias("payments"), _users().alias("users"), F.sum(P).alias("t")))
+             .agg(F.count(F.lit(1)).alias("payments"), _users().alias("users"), F.sum(_p()).alias("t")))
     bounds = daily.agg(F.min("date_day"), F.max("date_day")).first()
     cal = calendar.dim_date(spark).select("date_day", "day_of_week_iso", "uk_tax_year")
     if bounds[0] is None:
@@ -188,9 +192,9 @@ def monthly_spend_summary(staged: DataFrame) -> DataFrame:
     """Per month: payments, active users, spend, mean payment and refunds."""
     neg = F.col("amount") < 0
     agg = (staged.groupBy(_month())
-           .agg(F.count(F.lit(1)).alias("payments"), _users().alias("active_users"), F.sum(P).alias("t"),
-                F.count(P).alias("n"), F.count_if(neg).alias("refund_payments"),
-                F.coalesce(F.sum(F.when(neg, P)), F.lit(0)).alias("r")))
+           .agg(F.count(F.lit(1)).alias("payments"), _users().alias("active_users"), F.sum(_p()).alias("t"),
+                F.count(_p()).alias("n"), F.count_if(neg).alias("refund_payments"),
+                F.coalesce(F.sum(F.when(neg, _p())), F.lit(0)).alias("r")))
     return agg.select("transaction_month", "payments", "active_users", _pounds(F.col("t")).alias("total_amount"),
                       F.when(F.col("n") > 0, F.col("t").cast("double") / (F.col("n") * 100).cast("double"))
                       .alias("mean_amount"),
@@ -199,7 +203,7 @@ def monthly_spend_summary(staged: DataFrame) -> DataFrame:
 
 def card_type_mix_monthly(staged: DataFrame) -> DataFrame:
     """Per month and card type as written: payments, spend and share of the month's payments."""
-    agg = staged.groupBy(_month(), "card_type").agg(F.count(F.lit(1)).alias("payments"), F.sum(P).alias("t"))
+    agg = staged.groupBy(_month(), "card_type").agg(F.count(F.lit(1)).alias("payments"), F.sum(_p()).alias("t"))
     month_rows = F.sum("payments").over(Window.partitionBy("transaction_month"))
     return agg.select("transaction_month", "card_type", "payments", _pounds(F.col("t")).alias("total_amount"),
                       (F.col("payments") / month_rows).alias("payment_share"))
@@ -217,8 +221,8 @@ def refund_totals(staged: DataFrame) -> DataFrame:
     neg, pos = F.col("amount") < 0, F.col("amount") > 0
     agg = (staged.where(F.col("amount").isNotNull())
            .groupBy("merchant", _month())
-           .agg(F.count_if(neg).alias("refund_payments"), F.coalesce(F.sum(F.when(neg, P)), F.lit(0)).alias("r"),
-                F.count_if(pos).alias("purchase_payments"), F.coalesce(F.sum(F.when(pos, P)), F.lit(0)).alias("p"))
+           .agg(F.count_if(neg).alias("refund_payments"), F.coalesce(F.sum(F.when(neg, _p())), F.lit(0)).alias("r"),
+                F.count_if(pos).alias("purchase_payments"), F.coalesce(F.sum(F.when(pos, _p())), F.lit(0)).alias("p"))
            .where(F.col("refund_payments") > 0))
     return agg.select("merchant", "transaction_month", F.col("refund_payments").cast("long"),
                       _pounds(F.col("r")).alias("refund_amount"), F.col("purchase_payments").cast("long"),
@@ -247,7 +251,7 @@ def structuring_band_users(enriched: DataFrame) -> DataFrame:
     status = F.col("reportability_status")
     band = status == config.STRUCTURING_LABEL
     return (enriched.groupBy("user_id", "uk_tax_year")
-            .agg(F.count_if(band).alias("structuring_count"), F.sum(F.when(band, P)).alias("t"),
+            .agg(F.count_if(band).alias("structuring_count"), F.sum(F.when(band, _p())).alias("t"),
                  F.count_if(status == config.REPORTABLE_LABEL).alias("reportable_count"))
             .where(F.col("structuring_count") > 0)
             .select("user_id", "uk_tax_year", F.col("structuring_count").cast("long"),
@@ -263,7 +267,7 @@ def retry_rate_by_merchant(staged: DataFrame) -> DataFrame:
     retries = (screens.rapid_retry_screen(dated)
                .groupBy("merchant", F.year(dates.event_date("transaction_timestamp")).alias("transaction_year"),
                         F.quarter(dates.event_date("transaction_timestamp")).alias("transaction_quarter"))
-               .agg(F.count(F.lit(1)).alias("retries"), F.sum(P).alias("rp")))
+               .agg(F.count(F.lit(1)).alias("retries"), F.sum(_p()).alias("rp")))
     totals = (dated.groupBy("merchant", F.year(d).alias("transaction_year"), F.quarter(d).alias("transaction_quarter"))
               .agg(F.count(F.lit(1)).alias("payments")))
     keys = ["merchant", "transaction_year", "transaction_quarter"]
