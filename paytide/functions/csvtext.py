@@ -30,8 +30,12 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line into its raw field texts, quotes still in place; keeps trailing empty fields."""
-    return F.split(line, _FIELD_SEPARATOR, -1)
+    """Split a line into its raw field texts, quotes still in place; keeps trailing empty fields.
+
+    Lines without a quote character (most of them) take a plain comma split;
+    only quoted lines pay for the quote-aware pattern.
+    """
+    return F.when(line.contains('"'), F.split(line, _FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -43,7 +47,9 @@ def unquote(field: Column) -> Column:
 
 def fields_of(line: Column) -> Column:
     """Array of unquoted field texts of a raw line (trailing \\r removed)."""
-    return F.transform(split_fields(strip_cr(line)), unquote)
+    text = strip_cr(line)
+    return F.when(text.contains('"'), F.transform(F.split(text, _FIELD_SEPARATOR, -1), unquote)) \
+        .otherwise(F.split(text, ",", -1))
 
 
 def field(fields: Column, position: int) -> Column:

@@ -25,10 +25,14 @@ def file_id(source_file: Column) -> Column:
 
 
 def write_files(rows: DataFrame, raw_path: str) -> None:
-    """Write the rows of whole files, replacing exactly those files' partitions."""
+    """Write the rows of whole files, replacing exactly those files' partitions.
+
+    Rows are not shuffled: every task writes its share of each file into that
+    file's partition, so a file holding a third of all rows is still written
+    by many tasks in parallel.
+    """
     out = rows.select(*config.RAW_COLUMNS, "source_file", file_id(F.col("source_file")).alias(PARTITION_COLUMN))
-    (out.repartition(PARTITION_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(raw_path))
 
 
