@@ -33,9 +33,8 @@ CATEGORIES = ("Groceries", "Entertainment", "Transport", "Shopping", "Dining", "
 # Categories counted as essential spend; every other category (and null) is discretionary.
 ESSENTIAL_CATEGORIES = ("Groceries", "Home", "Transport")
 
-# Field texts that the pre-load gate reads as missing (the empty field as well).
-# These are the default missing-value markers of the pandas CSV reader that the
-# feed's original validator used.
+# Field texts that the pre-load gate reads as missing (the empty field as well):
+# the default missing-value markers of the pandas CSV reader, which the gate follows.
 GATE_NULL_TOKENS = (
     "",
     "NA",
