@@ -26,30 +26,62 @@ def top_merchants_per_quarter(staged: DataFrame, k: int = 5) -> DataFrame:
         F.col("rk").cast("int").alias("current_qtr_merchant_rank"))
 
 
-def top_users_per_month(staged: DataFrame, k: int = 10) -> DataFrame:
-    """Users ranked k or better by month spend, with their share of the month's spend."""
-    totals = (user_metrics.user_month_totals(staged)
-              .where(F.col("user_id").isNotNull() & F.col("transaction_month").isNotNull()
-                     & F.col("total_pennies").isNotNull()))
+def _user_month_totals(staged: DataFrame) -> DataFrame:
+    return (user_metrics.user_month_totals(staged)
+            .where(F.col("user_id").isNotNull() & F.col("transaction_month").isNotNull()
+                   & F.col("total_pennies").isNotNull()))
+
+
+def month_value_histogram(totals: DataFrame) -> DataFrame:
+    """Per month and distinct total: how many users have it, how many have less and more, and n.
+
+    Ranks and medians of a month are read from this histogram of distinct
+    totals, so no task ever holds a whole month's user rows; the windows run
+    over one row per distinct value.
+    """
+    hist = totals.groupBy("transaction_month", "total_pennies").agg(F.count(F.lit(1)).alias("users"))
     month = Window.partitionBy("transaction_month")
-    ranked = totals.select("*", F.rank().over(month.orderBy(F.col("total_pennies").desc())).alias("user_rank"),
-                           F.sum("total_pennies").over(month).alias("month_pennies"))
-    return ranked.where(F.col("user_rank") <= k).select(
+    ascending = month.orderBy("total_pennies").rowsBetween(Window.unboundedPreceding, -1)
+    descending = month.orderBy(F.col("total_pennies").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return hist.select(
+        "transaction_month", "total_pennies", "users",
+        F.coalesce(F.sum("users").over(ascending), F.lit(0)).alias("below"),
+        F.coalesce(F.sum("users").over(descending), F.lit(0)).alias("above"),
+        F.sum("users").over(month).alias("n"))
+
+
+def top_users_per_month(staged: DataFrame, k: int = 10) -> DataFrame:
+    """Users ranked k or better by month spend (rank with gaps, ties kept), with their share of the month."""
+    totals = _user_month_totals(staged)
+    hist = month_value_histogram(totals).withColumn("user_rank", F.col("above") + 1).where(F.col("user_rank") <= k)
+    month_sum = totals.groupBy("transaction_month").agg(F.sum("total_pennies").alias("month_pennies"))
+    top = totals.join(hist.select("transaction_month", "total_pennies", "user_rank"),
+                      ["transaction_month", "total_pennies"])
+    return top.join(month_sum, "transaction_month").select(
         "transaction_month", "user_id", money.to_pounds("total_pennies").alias("month_total_amount"),
         F.col("user_rank").cast("int"),
         F.when(F.col("month_pennies") != 0, F.col("total_pennies") / F.col("month_pennies")).alias("share_of_month"))
 
 
 def user_month_percentile(staged: DataFrame) -> DataFrame:
-    """Each user-month total's percent rank and the month's median total."""
-    totals = (user_metrics.user_month_totals(staged)
-              .where(F.col("user_id").isNotNull() & F.col("transaction_month").isNotNull()
-                     & F.col("total_pennies").isNotNull()))
-    month = Window.partitionBy("transaction_month")
-    pr = F.percent_rank().over(month.orderBy("total_pennies"))
-    median = F.percentile(F.col("total_pennies"), F.lit(0.5)).over(month)
-    return totals.select("user_id", "transaction_month", money.to_pounds("total_pennies").alias("month_total_amount"),
-                         pr.alias("percent_rank"), (median / F.lit(100.0)).alias("median_month_total"))
+    """Each user-month total's percent rank (ascending, rank with gaps) and the month's exact median."""
+    totals = _user_month_totals(staged)
+    hist = month_value_histogram(totals)
+    n = F.col("n")
+    # The median's two middle positions (equal when n is odd), 1-based in ascending order.
+    lo_pos, hi_pos = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+
+    def covers(pos):
+        return (F.col("below") < pos) & (F.col("below") + F.col("users") >= pos)
+
+    medians = (hist.groupBy("transaction_month")
+               .agg(F.max(F.when(covers(lo_pos), F.col("total_pennies"))).alias("lo"),
+                    F.max(F.when(covers(hi_pos), F.col("total_pennies"))).alias("hi")))
+    ranks = hist.select("transaction_month", "total_pennies",
+                        F.when(n > 1, F.col("below") / (n - 1)).otherwise(F.lit(0.0)).alias("percent_rank"))
+    return (totals.join(ranks, ["transaction_month", "total_pennies"]).join(medians, "transaction_month")
+            .select("user_id", "transaction_month", money.to_pounds("total_pennies").alias("month_total_amount"),
+                    "percent_rank", ((F.col("lo") + F.col("hi")) / F.lit(200.0)).alias("median_month_total")))
 
 
 def high_value_user_months(staged: DataFrame, threshold: float = config.HIGH_VALUE_THRESHOLD) -> DataFrame:
@@ -64,3 +96,28 @@ def high_value_user_months(staged: DataFrame, threshold: float = config.HIGH_VAL
                     & hv.transaction_month.eqNullSafe(metrics.transaction_month), "inner")
             .select(hv.user_id, hv.transaction_month, "high_value_payments", "high_value_amount",
                     "month_total_amount", "coefficient_of_variation__label"))
+
+
+# DuckDB SQL of the rankings over a `raw_transactions` view, for tests.
+_USER_MONTH_TOTALS_SQL = """
+WITH t AS (
+  SELECT user_id, CAST(date_trunc('month', CAST("timestamp" AS DATE)) AS DATE) AS transaction_month,
+         SUM(CAST(round(CAST(amount AS DECIMAL(24,6)), 2) * 100 AS BIGINT)) AS p
+  FROM raw_transactions GROUP BY ALL
+), u AS (SELECT * FROM t WHERE user_id IS NOT NULL AND transaction_month IS NOT NULL AND p IS NOT NULL)
+"""
+
+TOP_USERS_PER_MONTH_SQL = _USER_MONTH_TOTALS_SQL + """
+, r AS (SELECT *, RANK() OVER (PARTITION BY transaction_month ORDER BY p DESC) AS user_rank,
+               SUM(p) OVER (PARTITION BY transaction_month) AS mp FROM u)
+SELECT transaction_month, user_id, p / 100.0 AS month_total_amount, CAST(user_rank AS INTEGER) AS user_rank,
+       CASE WHEN mp <> 0 THEN CAST(p AS DOUBLE) / mp END AS share_of_month
+FROM r WHERE user_rank <= 10
+"""
+
+USER_MONTH_PERCENTILE_SQL = _USER_MONTH_TOTALS_SQL + """
+SELECT user_id, transaction_month, p / 100.0 AS month_total_amount,
+       PERCENT_RANK() OVER (PARTITION BY transaction_month ORDER BY p) AS percent_rank,
+       MEDIAN(p) OVER (PARTITION BY transaction_month) / 100.0 AS median_month_total
+FROM u
+"""

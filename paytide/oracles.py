@@ -4,6 +4,7 @@ Each statement reads the feed's tables as views named after them.
 """
 
 from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
+from paytide.operators.rankings import TOP_USERS_PER_MONTH_SQL, USER_MONTH_PERCENTILE_SQL
 from paytide.operators.reports import (
     USER_ACTIVITY_SPAN_SQL,
     COHORT_RETENTION_SQL,
@@ -53,4 +54,6 @@ ORACLES = {
     "merchant_quarter_user_reach": MERCHANT_QUARTER_USER_REACH_SQL,
     "structuring_band_users": STRUCTURING_BAND_USERS_SQL,
     "daily_spend_calendar": DAILY_SPEND_CALENDAR_SQL,
+    "top_users_per_month": TOP_USERS_PER_MONTH_SQL,
+    "user_month_percentile": USER_MONTH_PERCENTILE_SQL,
 }
