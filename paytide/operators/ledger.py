@@ -164,3 +164,80 @@ def batch_completeness(landing_objects: DataFrame, landing_lines: DataFrame, led
     return out.select("feed_folder", "batch_date", F.col("row_count").isNotNull().alias("present"),
                       F.col("row_count").cast("long").alias("row_count"),
                       F.col("file_path").isNotNull().alias("loaded"))
+
+
+# DuckDB SQL of the audits over the feed's tables as views, for tests.
+DUPLICATE_TRANSACTION_IDS_SQL = """
+WITH r AS (SELECT transaction_id, user_id, "timestamp", amount, currency, merchant, merchant_category, card_type,
+                  source_file, COUNT(*) AS c
+           FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY ALL)
+SELECT transaction_id, SUM(c)::BIGINT AS occurrences, COUNT(*) AS distinct_rows,
+       COUNT(DISTINCT source_file) AS file_count
+FROM r GROUP BY transaction_id HAVING SUM(c) > 1
+"""
+
+RAW_DEDUP_SNAPSHOT_SQL = """
+SELECT transaction_id, user_id, "timestamp", amount, currency, merchant, merchant_category, card_type,
+       COUNT(*) AS copies
+FROM raw_transactions GROUP BY ALL
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM load_history),
+f AS (SELECT file_path, COALESCE(SUM(rows_loaded) FILTER (WHERE status = 'LOADED'), 0) AS ledger_rows,
+             COUNT(DISTINCT load_id) FILTER (WHERE status = 'LOAD_FAILED') AS failed_attempts
+      FROM l GROUP BY file_path),
+r AS (SELECT source_file AS file_path, COUNT(*) AS raw_rows FROM raw_transactions GROUP BY ALL)
+SELECT COALESCE(f.file_path, r.file_path) AS file_path, COALESCE(ledger_rows, 0)::BIGINT AS ledger_rows,
+       COALESCE(raw_rows, 0) AS raw_rows, COALESCE(failed_attempts, 0) AS failed_attempts,
+       COALESCE(ledger_rows, 0) = COALESCE(raw_rows, 0) AS matched
+FROM f FULL OUTER JOIN r ON f.file_path = r.file_path
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT source_file,
+         TRY_CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+           AS batch_date, "timestamp"
+  FROM raw_transactions),
+g AS (SELECT *, datediff('day', CAST("timestamp" AS DATE), batch_date) AS lag FROM r)
+SELECT source_file, batch_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag BETWEEN 0 AND 1) AS on_time_rows, COUNT(*) FILTER (WHERE lag > 1) AS late_rows,
+       COUNT(*) FILTER (WHERE lag < 0) AS future_rows, COUNT(*) FILTER (WHERE "timestamp" IS NULL) AS null_time_rows,
+       CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM g GROUP BY source_file, batch_date
+"""
+
+CHANGED_LANDED_FILES_SQL = """
+WITH lat AS (SELECT file_path, arg_max(loaded_at, (loaded_at, load_id)) AS loaded_at,
+                    arg_max(rows_loaded, (loaded_at, load_id)) AS loaded_rows
+             FROM load_history WHERE status = 'LOADED' GROUP BY file_path),
+b AS (SELECT * FROM landing_objects
+      WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE '%transactions\\_%' ESCAPE '\\'
+        AND regexp_extract(object_key, '([^/]*)$', 1) LIKE '%.csv'),
+n AS (SELECT object_key, COUNT(*) FILTER (WHERE line_no >= 1) AS landed_rows FROM landing_lines GROUP BY ALL)
+SELECT b.object_key, lat.loaded_at, b.last_modified, lat.loaded_rows, COALESCE(n.landed_rows, 0) AS landed_rows
+FROM b JOIN lat ON b.object_key = lat.file_path LEFT JOIN n ON b.object_key = n.object_key
+WHERE b.last_modified > lat.loaded_at OR COALESCE(n.landed_rows, 0) IS DISTINCT FROM lat.loaded_rows
+"""
+
+BATCH_COMPLETENESS_SQL = """
+WITH b AS (
+  SELECT object_key, regexp_extract(object_key, '^(.*/)', 1) AS feed_folder,
+         TRY_CAST(regexp_extract(regexp_extract(object_key, '([^/]*)$', 1), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+           AS batch_date
+  FROM landing_objects
+  WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE '%transactions\\_%' ESCAPE '\\'
+    AND regexp_extract(object_key, '([^/]*)$', 1) LIKE '%.csv'),
+folders AS (SELECT feed_folder FROM b UNION SELECT regexp_extract(file_path, '^(.*/)', 1) FROM load_history),
+days AS (SELECT feed_folder, CAST(d AS DATE) AS batch_date
+         FROM folders, generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d)),
+n AS (SELECT object_key, COUNT(*) FILTER (WHERE line_no >= 1) AS c FROM landing_lines GROUP BY ALL),
+landed AS (SELECT feed_folder, batch_date, SUM(COALESCE(c, 0)) AS row_count
+           FROM b LEFT JOIN n USING (object_key) GROUP BY ALL),
+loaded AS (SELECT DISTINCT file_path FROM load_history WHERE status = 'LOADED')
+SELECT d.feed_folder, d.batch_date, l.row_count IS NOT NULL AS present, CAST(l.row_count AS BIGINT) AS row_count,
+       EXISTS (SELECT 1 FROM loaded WHERE file_path = d.feed_folder || 'generated_transactions_'
+               || strftime(d.batch_date, '%Y-%m-%d') || '.csv') AS loaded
+FROM days d LEFT JOIN landed l ON d.feed_folder = l.feed_folder AND d.batch_date = l.batch_date
+"""

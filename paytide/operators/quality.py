@@ -146,3 +146,24 @@ def raw_audit(raw: DataFrame) -> DataFrame:
     out = long.unionByName(unique)
     return out.select("check_name", "column_name", F.col("violations").cast("long").alias("violations"),
                       (F.col("violations") == 0).alias("passed"))
+
+
+# DuckDB SQL of the raw audit over a `raw_transactions` view, for tests.
+RAW_SOURCE_AUDIT_SQL = """
+SELECT 'not_null' AS check_name, c AS column_name, v AS violations, v = 0 AS passed
+FROM (UNPIVOT (SELECT COUNT(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id,
+                      COUNT(*) FILTER (WHERE user_id IS NULL) AS user_id,
+                      COUNT(*) FILTER (WHERE "timestamp" IS NULL) AS "timestamp",
+                      COUNT(*) FILTER (WHERE amount IS NULL) AS amount,
+                      COUNT(*) FILTER (WHERE currency IS NULL) AS currency,
+                      COUNT(*) FILTER (WHERE merchant IS NULL) AS merchant,
+                      COUNT(*) FILTER (WHERE merchant_category IS NULL) AS merchant_category,
+                      COUNT(*) FILTER (WHERE card_type IS NULL) AS card_type
+               FROM raw_transactions) ON COLUMNS(*) INTO NAME c VALUE v)
+UNION ALL
+SELECT 'accepted_values', 'card_type', COUNT(*), COUNT(*) = 0 FROM raw_transactions
+WHERE card_type IS NOT NULL AND card_type NOT IN ('Visa', 'Mastercard', 'Amex')
+UNION ALL
+SELECT 'unique', 'transaction_id', COUNT(*), COUNT(*) = 0 FROM (
+  SELECT transaction_id FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+"""

@@ -3,7 +3,11 @@
 Each statement reads the feed's tables as views named after them.
 """
 
+from paytide.operators.ledger import (BATCH_COMPLETENESS_SQL, CHANGED_LANDED_FILES_SQL, DUPLICATE_TRANSACTION_IDS_SQL,
+                                      LATE_ARRIVAL_REPORT_SQL, LEDGER_RECONCILIATION_SQL, RAW_DEDUP_SNAPSHOT_SQL)
 from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
+from paytide.operators.quality import RAW_SOURCE_AUDIT_SQL
+from paytide.plans.upsert import TRANSACTIONS_UPSERT_SQL
 from paytide.operators.rankings import TOP_USERS_PER_MONTH_SQL, USER_MONTH_PERCENTILE_SQL
 from paytide.operators.reports import (
     USER_ACTIVITY_SPAN_SQL,
@@ -56,4 +60,12 @@ ORACLES = {
     "daily_spend_calendar": DAILY_SPEND_CALENDAR_SQL,
     "top_users_per_month": TOP_USERS_PER_MONTH_SQL,
     "user_month_percentile": USER_MONTH_PERCENTILE_SQL,
+    "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
+    "raw_dedup_snapshot": RAW_DEDUP_SNAPSHOT_SQL,
+    "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "changed_landed_files": CHANGED_LANDED_FILES_SQL,
+    "batch_completeness": BATCH_COMPLETENESS_SQL,
+    "raw_source_audit": RAW_SOURCE_AUDIT_SQL,
+    "transactions_upsert": TRANSACTIONS_UPSERT_SQL,
 }

@@ -39,3 +39,19 @@ def merge(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     best = F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*_ORDER))
     return rows.groupBy("transaction_id").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c)
                                                                        for c in UPSERT_COLUMNS])
+
+
+# DuckDB SQL of the full merge over the feed's tables as views, for tests.
+TRANSACTIONS_UPSERT_SQL = """
+WITH lt AS (SELECT file_path AS source_file, MAX(loaded_at) AS loaded_at FROM load_history
+            WHERE status = 'LOADED' GROUP BY ALL),
+v AS (SELECT r.*, lt.loaded_at FROM raw_transactions r LEFT JOIN lt USING (source_file)
+      WHERE transaction_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC NULLS LAST,
+        source_file DESC NULLS LAST, "timestamp" DESC NULLS LAST, amount DESC NULLS LAST, user_id DESC NULLS LAST,
+        currency DESC NULLS LAST, merchant DESC NULLS LAST, merchant_category DESC NULLS LAST,
+        card_type DESC NULLS LAST) AS k FROM v)
+SELECT transaction_id, user_id, "timestamp", amount, currency, merchant, merchant_category, card_type,
+       source_file, loaded_at
+FROM o WHERE k = 1
+"""
