@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +33,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "payti
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir` or the context.
 
-    Raises when none is configured: written tables and checkpoints must go to
-    storage every executor can reach, never to a machine-local folder.
+    Written tables and checkpoints must go to storage every executor can reach.
+    On a cluster the setting is required. In local mode the machine is the
+    whole cluster, so a fresh local folder is used when nothing is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the jobs' working tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the jobs' working tables")
+        root = tempfile.mkdtemp(prefix="paytide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -49,13 +53,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's written tables, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/paytide/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder when the path is local; remote stores need no folders."""
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)

@@ -100,3 +100,24 @@ def test_sketch_bounds(spark, sf001):
     truth = {r.user_id: r["count"] for r in users.groupBy("user_id").count().collect()}
     assert all(u in hitters for u, c in truth.items() if c >= 0.01 * n)
     assert all(truth[u] >= 0.005 * n and abs(c - truth[u]) <= 0.005 * n for u, c in hitters.items())
+
+
+def test_quantiles_within_rank_bound(spark, sf001):
+    from collections import defaultdict
+
+    from paytide.sources import tables
+    staged = staging.stage_transactions(tables.raw_transactions(spark, sf001))
+    approx = {(r.merchant_category, r.transaction_month): r for r in
+              sketches.approx_amount_quantiles_category_month(staged).collect()}
+    groups = defaultdict(list)
+    for r in staged.where("amount is not null and transaction_date is not null").collect():
+        groups[(r.merchant_category, r.transaction_date.replace(day=1))].append(r.amount)
+    assert set(groups) == set(approx)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = approx[key]
+        assert row.payments == n
+        for q, got in ((0.5, row.amount_p50), (0.9, row.amount_p90), (0.99, row.amount_p99)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and any(abs(rk - n * q) <= 0.01 * n + 1 for rk in ranks), (key, q)
