@@ -28,8 +28,12 @@ _LINE_RULES = config.GATE_CHECKS[2:]
 
 
 def _line_flags(v: dict[str, Column]) -> dict[str, Column]:
-    """Per data line: the number of missing mandatory fields, and one flag per later rule."""
-    g = {c: csvtext.is_gate_null(v[c]) for c in config.RAW_COLUMNS}
+    """Per data line: the number of missing mandatory fields, and one flag per later rule.
+
+    `v` maps each payment column to its field text; `v["g_<column>"]`, when
+    present, is that field's precomputed gate-null flag.
+    """
+    g = {c: v.get(f"g_{c}", csvtext.is_gate_null(v[c])) for c in config.RAW_COLUMNS}
     numeric = csvtext.is_number(v["amount"])
     return {
         "check_mandatory": reduce(lambda a, b: a + b, [g[c].cast("int") for c in config.MANDATORY_COLUMNS]),
@@ -41,6 +45,20 @@ def _line_flags(v: dict[str, Column]) -> dict[str, Column]:
     }
 
 
+def _line_flag_columns(lines: DataFrame) -> DataFrame:
+    """Lines with `fields` parsed, reduced to key, line number, header match and one column per rule."""
+    fields = lines.select("object_key", "line_no", "fields",
+                          *[csvtext.field(F.col("fields"), i + 1).alias(c) for i, c in enumerate(config.RAW_COLUMNS)])
+    nulls = fields.select("*", *[csvtext.is_gate_null(F.col(c)).alias(f"g_{c}") for c in config.RAW_COLUMNS])
+    v = {c: F.col(c) for c in config.RAW_COLUMNS}
+    v.update({f"g_{c}": F.col(f"g_{c}") for c in config.RAW_COLUMNS})
+    flags = _line_flags(v)
+    data = F.col("line_no") >= 1
+    return nulls.select("object_key", "line_no",
+                        F.when(F.col("line_no") == 0, F.col("fields") == _header()).alias("header_match"),
+                        *[F.when(data, flags[r]).otherwise(0).alias(r) for r in _LINE_RULES])
+
+
 def _fields_by_name(fields: Column) -> dict[str, Column]:
     return {c: csvtext.field(fields, i + 1) for i, c in enumerate(config.RAW_COLUMNS)}
 
@@ -57,13 +75,10 @@ def file_check_counts(landing_objects: DataFrame, landing_lines: DataFrame,
         files = landing.batch_files(landing_objects).select("object_key", "feed_folder", "batch_date")
     else:
         lines = lines.join(files.select("object_key"), "object_key", "left_semi")
-    data = F.col("line_no") >= 1
-    flags = _line_flags(_fields_by_name(F.col("fields")))
-    counts = (lines.groupBy("object_key").agg(
-        F.count_if(data).alias("data_rows"),
-        F.coalesce(F.bool_or(F.when(F.col("line_no") == 0, F.col("fields") == _header())), F.lit(False))
-        .alias("header_ok"),
-        *[F.sum(F.when(data, flags[r]).otherwise(0)).alias(r) for r in _LINE_RULES],
+    counts = (_line_flag_columns(lines).groupBy("object_key").agg(
+        F.count_if(F.col("line_no") >= 1).alias("data_rows"),
+        F.coalesce(F.bool_or("header_match"), F.lit(False)).alias("header_ok"),
+        *[F.sum(r).alias(r) for r in _LINE_RULES],
     ))
     joined = files.join(counts, "object_key", "left")
     return joined.select(

@@ -107,12 +107,9 @@ def load_files(spark: SparkSession, store: Store, landing_lines: DataFrame, plan
     rejected.write.mode("append").parquet(store.rejects_path)
     rows = rows_of_files(landing_lines, passing)
     rawstore.write_files(rows, store.raw_path)
-    appended = rawstore.read_files(spark, store.raw_path, passing)
-    counts = (appended.groupBy(F.col("source_file").alias("object_key")).count()
-              .withColumnRenamed("count", "rows_loaded"))
-    loaded = passing.select("object_key").join(counts, "object_key", "left").fillna(0, ["rows_loaded"])
-    append_ledger(spark, store, loaded, loaded_at)
-    return appended
+    # Every data line of a loaded file becomes one raw row, so the gate's data-row count is the load's size.
+    append_ledger(spark, store, passing.select("object_key", F.col("data_rows").alias("rows_loaded")), loaded_at)
+    return rawstore.read_files(spark, store.raw_path, passing)
 
 
 def plan_load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, landing_lines: DataFrame,

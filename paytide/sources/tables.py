@@ -58,6 +58,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group is read by a single
+    task, which then does all per-row parsing alone. Large inputs arrive in
+    many splits and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -78,7 +91,8 @@ def landing_objects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "landing_lines")
+    """Lines are parsed row by row, so a scan in too few splits is spread over the cores."""
+    return spread(read_table(spark, base_dir, "landing_lines"))
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
