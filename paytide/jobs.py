@@ -447,3 +447,13 @@ def user_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def transaction_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """An unusualness score for every payment against user and merchant behaviour."""
     return modeling.transaction_anomaly_model(_staged(spark, base_dir))
+
+
+def user_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the user spend forecast on the last month, against simple baselines."""
+    return modeling.user_forecast_backtest(_staged(spark, base_dir))
+
+
+def merchant_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the merchant forecast on the last quarter, against the previous quarter."""
+    return modeling.merchant_forecast_backtest(_staged(spark, base_dir))
