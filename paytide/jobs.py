@@ -114,7 +114,7 @@ def raw_load_once(spark: SparkSession, base_dir: str) -> DataFrame:
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a report table to a fresh workspace folder and return it read back."""
     path = f"{session.new_workspace(spark, name)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -351,7 +351,7 @@ def transactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The payments table keyed by id, latest loaded version winning; written and read back."""
     ws = session.new_workspace(spark, "transactions_upsert")
     table = upsert.merge(None, upsert.versions(_raw(spark, base_dir), tables.load_history(spark, base_dir)))
-    table.write.mode("overwrite").parquet(f"{ws}/transactions")
+    table.write.mode("errorifexists").parquet(f"{ws}/transactions")
     return spark.read.parquet(f"{ws}/transactions")
 
 

@@ -33,7 +33,7 @@ def daily_batch_run(spark: SparkSession, store: load.Store, landing_objects: Dat
     appended_counts = (appended.groupBy(F.col("source_file").alias("object_key"))
                        .agg(F.count(F.lit(1)).alias("rows_appended")))
     raw = rawstore.read(spark, store.raw_path)
-    quality.raw_audit(raw).write.mode("overwrite").parquet(f"{work_dir}/raw_source_audit")
+    quality.raw_audit(raw).write.mode("append").parquet(f"{work_dir}/raw_source_audit/run={rebuild.new_run_id()}")
     rebuild.rebuild_models(spark, raw, f"{work_dir}/models")
     out = (files.join(plan.select("object_key", "passed", "first_failure"), "object_key", "left")
            .join(appended_counts, "object_key", "left"))
@@ -49,8 +49,8 @@ def backfill_range(spark: SparkSession, store: load.Store, landing_objects: Data
                    work_dir: str, first_date: _dt.date | None = None, last_date: _dt.date | None = None) -> DataFrame:
     """Load each feed folder's not-done days in date order, up to its first missing or rejected day.
 
-    Returns the appended rows; the stopping day per folder is written to
-    `work_dir/backfill_stops`.
+    Returns the appended rows; the stopping day per folder is written to a new
+    run folder under `work_dir/backfill_stops`.
     """
     ledger = load.read_ledger(spark, store.ledger_path)
     files = landing.batch_files(landing_objects)
@@ -78,8 +78,9 @@ def backfill_range(spark: SparkSession, store: load.Store, landing_objects: Data
             .withColumn("done", F.coalesce("done", F.lit(False))))
     stops = walk.where(~F.col("done") & (F.col("landed_files").isNull() | ~F.col("all_pass")))
     stop_day = stops.groupBy("feed_folder").agg(F.min("batch_date").alias("stop_date"))
-    stop_day.write.mode("overwrite").parquet(f"{work_dir}/backfill_stops")
-    stop_day = spark.read.parquet(f"{work_dir}/backfill_stops")
+    stops_path = f"{work_dir}/backfill_stops/run={rebuild.new_run_id()}"
+    stop_day.write.mode("errorifexists").parquet(stops_path)
+    stop_day = spark.read.parquet(stops_path)
     to_load = (verdicts.where("passed")
                .where(F.col("batch_date").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
                .join(done_days, ["feed_folder", "batch_date"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paytide import config
 from paytide.operators import ledger, merchant_metrics, staging, user_metrics
-from paytide.plans import daily, incremental, load, rawstore, upsert
+from paytide.plans import daily, incremental, load, rawstore, rebuild, upsert
 from paytide.sources import csv_files, tables
 from tests.helpers import bag, raw_rows, ts
 from tests.test_landing import GOOD, HEADER, _landing
@@ -65,6 +65,7 @@ def test_backfill_stops_at_missing_day(spark, scratch):
     appended = daily.backfill_range(spark, store, objects, lines, scratch)
     assert {r.source_file for r in appended.collect()} == {_name(1), _name(2)}
     stops = spark.read.parquet(f"{scratch}/backfill_stops").collect()
+    assert len({r.run for r in stops}) == 1
     assert [(r.feed_folder, r.stop_date) for r in stops] == [(FOLDER, dt.date(2026, 1, 3))]
     assert daily.backfill_range(spark, store, objects, lines, scratch,
                                 dt.date(2026, 1, 1), dt.date(2026, 1, 2)).count() == 0
@@ -81,7 +82,7 @@ def test_daily_run_outcomes_and_rerun(spark, scratch):
     second = {r.outcome for r in daily.daily_batch_run(spark, store, objects, lines, "2026-01-05",
                                                        f"{scratch}/w2").collect()}
     assert second == {"skipped", "rejected"}
-    models = spark.read.parquet(f"{scratch}/w2/models/user_monthly_metrics")
+    models = rebuild.read_model(spark, f"{scratch}/w2/models", "user_monthly_metrics")
     assert models.count() == 1
 
 
