@@ -27,12 +27,15 @@ def test_rapid_retry_boundaries(spark):
 def test_retry_chains_transitive(spark):
     base = ts("2026-03-01 12:00:00")
     secs = [0, 20, 40, 100, 102, 107]
+    # a third chain crosses several minute boundaries: 150, 175, 200, 225, 250
+    secs += [150, 175, 200, 225, 250]
     rows = [_pay(i, "u", base + dt.timedelta(seconds=s), 7.5) for i, s in enumerate(secs)]
     rows.append(_pay("dup", "u", base + dt.timedelta(seconds=20), 7.5))
     chains = screens.retry_chains(staging.stage_transactions(raw_rows(spark, rows))).collect()
     got = sorted((c.first_timestamp, c.last_timestamp, c.payments, c.total_amount) for c in chains)
     assert got == [(base, base + dt.timedelta(seconds=40), 4, 30.0),
-                   (base + dt.timedelta(seconds=100), base + dt.timedelta(seconds=107), 3, 22.5)]
+                   (base + dt.timedelta(seconds=100), base + dt.timedelta(seconds=107), 3, 22.5),
+                   (base + dt.timedelta(seconds=150), base + dt.timedelta(seconds=250), 5, 37.5)]
 
 
 def _brute_trailing(rows, window):
@@ -121,3 +124,47 @@ def test_quantiles_within_rank_bound(spark, sf001):
         for q, got in ((0.5, row.amount_p50), (0.9, row.amount_p90), (0.99, row.amount_p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and any(abs(rk - n * q) <= 0.01 * n + 1 for rk in ranks), (key, q)
+
+
+def _brute_chains(rows, lo=5, hi=30):
+    """Union-find over every matching pair within each group of identical payments."""
+    from collections import defaultdict
+    groups = defaultdict(list)
+    for i, r in enumerate(rows):
+        key = (r.user_id, r.amount, r.currency, r.merchant, r.merchant_category, r.card_type)
+        if None in key or r.transaction_timestamp is None:
+            continue
+        groups[key].append(i)
+    parent = list(range(len(rows)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    linked = set()
+    for members in groups.values():
+        for a in members:
+            for b in members:
+                gap = (rows[b].transaction_timestamp - rows[a].transaction_timestamp).total_seconds()
+                if lo <= gap <= hi:
+                    parent[find(a)] = find(b)
+                    linked.update((a, b))
+    chains = defaultdict(list)
+    for i in linked:
+        chains[find(i)].append(rows[i])
+    out = set()
+    for members in chains.values():
+        r0 = members[0]
+        out.add((r0.user_id, r0.amount, min(m.transaction_timestamp for m in members),
+                 max(m.transaction_timestamp for m in members), len(members),
+                 round(sum(round(m.amount * 100) for m in members) / 100, 2)))
+    return out
+
+
+def test_retry_chains_match_union_find(spark, sf001):
+    from paytide.sources import tables
+    staged = staging.stage_transactions(tables.raw_transactions(spark, sf001))
+    got = {(c.user_id, c.amount, c.first_timestamp, c.last_timestamp, c.payments, round(c.total_amount, 2))
+           for c in screens.retry_chains(staged).collect()}
+    assert got == _brute_chains(staged.collect())
