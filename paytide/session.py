@@ -17,6 +17,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters: adaptive execution sizes shuffle partitions from measured data
+# (start high, coalesce to ~256 MB), converts joins to broadcast only when a side measures small,
+# and splits skewed partitions; scans read ~256 MB splits.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
+    """Set SQL options on a running session, leaving any the user already set."""
+    for k, v in conf.items():
+        if spark.conf.get(k, None) in (None, ""):
+            spark.conf.set(k, v)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "paytide") -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
