@@ -33,10 +33,9 @@ CLUSTER_CONF = {
 
 
 def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
-    """Set SQL options on a running session, leaving any the user already set."""
+    """Set runtime SQL options on a running session (for example CLUSTER_CONF)."""
     for k, v in conf.items():
-        if spark.conf.get(k, None) in (None, ""):
-            spark.conf.set(k, v)
+        spark.conf.set(k, v)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "paytide") -> SparkSession:
