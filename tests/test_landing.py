@@ -3,6 +3,8 @@
 import csv
 import datetime as dt
 
+import pytest
+
 from paytide import config
 from paytide.operators import quality
 from paytide.sources import landing, tables
@@ -115,3 +117,58 @@ def test_batch_select(spark):
     assert [r.object_key.rsplit("/", 1)[1] for r in got] == [_batch(1)]
     assert got[0].feed_folder == "s3://bucket/feed/"
     assert landing.batch_files(objects, "2026-01-02").count() == 0
+
+
+def _brute_report(lines_by_key):
+    """Every check's violations per batch file, computed line by line in plain Python."""
+    import re
+    number = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+    stamp = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    tokens = set(config.GATE_NULL_TOKENS)
+
+    def valid_time(text):
+        if not stamp.match(text):
+            return False
+        try:
+            dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+
+    out = {}
+    for key, lines in lines_by_key.items():
+        parsed = [next(csv.reader([text.removesuffix("\r")])) for _, text in sorted(lines)]
+        header, data = (parsed[0] if parsed else None), parsed[1:]
+        counts = dict.fromkeys(config.GATE_CHECKS, 0)
+        counts["check_non_empty"] = int(not data)
+        counts["check_header"] = int(header != list(config.RAW_COLUMNS))
+        for fields in data:
+            v = dict(zip(config.RAW_COLUMNS, fields + [None] * 8))
+            null = {c: v[c] is None or v[c] in tokens for c in config.RAW_COLUMNS}
+            counts["check_mandatory"] += sum(null[c] for c in config.MANDATORY_COLUMNS)
+            numeric = not null["amount"] and bool(number.match(v["amount"]))
+            counts["check_numeric"] += int(not null["amount"] and not numeric)
+            counts["check_timestamp"] += int(not null["timestamp"] and not valid_time(v["timestamp"]))
+            counts["check_non_zero"] += int(numeric and float(v["amount"]) == 0)
+            counts["check_card_type"] += int(null["card_type"] or v["card_type"] not in config.CARD_TYPES)
+            counts["check_category"] += int(null["merchant_category"] or v["merchant_category"] not in config.CATEGORIES)
+        out[key] = counts
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_report_matches_brute_force_on_landed_files(spark, data_root, folder):
+    import os
+    from collections import defaultdict
+    base = os.path.join(data_root, folder)
+    objects, lines = tables.landing_objects(spark, base), tables.landing_lines(spark, base)
+    keys = [r.object_key for r in landing.batch_files(objects).collect()]
+    by_key = defaultdict(list)
+    for r in landing.batch_lines(lines).collect():
+        by_key[r.object_key].append((r.line_no, r.line))
+    want = _brute_report({k: by_key.get(k, []) for k in keys})
+    got = defaultdict(dict)
+    for r in quality.quality_report(objects, lines).collect():
+        got[r.object_key][r.check_name] = r.violations
+    assert dict(got) == want
+    assert any(sum(v.values()) for v in want.values())
