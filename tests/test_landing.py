@@ -172,3 +172,34 @@ def test_report_matches_brute_force_on_landed_files(spark, data_root, folder):
         got[r.object_key][r.check_name] = r.violations
     assert dict(got) == want
     assert any(sum(v.values()) for v in want.values())
+
+
+def test_typed_scan_and_quarantine_match_brute_force(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    from paytide.operators import quarantine
+    number = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
+    objects, lines = tables.landing_objects(spark, sf001), tables.landing_lines(spark, sf001)
+    files = landing.batch_files(objects)
+    by_key = defaultdict(list)
+    for r in landing.batch_lines(lines).collect():
+        by_key[r.object_key].append((r.line_no, r.line))
+    typed = {(r.source_file, r.line_no): r for r in landing.typed_rows(landing.csv_rows(lines)).collect()}
+    reasons = {(r.source_file, r.line_no): r.reason for r in
+               quarantine.quarantine_rows(quality.line_reasons(lines, files)).collect()}
+    brute_report = _brute_report(dict(by_key))
+    for key, rows in by_key.items():
+        header_ok = brute_report[key]["check_header"] == 0
+        for line_no, text in sorted(rows):
+            if line_no == 0:
+                continue
+            fields = next(csv.reader([text.removesuffix("\r")])) + [None] * 8
+            v = {c: (None if fields[i] in ("", "NULL") else fields[i]) for i, c in enumerate(config.RAW_COLUMNS)}
+            r = typed[(key, line_no)]
+            amount = float(v["amount"]) if v["amount"] is not None and number.match(v["amount"]) else None
+            assert r.amount == amount and r.merchant == v["merchant"] and r.user_id == v["user_id"]
+            one = _brute_report({key: [(0, HEADER), (1, text)]})[key]
+            first = next((c for c in config.GATE_CHECKS[2:] if one[c] > 0), None)
+            expected = "check_header" if not header_ok else first
+            assert reasons.get((key, line_no)) == expected, (key, line_no)
