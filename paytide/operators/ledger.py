@@ -241,3 +241,19 @@ SELECT d.feed_folder, d.batch_date, l.row_count IS NOT NULL AS present, CAST(l.r
                || strftime(d.batch_date, '%Y-%m-%d') || '.csv') AS loaded
 FROM days d LEFT JOIN landed l ON d.feed_folder = l.feed_folder AND d.batch_date = l.batch_date
 """
+
+DUPLICATE_BATCH_FILES_SQL = """
+WITH d AS (SELECT DISTINCT source_file, transaction_id, user_id, "timestamp", amount, currency, merchant,
+                  merchant_category, card_type FROM raw_transactions),
+s AS (SELECT source_file, list_sort(list(hash(struct_pack(transaction_id, user_id, "timestamp", amount, currency,
+                  merchant, merchant_category, card_type)))) AS rowset
+      FROM d GROUP BY source_file),
+t AS (SELECT a.source_file, COUNT(b.source_file) AS twin_files
+      FROM s a LEFT JOIN s b ON a.rowset = b.rowset AND a.source_file <> b.source_file GROUP BY a.source_file),
+lt AS (SELECT file_path AS source_file, COUNT(DISTINCT load_id) AS loaded_times FROM load_history
+       WHERE status = 'LOADED' GROUP BY ALL),
+rr AS (SELECT source_file, COUNT(*) AS raw_rows FROM raw_transactions GROUP BY ALL)
+SELECT rr.source_file, raw_rows, COALESCE(loaded_times, 0) AS loaded_times, twin_files
+FROM rr JOIN t USING (source_file) LEFT JOIN lt USING (source_file)
+WHERE COALESCE(loaded_times, 0) > 1 OR twin_files > 0
+"""

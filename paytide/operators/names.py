@@ -44,3 +44,14 @@ def merchant_name_variants(raw: DataFrame) -> DataFrame:
     count = F.count(F.lit(1)).over(Window.partitionBy("match_key"))
     return (keyed.withColumn("variant_count", count).where(F.col("variant_count") > 1)
             .select("merchant", "match_key", F.col("variant_count").cast("long"), F.col("rows").cast("long")))
+
+
+# DuckDB SQL of the name variants over a `raw_transactions` view, for tests (lower-casing stands in
+# for case folding, which agrees on the feed's merchant texts).
+MERCHANT_NAME_VARIANTS_SQL = """
+WITH t AS (SELECT merchant, COUNT(*) AS rows FROM raw_transactions WHERE merchant IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, lower(regexp_replace(trim(nfc_normalize(merchant), ' \t\n\r'), '\\s+', ' ', 'g')) AS match_key
+      FROM t)
+SELECT merchant, match_key, COUNT(*) OVER (PARTITION BY match_key) AS variant_count, rows
+FROM k QUALIFY COUNT(*) OVER (PARTITION BY match_key) > 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.functions import money
 from paytide.operators import merchant_metrics, screens, user_metrics
+from paytide.operators.user_metrics import USER_MONTHLY_METRICS_SQL
 
 
 def top_merchants_per_quarter(staged: DataFrame, k: int = 5) -> DataFrame:
@@ -121,3 +122,31 @@ SELECT user_id, transaction_month, p / 100.0 AS month_total_amount,
        MEDIAN(p) OVER (PARTITION BY transaction_month) / 100.0 AS median_month_total
 FROM u
 """
+
+TOP_MERCHANTS_PER_QUARTER_SQL = """
+WITH q AS (
+  SELECT merchant, CAST(year(CAST("timestamp" AS DATE)) AS INTEGER) AS transaction_year,
+         CAST(quarter(CAST("timestamp" AS DATE)) AS INTEGER) AS transaction_quarter,
+         SUM(CAST(round(CAST(amount AS DECIMAL(24,6)), 2) * 100 AS BIGINT)) AS c
+  FROM raw_transactions GROUP BY ALL),
+r AS (SELECT *, RANK() OVER (PARTITION BY transaction_year, transaction_quarter ORDER BY c DESC NULLS LAST) AS rk
+      FROM q)
+SELECT transaction_year, transaction_quarter, merchant, c / 100.0 AS quarter_total_amount,
+       CAST(rk AS INTEGER) AS current_qtr_merchant_rank
+FROM r WHERE rk <= 5 AND transaction_year IS NOT NULL AND transaction_quarter IS NOT NULL AND c IS NOT NULL
+"""
+
+HIGH_VALUE_USER_MONTHS_SQL = USER_MONTHLY_METRICS_SQL.replace("\nSELECT user_id, transaction_month,\n", """
+, metrics AS (
+SELECT user_id, transaction_month,
+""", 1) + """)
+, hv AS (
+  SELECT user_id, CAST(date_trunc('month', CAST("timestamp" AS DATE)) AS DATE) AS transaction_month,
+         COUNT(*) AS high_value_payments,
+         SUM(CAST(round(CAST(amount AS DECIMAL(24,6)), 2) * 100 AS BIGINT)) / 100.0 AS high_value_amount
+  FROM raw_transactions WHERE amount >= 5000 GROUP BY ALL)
+SELECT hv.user_id, hv.transaction_month, high_value_payments, high_value_amount, month_total_amount,
+       coefficient_of_variation__label
+FROM hv JOIN metrics m ON hv.user_id IS NOT DISTINCT FROM m.user_id
+ AND hv.transaction_month IS NOT DISTINCT FROM m.transaction_month
+"""

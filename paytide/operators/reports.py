@@ -470,3 +470,47 @@ SELECT date_day, CAST(isodow(date_day) AS INTEGER) AS day_of_week_iso,
        COALESCE(payments, 0) AS payments, COALESCE(users, 0) AS users, COALESCE(t, 0) / 100.0 AS total_amount
 FROM days LEFT JOIN d USING (date_day)
 """
+
+STAGED_TRANSACTIONS_SQL = _ENRICHED_SQL + """
+SELECT amount, card_type, currency, merchant, merchant_category, transaction_timestamp, transaction_date,
+       transaction_id, user_id
+FROM st
+"""
+
+ENRICHED_TRANSACTIONS_SQL = _ENRICHED_SQL + """
+SELECT amount, card_type, currency, merchant, merchant_category, transaction_timestamp, transaction_date,
+       uk_tax_year, transaction_id, user_id, reportability_status, is_discretionary
+FROM en
+"""
+
+DIM_USERS_SQL = "SELECT DISTINCT user_id FROM raw_transactions"
+
+HIGH_VALUE_SCREEN_SQL = _ENRICHED_SQL + """
+SELECT amount, card_type, currency, merchant, merchant_category, transaction_timestamp, transaction_date,
+       transaction_id, user_id
+FROM st WHERE amount >= 5000
+"""
+
+RETRY_RATE_BY_MERCHANT_SQL = _ENRICHED_SQL + """
+, r AS (SELECT *, row_number() OVER () AS rid FROM st WHERE transaction_date IS NOT NULL),
+retried AS (
+  SELECT DISTINCT b.rid FROM r b JOIN r a
+    ON a.user_id = b.user_id AND a.amount = b.amount AND a.currency = b.currency AND a.merchant = b.merchant
+   AND a.merchant_category = b.merchant_category AND a.card_type = b.card_type
+   AND epoch(b.transaction_timestamp) - epoch(a.transaction_timestamp) BETWEEN 5 AND 30)
+SELECT merchant, CAST(year(transaction_date) AS INTEGER) AS transaction_year,
+       CAST(quarter(transaction_date) AS INTEGER) AS transaction_quarter, COUNT(*) AS payments,
+       COUNT(retried.rid) AS retries, COALESCE(SUM(p) FILTER (WHERE retried.rid IS NOT NULL), 0) / 100.0
+         AS retry_amount,
+       CAST(COUNT(retried.rid) AS DOUBLE) / COUNT(*) AS retry_rate
+FROM r LEFT JOIN retried USING (rid) GROUP BY ALL
+"""
+
+LANDING_BATCH_SELECT_SQL = """
+SELECT object_key, regexp_extract(object_key, '^(.*/)', 1) AS feed_folder,
+       TRY_CAST(regexp_extract(regexp_extract(object_key, '([^/]*)$', 1), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+         AS batch_date, size_bytes
+FROM landing_objects
+WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE '%transactions\\_%' ESCAPE '\\'
+  AND regexp_extract(object_key, '([^/]*)$', 1) LIKE '%.csv'
+"""

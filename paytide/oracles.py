@@ -3,13 +3,22 @@
 Each statement reads the feed's tables as views named after them.
 """
 
-from paytide.operators.ledger import (BATCH_COMPLETENESS_SQL, CHANGED_LANDED_FILES_SQL, DUPLICATE_TRANSACTION_IDS_SQL,
-                                      LATE_ARRIVAL_REPORT_SQL, LEDGER_RECONCILIATION_SQL, RAW_DEDUP_SNAPSHOT_SQL)
+from paytide.operators.ledger import (BATCH_COMPLETENESS_SQL, CHANGED_LANDED_FILES_SQL, DUPLICATE_BATCH_FILES_SQL,
+                                      DUPLICATE_TRANSACTION_IDS_SQL, LATE_ARRIVAL_REPORT_SQL,
+                                      LEDGER_RECONCILIATION_SQL, RAW_DEDUP_SNAPSHOT_SQL)
 from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
 from paytide.operators.quality import RAW_SOURCE_AUDIT_SQL
 from paytide.plans.upsert import TRANSACTIONS_UPSERT_SQL
-from paytide.operators.rankings import TOP_USERS_PER_MONTH_SQL, USER_MONTH_PERCENTILE_SQL
+from paytide.operators.names import MERCHANT_NAME_VARIANTS_SQL
+from paytide.operators.rankings import (HIGH_VALUE_USER_MONTHS_SQL, TOP_MERCHANTS_PER_QUARTER_SQL,
+                                        TOP_USERS_PER_MONTH_SQL, USER_MONTH_PERCENTILE_SQL)
 from paytide.operators.reports import (
+    DIM_USERS_SQL,
+    ENRICHED_TRANSACTIONS_SQL,
+    HIGH_VALUE_SCREEN_SQL,
+    LANDING_BATCH_SELECT_SQL,
+    RETRY_RATE_BY_MERCHANT_SQL,
+    STAGED_TRANSACTIONS_SQL,
     USER_ACTIVITY_SPAN_SQL,
     COHORT_RETENTION_SQL,
     USER_IDLE_MONTHS_SQL,
@@ -68,4 +77,14 @@ ORACLES = {
     "batch_completeness": BATCH_COMPLETENESS_SQL,
     "raw_source_audit": RAW_SOURCE_AUDIT_SQL,
     "transactions_upsert": TRANSACTIONS_UPSERT_SQL,
+    "staged_transactions": STAGED_TRANSACTIONS_SQL,
+    "enriched_transactions": ENRICHED_TRANSACTIONS_SQL,
+    "dim_users": DIM_USERS_SQL,
+    "high_value_screen": HIGH_VALUE_SCREEN_SQL,
+    "retry_rate_by_merchant": RETRY_RATE_BY_MERCHANT_SQL,
+    "landing_batch_select": LANDING_BATCH_SELECT_SQL,
+    "top_merchants_per_quarter": TOP_MERCHANTS_PER_QUARTER_SQL,
+    "high_value_user_months": HIGH_VALUE_USER_MONTHS_SQL,
+    "duplicate_batch_files": DUPLICATE_BATCH_FILES_SQL,
+    "merchant_name_variants": MERCHANT_NAME_VARIANTS_SQL,
 }
