@@ -44,3 +44,13 @@ def test_calendar_range_and_tax_year(spark):
     r = rows[dt.date(2026, 4, 6)]
     assert (r.day_of_week_iso, r.iso_week_start_date, r.quarter_start_date) == (1, dt.date(2026, 4, 6),
                                                                                dt.date(2026, 4, 1))
+
+
+def test_calendar_join_equals_in_place_rule(spark, sf001):
+    from paytide.sources import tables
+    from tests.helpers import bag
+    staged = staging.stage_transactions(tables.raw_transactions(spark, sf001))
+    joined = enrich.join_calendar(spark, staged).select("transaction_id", "transaction_date", "uk_tax_year")
+    in_place = enrich.enrich_transactions(staged).select("transaction_id", "transaction_date", "uk_tax_year")
+    assert bag(joined) == bag(in_place)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
