@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.functions import csvtext
 from paytide.operators import quality
+from paytide.session import freeze
 from paytide.sources import landing
 
 QUARANTINE_COLUMNS = ("source_file", "line_no", "reason", "line")
@@ -34,7 +35,7 @@ def clean_rows(reasons: DataFrame) -> DataFrame:
 def split_lines(spark: SparkSession, landing_lines: DataFrame, files: DataFrame,
                 quarantine_path: str, clean_path: str) -> DataFrame:
     """Write both tables for the given files and return the quarantine table."""
-    reasons = quality.line_reasons(landing_lines, files).checkpoint()
+    reasons = quality.line_reasons(landing_lines, files).transform(freeze)
     quarantine_rows(reasons).write.mode("append").parquet(quarantine_path)
     clean_rows(reasons).write.mode("append").parquet(clean_path)
     return spark.read.parquet(quarantine_path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.functions import dates
+from paytide.session import freeze
 
 # HyperLogLog sketch size: 2^14 registers, relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -91,7 +92,7 @@ def audit_sample(staged: DataFrame, per_stratum: int = 20, seed: int = 7) -> Dat
     bound = F.least(F.lit(1.0), (F.lit(k + 10 * k ** 0.5 + 20)) / F.col("n"))
     kept = rows.join(sizes, _on(rows, sizes, strata)).select(rows["*"], sizes.n).where(F.col("u") < bound)
     pick = F.row_number().over(Window.partitionBy(*strata).orderBy("u"))
-    first = kept.withColumn("pick", pick).where(F.col("pick") <= k).drop("pick").checkpoint()
+    first = kept.withColumn("pick", pick).where(F.col("pick") <= k).drop("pick").transform(freeze)
     got = first.groupBy(*strata).agg(F.count(F.lit(1)).alias("got"), F.first("n").alias("n"))
     short = got.where(F.col("got") < F.least(F.col("n"), F.lit(k))).select(*strata)
     redo_rows = rows.join(short, _on(rows, short, strata), "left_semi")

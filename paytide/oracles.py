@@ -1,90 +1,55 @@
 """DuckDB SQL statements of what some jobs return, used by the tests to check them.
 
-Each statement reads the feed's tables as views named after them.
+Each statement reads the feed's tables as views named after them; each lives beside the code of
+the job it checks.
 """
 
-from paytide.operators.ledger import (BATCH_COMPLETENESS_SQL, CHANGED_LANDED_FILES_SQL, DUPLICATE_BATCH_FILES_SQL,
-                                      DUPLICATE_TRANSACTION_IDS_SQL, LATE_ARRIVAL_REPORT_SQL,
-                                      LEDGER_RECONCILIATION_SQL, RAW_DEDUP_SNAPSHOT_SQL)
-from paytide.operators.merchant_metrics import MERCHANT_QUARTERLY_METRICS_SQL
-from paytide.operators.quality import RAW_SOURCE_AUDIT_SQL
-from paytide.plans.upsert import TRANSACTIONS_UPSERT_SQL
-from paytide.operators.names import MERCHANT_NAME_VARIANTS_SQL
-from paytide.operators.rankings import (HIGH_VALUE_USER_MONTHS_SQL, TOP_MERCHANTS_PER_QUARTER_SQL,
-                                        TOP_USERS_PER_MONTH_SQL, USER_MONTH_PERCENTILE_SQL)
-from paytide.operators.reports import (
-    DIM_USERS_SQL,
-    ENRICHED_TRANSACTIONS_SQL,
-    HIGH_VALUE_SCREEN_SQL,
-    LANDING_BATCH_SELECT_SQL,
-    RETRY_RATE_BY_MERCHANT_SQL,
-    STAGED_TRANSACTIONS_SQL,
-    USER_ACTIVITY_SPAN_SQL,
-    COHORT_RETENTION_SQL,
-    USER_IDLE_MONTHS_SQL,
-    USER_TAX_YEAR_TOTALS_SQL,
-    USER_CATEGORY_MONTH_SPEND_SQL,
-    USER_MONTH_CATEGORY_PIVOT_SQL,
-    DISCRETIONARY_SHARE_MONTHLY_SQL,
-    MERCHANT_CATEGORY_QUARTER_TOTALS_SQL,
-    REPORTABILITY_BAND_SUMMARY_SQL,
-    WEEKLY_SPEND_ISO_SQL,
-    MONTHLY_SPEND_SUMMARY_SQL,
-    CARD_TYPE_MIX_MONTHLY_SQL,
-    CURRENCY_MIX_REPORT_SQL,
-    REFUND_TOTALS_SQL,
-    USER_MERCHANT_SHARE_SQL,
-    MERCHANT_QUARTER_USER_REACH_SQL,
-    STRUCTURING_BAND_USERS_SQL,
-    DAILY_SPEND_CALENDAR_SQL,
-)
-from paytide.operators.screens import (RAPID_RETRY_SCREEN_SQL, SPLIT_PAYMENT_WINDOWS_SQL, USER_AMOUNT_OUTLIERS_SQL,
-                                       USER_TRAILING_30D_SPEND_SQL)
-from paytide.operators.user_metrics import USER_MONTHLY_METRICS_SQL
+from paytide.operators import ledger, merchant_metrics, names, quality, rankings, reports, screens, user_metrics
+from paytide.plans import upsert
 
 ORACLES = {
-    "user_monthly_metrics": USER_MONTHLY_METRICS_SQL,
-    "merchant_quarterly_metrics": MERCHANT_QUARTERLY_METRICS_SQL,
-    "rapid_retry_screen": RAPID_RETRY_SCREEN_SQL,
-    "user_trailing_30d_spend": USER_TRAILING_30D_SPEND_SQL,
-    "split_payment_windows": SPLIT_PAYMENT_WINDOWS_SQL,
-    "user_amount_outliers": USER_AMOUNT_OUTLIERS_SQL,
-    "user_activity_span": USER_ACTIVITY_SPAN_SQL,
-    "cohort_retention": COHORT_RETENTION_SQL,
-    "user_idle_months": USER_IDLE_MONTHS_SQL,
-    "user_tax_year_totals": USER_TAX_YEAR_TOTALS_SQL,
-    "user_category_month_spend": USER_CATEGORY_MONTH_SPEND_SQL,
-    "user_month_category_pivot": USER_MONTH_CATEGORY_PIVOT_SQL,
-    "discretionary_share_monthly": DISCRETIONARY_SHARE_MONTHLY_SQL,
-    "merchant_category_quarter_totals": MERCHANT_CATEGORY_QUARTER_TOTALS_SQL,
-    "reportability_band_summary": REPORTABILITY_BAND_SUMMARY_SQL,
-    "weekly_spend_iso": WEEKLY_SPEND_ISO_SQL,
-    "monthly_spend_summary": MONTHLY_SPEND_SUMMARY_SQL,
-    "card_type_mix_monthly": CARD_TYPE_MIX_MONTHLY_SQL,
-    "currency_mix_report": CURRENCY_MIX_REPORT_SQL,
-    "refund_totals": REFUND_TOTALS_SQL,
-    "user_merchant_share": USER_MERCHANT_SHARE_SQL,
-    "merchant_quarter_user_reach": MERCHANT_QUARTER_USER_REACH_SQL,
-    "structuring_band_users": STRUCTURING_BAND_USERS_SQL,
-    "daily_spend_calendar": DAILY_SPEND_CALENDAR_SQL,
-    "top_users_per_month": TOP_USERS_PER_MONTH_SQL,
-    "user_month_percentile": USER_MONTH_PERCENTILE_SQL,
-    "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS_SQL,
-    "raw_dedup_snapshot": RAW_DEDUP_SNAPSHOT_SQL,
-    "ledger_reconciliation": LEDGER_RECONCILIATION_SQL,
-    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
-    "changed_landed_files": CHANGED_LANDED_FILES_SQL,
-    "batch_completeness": BATCH_COMPLETENESS_SQL,
-    "raw_source_audit": RAW_SOURCE_AUDIT_SQL,
-    "transactions_upsert": TRANSACTIONS_UPSERT_SQL,
-    "staged_transactions": STAGED_TRANSACTIONS_SQL,
-    "enriched_transactions": ENRICHED_TRANSACTIONS_SQL,
-    "dim_users": DIM_USERS_SQL,
-    "high_value_screen": HIGH_VALUE_SCREEN_SQL,
-    "retry_rate_by_merchant": RETRY_RATE_BY_MERCHANT_SQL,
-    "landing_batch_select": LANDING_BATCH_SELECT_SQL,
-    "top_merchants_per_quarter": TOP_MERCHANTS_PER_QUARTER_SQL,
-    "high_value_user_months": HIGH_VALUE_USER_MONTHS_SQL,
-    "duplicate_batch_files": DUPLICATE_BATCH_FILES_SQL,
-    "merchant_name_variants": MERCHANT_NAME_VARIANTS_SQL,
+    "user_monthly_metrics": user_metrics.USER_MONTHLY_METRICS_SQL,
+    "merchant_quarterly_metrics": merchant_metrics.MERCHANT_QUARTERLY_METRICS_SQL,
+    "rapid_retry_screen": screens.RAPID_RETRY_SCREEN_SQL,
+    "user_trailing_30d_spend": screens.USER_TRAILING_30D_SPEND_SQL,
+    "split_payment_windows": screens.SPLIT_PAYMENT_WINDOWS_SQL,
+    "user_amount_outliers": screens.USER_AMOUNT_OUTLIERS_SQL,
+    "user_activity_span": reports.USER_ACTIVITY_SPAN_SQL,
+    "cohort_retention": reports.COHORT_RETENTION_SQL,
+    "user_idle_months": reports.USER_IDLE_MONTHS_SQL,
+    "user_tax_year_totals": reports.USER_TAX_YEAR_TOTALS_SQL,
+    "user_category_month_spend": reports.USER_CATEGORY_MONTH_SPEND_SQL,
+    "user_month_category_pivot": reports.USER_MONTH_CATEGORY_PIVOT_SQL,
+    "discretionary_share_monthly": reports.DISCRETIONARY_SHARE_MONTHLY_SQL,
+    "merchant_category_quarter_totals": reports.MERCHANT_CATEGORY_QUARTER_TOTALS_SQL,
+    "reportability_band_summary": reports.REPORTABILITY_BAND_SUMMARY_SQL,
+    "weekly_spend_iso": reports.WEEKLY_SPEND_ISO_SQL,
+    "monthly_spend_summary": reports.MONTHLY_SPEND_SUMMARY_SQL,
+    "card_type_mix_monthly": reports.CARD_TYPE_MIX_MONTHLY_SQL,
+    "currency_mix_report": reports.CURRENCY_MIX_REPORT_SQL,
+    "refund_totals": reports.REFUND_TOTALS_SQL,
+    "user_merchant_share": reports.USER_MERCHANT_SHARE_SQL,
+    "merchant_quarter_user_reach": reports.MERCHANT_QUARTER_USER_REACH_SQL,
+    "structuring_band_users": reports.STRUCTURING_BAND_USERS_SQL,
+    "daily_spend_calendar": reports.DAILY_SPEND_CALENDAR_SQL,
+    "top_users_per_month": rankings.TOP_USERS_PER_MONTH_SQL,
+    "user_month_percentile": rankings.USER_MONTH_PERCENTILE_SQL,
+    "duplicate_transaction_ids": ledger.DUPLICATE_TRANSACTION_IDS_SQL,
+    "raw_dedup_snapshot": ledger.RAW_DEDUP_SNAPSHOT_SQL,
+    "ledger_reconciliation": ledger.LEDGER_RECONCILIATION_SQL,
+    "late_arrival_report": ledger.LATE_ARRIVAL_REPORT_SQL,
+    "changed_landed_files": ledger.CHANGED_LANDED_FILES_SQL,
+    "batch_completeness": ledger.BATCH_COMPLETENESS_SQL,
+    "raw_source_audit": quality.RAW_SOURCE_AUDIT_SQL,
+    "transactions_upsert": upsert.TRANSACTIONS_UPSERT_SQL,
+    "staged_transactions": reports.STAGED_TRANSACTIONS_SQL,
+    "enriched_transactions": reports.ENRICHED_TRANSACTIONS_SQL,
+    "dim_users": reports.DIM_USERS_SQL,
+    "high_value_screen": reports.HIGH_VALUE_SCREEN_SQL,
+    "retry_rate_by_merchant": reports.RETRY_RATE_BY_MERCHANT_SQL,
+    "landing_batch_select": reports.LANDING_BATCH_SELECT_SQL,
+    "top_merchants_per_quarter": rankings.TOP_MERCHANTS_PER_QUARTER_SQL,
+    "high_value_user_months": rankings.HIGH_VALUE_USER_MONTHS_SQL,
+    "duplicate_batch_files": ledger.DUPLICATE_BATCH_FILES_SQL,
+    "merchant_name_variants": names.MERCHANT_NAME_VARIANTS_SQL,
 }

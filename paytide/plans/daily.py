@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paytide.operators import quality
 from paytide.plans import load, rawstore, rebuild
+from paytide.session import freeze
 from paytide.sources import landing
 
 
@@ -27,8 +28,8 @@ def daily_batch_run(spark: SparkSession, store: load.Store, landing_objects: Dat
                    F.col("object_key") == F.col("file_path"), "left")
              .select("object_key", "feed_folder", "batch_date",
                      F.coalesce("was_loaded", F.lit(False)).alias("was_loaded"))
-             .checkpoint())
-    plan = load.gate_files(landing_objects, landing_lines, files.where(~F.col("was_loaded"))).checkpoint()
+             .transform(freeze))
+    plan = load.gate_files(landing_objects, landing_lines, files.where(~F.col("was_loaded"))).transform(freeze)
     appended = load.load_files(spark, store, landing_lines, plan)
     appended_counts = (appended.groupBy(F.col("source_file").alias("object_key"))
                        .agg(F.count(F.lit(1)).alias("rows_appended")))
@@ -87,7 +88,7 @@ def backfill_range(spark: SparkSession, store: load.Store, landing_objects: Data
                .join(stop_day, "feed_folder", "left")
                .where(F.col("stop_date").isNull() | (F.col("batch_date") < F.col("stop_date")))
                .select("object_key", "feed_folder", "batch_date", "data_rows", "passed", "first_failure")
-               .checkpoint())
+               .transform(freeze))
     return load.load_files(spark, store, landing_lines, to_load)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.operators import quality
 from paytide.plans import rawstore
+from paytide.session import freeze
 from paytide.sources import landing, tables
 
 
@@ -117,7 +118,7 @@ def plan_load_once(spark: SparkSession, store: Store, landing_objects: DataFrame
     """Gate verdicts of the landed batch files not yet loaded, frozen with a checkpoint."""
     ledger = read_ledger(spark, store.ledger_path)
     files = unloaded_batch_files(landing_objects, ledger, batch_date)
-    return gate_files(landing_objects, landing_lines, files).checkpoint()
+    return gate_files(landing_objects, landing_lines, files).transform(freeze)
 
 
 def load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, landing_lines: DataFrame,

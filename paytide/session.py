@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; applied only where the session leaves them unset.
 RECOMMENDED_CONF = {
@@ -74,3 +74,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run's written tables, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/paytide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Used where a plan must not be re-evaluated after the tables it reads change
+    (a load plan read again after the ledger is appended) and in iterative jobs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paytide.session import freeze
 from paytide.sources import tables
 
 
@@ -40,7 +41,7 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("object_key"),
                     F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
-            .checkpoint())
+            .transform(freeze))
     within = F.row_number().over(Window.partitionBy("object_key", "block").orderBy("seq")) - 1
     numbered = text.withColumn("pos", within)
     per_split = text.groupBy("object_key", "block").agg(F.count(F.lit(1)).alias("n"))

@@ -16,6 +16,7 @@ from paytide import config
 from paytide.functions import dates
 from paytide.operators import quality, quarantine
 from paytide.plans import load
+from paytide.session import freeze
 from paytide.sources import landing
 from paytide.streaming import common
 
@@ -34,7 +35,7 @@ def start_ingest(objects_stream: DataFrame, landing_lines: DataFrame, store: loa
         objects = batch.select("object_key", "size_bytes", "last_modified", "etag")
         ledger = load.read_ledger(spark, store.ledger_path)
         files = load.unloaded_batch_files(objects, ledger)
-        plan = load.gate_files(objects, landing_lines, files).checkpoint()
+        plan = load.gate_files(objects, landing_lines, files).transform(freeze)
         common.write_batch(plan, f"{root}/verdicts", batch_id)
         load.load_files(spark, store, landing_lines, plan)
 
