@@ -61,14 +61,13 @@ def calendar_tax_year(d: Column | str, start: _dt.date = config.CALENDAR_START,
 
 def batch_date_of(path: Column | str) -> Column:
     """The first yyyy-MM-dd in a path's file name, as a date (null if none or invalid)."""
-    name = F.regexp_extract(_c(path), r"([^/]*)$", 1)
-    text = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
+    text = F.regexp_extract(file_name(path), r"(\d{4}-\d{2}-\d{2})", 1)
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def file_name(path: Column | str) -> Column:
-    """Text after the last '/'."""
-    return F.regexp_extract(_c(path), r"([^/]*)$", 1)
+    """Text after the last '/' (the whole text when there is none)."""
+    return F.substring_index(_c(path), "/", -1)
 
 
 def folder_of(path: Column | str) -> Column:
