@@ -12,7 +12,7 @@ RAW_COLS = [f.name for f in tables.RAW_SCHEMA.fields]
 
 
 def raw_rows(spark, rows):
-    """A raw-table DataFrame from tuples (transaction_id, user_id, timestamp, amount, currency,
+    """A raw-table DataFrame from made-up test tuples (transaction_id, user_id, timestamp, amount, currency,
     merchant, merchant_category, card_type[, source_file])."""
     full = [tuple(r) + ("s3://bucket/feed/generated_transactions_2026-01-02.csv",) * (9 - len(r)) for r in rows]
     return spark.createDataFrame(full, tables.RAW_SCHEMA)

@@ -9,6 +9,7 @@ from paytide import config
 from paytide.operators import quality
 from paytide.sources import landing, tables
 
+# Made-up batch lines for the tests; the defective variants below are corrupted on purpose.
 HEADER = ",".join(config.RAW_COLUMNS)
 GOOD = "t1,00123456,2026-04-05 23:59:50,42.5,GBP,Tesco,Groceries,Visa"
 

@@ -19,6 +19,7 @@ def _name(day):
 
 
 def _file(day, n=3, bad=False):
+    """A made-up batch file's lines; with bad=True its last row carries a deliberate defect."""
     rows = [GOOD.replace("t1", f"d{day}r{i}").replace("42.5", str(10 + i)) for i in range(n)]
     if bad:
         rows[-1] = rows[-1].replace("Visa", "visa")
