@@ -123,7 +123,13 @@ def plan_load_once(spark: SparkSession, store: Store, landing_objects: DataFrame
 
 def load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, landing_lines: DataFrame,
               loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Append every gated, not yet loaded landed batch file to raw; return the appended rows."""
+    """Append every gated, not yet loaded landed batch file to raw; return the appended rows.
+
+    Usually only the newest landed files are unloaded, so their keys are pushed
+    to the lines scan instead of reading every landed line.
+    """
     rawstore.create_if_absent(spark, store.raw_path)
-    plan = plan_load_once(spark, store, landing_objects, landing_lines)
-    return load_files(spark, store, landing_lines, plan, loaded_at)
+    candidates = unloaded_batch_files(landing_objects, read_ledger(spark, store.ledger_path))
+    lines = landing.narrow_lines(landing_lines, candidates)
+    plan = plan_load_once(spark, store, landing_objects, lines)
+    return load_files(spark, store, lines, plan, loaded_at)

@@ -43,6 +43,24 @@ def batch_lines(landing_lines: DataFrame) -> DataFrame:
     return landing_lines.where(is_batch_key(F.col("object_key")))
 
 
+def lines_of(landing_lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines of the given object keys only, as a filter the Parquet scan can use to skip row groups.
+
+    For a short key list (the objects of one micro-batch or one day); long
+    lists belong in a semi join.
+    """
+    return landing_lines.where(F.col("object_key").isin(keys))
+
+
+def narrow_lines(landing_lines: DataFrame, files: DataFrame, max_keys: int = 1000) -> DataFrame:
+    """Lines of the given files: a pushed-down key filter when there are at most `max_keys` files
+    (fetched with a bounded collect), otherwise a semi join."""
+    keys = [r.object_key for r in files.select("object_key").distinct().limit(max_keys + 1).collect()]
+    if len(keys) <= max_keys:
+        return lines_of(landing_lines, keys)
+    return landing_lines.join(files.select("object_key"), "object_key", "left_semi")
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`, the unquoted field texts of each line."""
     return lines.withColumn("fields", csvtext.fields_of(F.col("line")))

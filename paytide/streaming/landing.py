@@ -2,7 +2,8 @@
 
 The landing area arrives as a stream of object listings (key, size, upload
 time, tag); the lines of each object are read from the landed-lines table
-when its listing arrives. Each batch file is judged and loaded whole inside
+when its listing arrives, with the micro-batch's keys pushed to the scan so
+a trigger reads only its own objects' lines. Each batch file is judged and loaded whole inside
 one micro-batch, so no file is ever partly appended.
 """
 
@@ -33,11 +34,13 @@ def start_ingest(objects_stream: DataFrame, landing_lines: DataFrame, store: loa
 
     def process(batch: DataFrame, batch_id: int) -> None:
         objects = batch.select("object_key", "size_bytes", "last_modified", "etag")
+        keys = [r.object_key for r in objects.select("object_key").distinct().collect()]
+        lines = landing.lines_of(landing_lines, keys)
         ledger = load.read_ledger(spark, store.ledger_path)
         files = load.unloaded_batch_files(objects, ledger)
-        plan = load.gate_files(objects, landing_lines, files).transform(freeze)
+        plan = load.gate_files(objects, lines, files).transform(freeze)
         common.write_batch(plan, f"{root}/verdicts", batch_id)
-        load.load_files(spark, store, landing_lines, plan)
+        load.load_files(spark, store, lines, plan)
 
     return common.run_foreach_batch(objects_stream, process, f"{root}/checkpoint", "ingest", available_now)
 
@@ -48,7 +51,8 @@ def start_quarantine(objects_stream: DataFrame, landing_lines: DataFrame, root:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = landing.batch_files(batch.select("object_key", "size_bytes")).select("object_key")
-        reasons = quality.line_reasons(landing_lines, files)
+        keys = [r.object_key for r in files.distinct().collect()]
+        reasons = quality.line_reasons(landing.lines_of(landing_lines, keys), files)
         common.write_batch(quarantine.quarantine_rows(reasons), f"{root}/quarantine", batch_id)
 
     return common.run_foreach_batch(objects_stream, process, f"{root}/checkpoint", "quarantine", available_now)
