@@ -29,8 +29,10 @@ def daily_batch_run(spark: SparkSession, store: load.Store, landing_objects: Dat
              .select("object_key", "feed_folder", "batch_date",
                      F.coalesce("was_loaded", F.lit(False)).alias("was_loaded"))
              .transform(freeze))
-    plan = load.gate_files(landing_objects, landing_lines, files.where(~F.col("was_loaded"))).transform(freeze)
-    appended = load.load_files(spark, store, landing_lines, plan)
+    todo = files.where(~F.col("was_loaded"))
+    lines = landing.narrow_lines(landing_lines, todo)
+    plan = load.gate_files(landing_objects, lines, todo).transform(freeze)
+    appended = load.load_files(spark, store, lines, plan)
     appended_counts = (appended.groupBy(F.col("source_file").alias("object_key"))
                        .agg(F.count(F.lit(1)).alias("rows_appended")))
     raw = rawstore.read(spark, store.raw_path)
@@ -68,6 +70,7 @@ def backfill_range(spark: SparkSession, store: load.Store, landing_objects: Data
                          F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1).alias("d"))
                  .select("feed_folder", F.try_to_date("d", "yyyy-MM-dd").alias("batch_date"))
                  .distinct().withColumn("done", F.lit(True)))
+    landing_lines = landing.narrow_lines(landing_lines, unloaded)
     verdicts = load.gate_files(landing_objects, landing_lines, unloaded)
     day_status = (verdicts.groupBy("feed_folder", "batch_date")
                   .agg(F.count(F.lit(1)).alias("landed_files"), F.bool_and("passed").alias("all_pass")))
