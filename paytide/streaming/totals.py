@@ -3,8 +3,8 @@
 Event times carry no zone and arrive up to months late, so no watermark is
 set: state keeps one row per group (user-month, merchant-quarter, day), and
 every late row updates its group. Each micro-batch's updated groups are
-written (update mode) to a change folder per batch id; the serving view
-takes each group's row from the latest batch.
+written (update mode) to a change folder per batch id; compacting that log
+gives the serving table, each group's row from the latest batch.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.functions import dates, money
+from paytide.plans import rebuild
 from paytide.streaming import common
 
 
@@ -59,9 +60,16 @@ def start_daily_spend(raw_stream: DataFrame, root: str, available_now: bool = Tr
 
 
 def _serving(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Compact the upsert log into a new version of the serving table and return it.
+
+    Each group's row from the latest micro-batch wins. Versions are written
+    side by side (`serving/run=<id>`); readers take the newest.
+    """
     changes = spark.read.parquet(f"{root}/changes")
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    return common.latest_per_key(changes, keys, values)
+    path = f"{root}/serving/run={rebuild.new_run_id()}"
+    common.latest_per_key(changes, keys, values).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_month_totals(spark: SparkSession, root: str) -> DataFrame:
