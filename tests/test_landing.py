@@ -204,3 +204,23 @@ def test_typed_scan_and_quarantine_match_brute_force(spark, sf001):
             first = next((c for c in config.GATE_CHECKS[2:] if one[c] > 0), None)
             expected = "check_header" if not header_ok else first
             assert reasons.get((key, line_no)) == expected, (key, line_no)
+
+
+def test_random_fields_round_trip_through_the_splitter(spark):
+    import io
+    import random
+    rnd = random.Random(11)
+    alphabet = ['a', 'B', ' ', ',', '"', 'é', '1', '-', '.']
+    rows = []
+    for _ in range(300):
+        fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 7))) for _ in range(rnd.randrange(1, 11))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        rows.append((buf.getvalue(), fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(rows)], "i int, line string")
+    from pyspark.sql import functions as F
+
+    from paytide.functions import csvtext
+    got = {r.i: r.f for r in df.select("i", csvtext.fields_of(F.col("line")).alias("f")).collect()}
+    for i, (line, fields) in enumerate(rows):
+        assert got[i] == fields, line
