@@ -14,7 +14,7 @@ from paytide import session
 from paytide.operators import (dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
                                reports, screens, staging, user_metrics)
 from paytide.operators import modeling, names, sketches
-from paytide.plans import daily, incremental, load, rawstore, rebuild, upsert
+from paytide.plans import daily, incremental, load, rebuild, upsert
 from paytide.sources import csv_files, landing, tables
 
 
@@ -97,10 +97,11 @@ def dim_users(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 def _store(spark: SparkSession, base_dir: str, name: str) -> load.Store:
-    """A fresh loader store seeded with the given raw table and ledger."""
+    """A fresh loader store over the given raw table (adopted read-only, not copied) and a copy of the ledger."""
     ws = session.new_workspace(spark, name)
-    store = load.Store(f"{ws}/raw", f"{ws}/ledger", f"{ws}/rejects")
-    load.init_store(spark, store, tables.raw_transactions(spark, base_dir), tables.load_history(spark, base_dir))
+    store = load.Store(f"{ws}/raw", f"{ws}/ledger", f"{ws}/rejects",
+                       base_raw=tables.raw_transactions(spark, base_dir))
+    load.init_store(spark, store, None, tables.load_history(spark, base_dir))
     return store
 
 
@@ -362,7 +363,7 @@ def _load_for_increment(spark: SparkSession, base_dir: str, name: str):
     appended = load.load_once(spark, store, tables.landing_objects(spark, base_dir),
                               tables.landing_lines(spark, base_dir))
     replaced = before.join(appended.select("source_file").distinct(), "source_file", "left_semi")
-    after = rawstore.read(spark, store.raw_path)
+    after = load.current_raw(spark, store)
     return before, after, appended, replaced, store.raw_path.rsplit("/", 1)[0]
 
 

@@ -35,7 +35,7 @@ def daily_batch_run(spark: SparkSession, store: load.Store, landing_objects: Dat
     appended = load.load_files(spark, store, lines, plan)
     appended_counts = (appended.groupBy(F.col("source_file").alias("object_key"))
                        .agg(F.count(F.lit(1)).alias("rows_appended")))
-    raw = rawstore.read(spark, store.raw_path)
+    raw = load.current_raw(spark, store)
     quality.raw_audit(raw).write.mode("append").parquet(f"{work_dir}/raw_source_audit/run={rebuild.new_run_id()}")
     rebuild.rebuild_models(spark, raw, f"{work_dir}/models")
     out = (files.join(plan.select("object_key", "passed", "first_failure"), "object_key", "left")

@@ -18,7 +18,7 @@ Rejected files change no table; their verdicts go to a rejects table.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,32 @@ from paytide.sources import landing, tables
 
 @dataclass(frozen=True)
 class Store:
-    """Locations of the loader's tables."""
+    """Locations of the loader's tables.
+
+    `base_raw`, when given, is a read-only raw table that existed before this
+    store: the store's own partitions are written beside it and take the place
+    of its rows for every file they hold (see `current_raw`), so adopting an
+    existing raw table never copies it.
+    """
 
     raw_path: str
     ledger_path: str
     rejects_path: str
+    base_raw: DataFrame | None = field(default=None, compare=False)
+
+
+def current_raw(spark: SparkSession, store: Store) -> DataFrame:
+    """The raw table: rows the store's loads wrote, plus base rows of every file they did not rewrite.
+
+    The anti join is against the store's distinct file paths (one row per
+    loaded file), which adaptive execution broadcasts when it measures small.
+    """
+    written = rawstore.read(spark, store.raw_path)
+    if store.base_raw is None:
+        return written
+    rewritten = written.select("source_file").distinct()
+    kept = tables.conform(store.base_raw, tables.RAW_SCHEMA).join(rewritten, "source_file", "left_anti")
+    return written.unionByName(kept.select(*written.columns))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:

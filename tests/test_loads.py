@@ -149,3 +149,16 @@ def test_csv_export_round_trip(spark, scratch):
     expected = raw.select(F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)).alias("batch_date"),
                           *config.RAW_COLUMNS)
     assert bag(back) == bag(expected)
+
+
+def test_adopted_base_equals_a_seeded_copy(spark, scratch, sf001):
+    raw = tables.raw_transactions(spark, sf001)
+    ledger_rows = tables.load_history(spark, sf001).collect()
+    objects, lines = tables.landing_objects(spark, sf001), tables.landing_lines(spark, sf001)
+    seeded = _store(spark, f"{scratch}/a", raw, ledger_rows)
+    load.load_once(spark, seeded, objects, lines)
+    adopted = load.Store(f"{scratch}/b/raw", f"{scratch}/b/ledger", f"{scratch}/b/rejects", base_raw=raw)
+    load.init_store(spark, adopted, None, spark.createDataFrame(ledger_rows, tables.LEDGER_SCHEMA))
+    appended = load.load_once(spark, adopted, objects, lines)
+    assert appended.count() > 0
+    assert bag(load.current_raw(spark, adopted)) == bag(rawstore.read(spark, seeded.raw_path))
