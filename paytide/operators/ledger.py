@@ -23,7 +23,7 @@ def _loaded(ledger: DataFrame) -> DataFrame:
 
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
     """Ids in more than one raw row: occurrences, distinct rows and files."""
-    rows = (raw.where(F.col("transaction_id").isNotNull())
+    rows = (quality.repeated_values(raw, "transaction_id")
             .groupBy(*config.RAW_COLUMNS, "source_file").count())
     return (rows.groupBy("transaction_id")
             .agg(F.sum("count").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"),

@@ -140,6 +140,19 @@ def line_reasons(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
                        csvtext.strip_cr(F.col("line")).alias("line"), "fields")
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose non-null `column` value may occur more than once, found by shuffling 64-bit hashes.
+
+    Mostly-unique keys barely shrink under partial aggregation, so counting
+    them directly shuffles every key. Counting their hashes shuffles 8 bytes
+    per row; only rows whose hash repeats (true repeats plus rare collisions)
+    are passed on, and callers then count the real values among them exactly.
+    """
+    present = df.where(F.col(column).isNotNull()).withColumn("_h", F.xxhash64(column))
+    hot = present.groupBy("_h").count().where("count > 1").select("_h")
+    return present.join(hot, "_h", "left_semi").drop("_h")
+
+
 def raw_audit(raw: DataFrame) -> DataFrame:
     """Ten checks over the whole raw table: not-null per column, accepted card types, unique ids.
 
@@ -150,8 +163,7 @@ def raw_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("card_type").isNotNull() & ~F.col("card_type").isin(*config.CARD_TYPES))
         .alias("accepted"),
     )
-    repeated = (raw.where(F.col("transaction_id").isNotNull())
-                .groupBy("transaction_id").count().where("count > 1")
+    repeated = (repeated_values(raw, "transaction_id").groupBy("transaction_id").count().where("count > 1")
                 .agg(F.count(F.lit(1)).alias("unique_violations")))
     pairs = ", ".join([f"'not_null', '{c}', `{c}`" for c in config.RAW_COLUMNS]
                       + ["'accepted_values', 'card_type', accepted"])
