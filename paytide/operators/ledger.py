@@ -41,15 +41,17 @@ def raw_dedup_snapshot(raw: DataFrame) -> DataFrame:
 def file_fingerprints(raw: DataFrame) -> DataFrame:
     """Per source file: a fingerprint of its set of distinct payment rows.
 
-    The fingerprint combines the number of distinct rows with two independent
-    64-bit hashes XOR-ed over them, so equal sets always agree and unequal
-    sets collide with negligible probability; no file's rows are collected.
+    Each row is reduced to two independent 64-bit hashes of its eight payment
+    columns (nulls included), so only 24 bytes per row are shuffled to remove
+    repeats; the fingerprint is the number of distinct rows with both hashes
+    XOR-ed over them. Equal sets always agree; unequal sets collide with
+    negligible probability. No file's rows are collected.
     """
-    distinct = raw.select("source_file", *_row()).distinct()
     h1 = F.xxhash64(*_row())
     h2 = F.xxhash64(F.lit("second"), *_row())
+    distinct = raw.select("source_file", h1.alias("h1"), h2.alias("h2")).distinct()
     return (distinct.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("h1"), F.bit_xor(h2).alias("h2"))
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))
             .select("source_file", F.struct("n", "h1", "h2").alias("fingerprint")))
 
 
