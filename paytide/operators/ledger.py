@@ -113,8 +113,8 @@ def interrupted_loads(raw: DataFrame, ledger: DataFrame, landing_objects: DataFr
                    "source_file", "left_anti"))
     objects = landing_objects.select(F.col("object_key").alias("source_file"))
     landed = files.join(objects.withColumn("landed", F.lit(True)), "source_file", "left")
-    rows = landed_data_rows(landing_lines.join(files.select(F.col("source_file").alias("object_key")),
-                                               "object_key", "left_semi"))
+    landing_lines = landing.narrow_lines(landing_lines, files.select(F.col("source_file").alias("object_key")))
+    rows = landed_data_rows(landing_lines)
     candidates = landed.where(F.col("landed")).select(
         F.col("source_file").alias("object_key"), dates.folder_of("source_file").alias("feed_folder"),
         dates.batch_date_of("source_file").alias("batch_date"))
