@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytide import config
 from paytide.sources import tables
 
 PARTITION_COLUMN = "file_id"
 
+# The stored layout: the raw columns plus the partition column. Reads always pass it, so a store
+# whose loads have written no rows yet (an empty partitioned write leaves no data files) reads as empty.
+STORE_SCHEMA = T.StructType([*tables.RAW_SCHEMA.fields, T.StructField(PARTITION_COLUMN, T.StringType())])
+
 
 def file_id(source_file: Column) -> Column:
     """Stable 64-bit hash of a source path, in hex: the partition value of its rows."""
@@ -39,19 +44,22 @@ def write_files(rows: DataFrame, raw_path: str) -> None:
 def create_if_absent(spark: SparkSession, raw_path: str) -> None:
     """Create an empty raw table when none exists at the path."""
     try:
-        spark.read.parquet(raw_path).schema
+        _scan(spark, raw_path)
     except AnalysisException:
         empty = spark.createDataFrame([], tables.RAW_SCHEMA)
         write_files(empty, raw_path)
 
 
+def _scan(spark: SparkSession, raw_path: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(raw_path)
+
+
 def read(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table: the eight payment columns and source_file."""
-    return tables.conform(spark.read.parquet(raw_path), tables.RAW_SCHEMA)
+    return tables.conform(_scan(spark, raw_path), tables.RAW_SCHEMA)
 
 
 def read_files(spark: SparkSession, raw_path: str, files: DataFrame, key: str = "object_key") -> DataFrame:
     """Rows of the given files only; the semi join on the partition column prunes partitions."""
     ids = files.select(file_id(F.col(key)).alias(PARTITION_COLUMN)).distinct()
-    return tables.conform(spark.read.parquet(raw_path).join(ids, PARTITION_COLUMN, "left_semi"),
-                          tables.RAW_SCHEMA)
+    return tables.conform(_scan(spark, raw_path).join(ids, PARTITION_COLUMN, "left_semi"), tables.RAW_SCHEMA)

@@ -44,6 +44,8 @@ def start_retry_alerts(raw_stream: DataFrame, root: str, min_gap: int = config.R
     spark = raw_stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         staged = staging.stage_transactions(batch).withColumn("event_day", F.col("transaction_date"))
         target = common.batch_dir(f"{store}/by_batch", batch_id)
         staged.write.mode("overwrite").partitionBy("event_day").parquet(target)
