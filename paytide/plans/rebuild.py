@@ -3,8 +3,9 @@
 Staging models are published as temporary views; the date dimension, user
 dimension, enriched table and both fact tables are written as Parquet
 tables. Each rebuild writes a new version folder `<model>/run=<id>` (ids
-sort by time) and readers take the newest, so a rebuild replaces the earlier
-version for readers without deleting anything. The enriched table is written
+sort by time) and, once every model is written, publishes its id in
+`_versions`; readers take the newest published run, so a rebuild replaces the
+earlier version for readers atomically and without deleting anything. The enriched table is written
 first and both facts read it back, so the enrichment runs once.
 """
 
@@ -36,9 +37,8 @@ def model_path(models_dir: str, name: str, run_id: str) -> str:
 
 
 def read_model(spark: SparkSession, models_dir: str, name: str) -> DataFrame:
-    """The newest version of a stored model."""
-    versions = spark.read.parquet(f"{models_dir}/{name}")
-    newest = versions.agg({"run": "max"}).first()[0]
+    """A stored model as of the newest published rebuild."""
+    newest = spark.read.parquet(f"{models_dir}/_versions").agg({"run": "max"}).first()[0]
     return spark.read.parquet(model_path(models_dir, name, newest))
 
 
@@ -66,4 +66,6 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, models_dir: str) -> Data
     for name in MODEL_ORDER:
         if name not in counts:
             counts[name] = spark.read.parquet(model_path(models_dir, name, run_id)).count()
+    # Publish the run only once every model is written: readers never see a partial rebuild.
+    spark.createDataFrame([(run_id,)], "run string").write.mode("append").parquet(f"{models_dir}/_versions")
     return spark.createDataFrame([(m, counts[m]) for m in MODEL_ORDER], _RESULT_SCHEMA)

@@ -162,3 +162,15 @@ def test_adopted_base_equals_a_seeded_copy(spark, scratch, sf001):
     appended = load.load_once(spark, adopted, objects, lines)
     assert appended.count() > 0
     assert bag(load.current_raw(spark, adopted)) == bag(rawstore.read(spark, seeded.raw_path))
+
+
+def test_rebuild_versions_replace_for_readers_without_deleting(spark, scratch, sf001):
+    import os
+    raw = tables.raw_transactions(spark, sf001)
+    first = {r.model: r.row_count for r in rebuild.rebuild_models(spark, raw, f"{scratch}/m").collect()}
+    assert first["dim_date"] == 11322 and first["staged_transactions"] == raw.count()
+    assert rebuild.read_model(spark, f"{scratch}/m", "user_monthly_metrics").count() == first["user_monthly_metrics"]
+    rebuild.rebuild_models(spark, raw.limit(0), f"{scratch}/m")
+    # the newest published rebuild is empty, and readers see exactly that
+    assert rebuild.read_model(spark, f"{scratch}/m", "user_monthly_metrics").count() == 0
+    assert len([d for d in os.listdir(f"{scratch}/m/user_monthly_metrics") if d.startswith("run=")]) == 2
