@@ -6,6 +6,7 @@ the job it checks.
 
 from paytide.operators import ledger, merchant_metrics, names, quality, rankings, reports, screens, user_metrics
 from paytide.plans import upsert
+from paytide.sources import landing
 
 ORACLES = {
     "user_monthly_metrics": user_metrics.USER_MONTHLY_METRICS_SQL,
@@ -52,4 +53,5 @@ ORACLES = {
     "high_value_user_months": rankings.HIGH_VALUE_USER_MONTHS_SQL,
     "duplicate_batch_files": ledger.DUPLICATE_BATCH_FILES_SQL,
     "merchant_name_variants": names.MERCHANT_NAME_VARIANTS_SQL,
+    "landing_csv_scan": landing.LANDING_CSV_SCAN_SQL,
 }

@@ -110,3 +110,28 @@ def typed_rows(csv: DataFrame) -> DataFrame:
 def raw_rows(typed: DataFrame) -> DataFrame:
     """Typed rows in the raw table's column order (source_file last)."""
     return typed.select(*config.RAW_COLUMNS, "source_file")
+
+
+# The untyped scan in DuckDB SQL over `landing_objects` and `landing_lines` views, for tests. A field
+# is a run of "-quoted sections or characters other than comma and quote, so commas inside quotes
+# stay in their field; each field then loses its enclosing quotes and has "" undone.
+LANDING_CSV_SCAN_SQL = """
+WITH b AS (
+  SELECT object_key FROM landing_objects
+  WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE '%transactions\\_%' ESCAPE '\\'
+    AND regexp_extract(object_key, '([^/]*)$', 1) LIKE '%.csv'),
+s AS (
+  SELECT l.object_key, l.line_no,
+         regexp_extract_all(regexp_replace(l.line, '\\r$', ''), '(?:^|,)((?:"[^"]*"|[^,"])*)', 1) AS raw
+  FROM landing_lines l JOIN b ON l.object_key = b.object_key
+  WHERE l.line_no >= 1),
+f AS (
+  SELECT object_key, line_no,
+         list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"'
+                                      THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS v
+  FROM s)
+SELECT object_key, line_no, CAST(len(v) AS INTEGER) AS field_count,
+       v[1] AS transaction_id, v[2] AS user_id, v[3] AS "timestamp", v[4] AS amount, v[5] AS currency,
+       v[6] AS merchant, v[7] AS merchant_category, v[8] AS card_type
+FROM f
+"""
