@@ -77,8 +77,9 @@ def parse_amount(value: Column) -> Column:
 
 
 def is_valid_timestamp(value: Column) -> Column:
-    """True for real yyyy-MM-dd HH:mm:ss times (no 30 February)."""
-    return value.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(value, F.lit(config.TIMESTAMP_FORMAT)).isNotNull()
+    """True for real yyyy-MM-dd HH:mm:ss times (no 30 February, no year 0000)."""
+    return (value.rlike(TIMESTAMP_PATTERN) & ~value.startswith("0000")
+            & F.try_to_timestamp(value, F.lit(config.TIMESTAMP_FORMAT)).isNotNull())
 
 
 def parse_timestamp(value: Column) -> Column:

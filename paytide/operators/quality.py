@@ -194,3 +194,76 @@ UNION ALL
 SELECT 'unique', 'transaction_id', COUNT(*), COUNT(*) = 0 FROM (
   SELECT transaction_id FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
 """
+
+
+def _sql_text_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_gate_null(col: str) -> str:
+    return f'({col} IS NULL OR {col} IN ({_sql_text_list(config.GATE_NULL_TOKENS)}))'
+
+
+# Per-file counters of the eight gate checks in DuckDB SQL over `landing_objects` and `landing_lines`
+# views, for tests; built on the untyped scan's statement. The header is split like the data lines.
+_GATE_COUNTS_SQL = """
+WITH b AS (
+  SELECT object_key,
+         TRY_CAST(regexp_extract(regexp_extract(object_key, '([^/]*)$', 1), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+           AS batch_date
+  FROM landing_objects
+  WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE '%transactions\\_%' ESCAPE '\\'
+    AND regexp_extract(object_key, '([^/]*)$', 1) LIKE '%.csv'),
+scan AS (""" + landing.LANDING_CSV_SCAN_SQL + """),
+h AS (
+  SELECT object_key,
+         list_transform(regexp_extract_all(regexp_replace(line, '\\r$', ''), '(?:^|,)((?:"[^"]*"|[^,"])*)', 1),
+                        lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"'
+                                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS names
+  FROM landing_lines WHERE line_no = 0),
+n AS (
+  SELECT *,
+    """ + " + ".join(f"CAST({_sql_gate_null(c)} AS INTEGER)" for c in config.RAW_COLUMNS[:6]) + """ AS missing,
+    """ + _sql_gate_null("amount") + """ AS amount_null,
+    """ + _sql_gate_null('"timestamp"') + """ AS time_null,
+    regexp_full_match(amount, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') AS amount_number,
+    regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+      AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL AND substr("timestamp", 1, 4) >= '0001'
+      AS time_valid
+  FROM scan),
+c AS (
+  SELECT object_key, COUNT(*) AS data_rows, SUM(missing) AS mandatory,
+    COUNT(*) FILTER (WHERE NOT amount_null AND NOT amount_number) AS numeric,
+    COUNT(*) FILTER (WHERE NOT time_null AND NOT time_valid) AS times,
+    COUNT(*) FILTER (WHERE NOT amount_null AND amount_number AND TRY_CAST(amount AS DOUBLE) = 0) AS zeros,
+    COUNT(*) FILTER (WHERE card_type IS NULL OR card_type NOT IN (""" + _sql_text_list(config.CARD_TYPES) + """)) AS cards,
+    COUNT(*) FILTER (WHERE merchant_category IS NULL
+                       OR merchant_category NOT IN (""" + _sql_text_list(config.CATEGORIES) + """)) AS cats
+  FROM n GROUP BY object_key),
+counts AS (
+  SELECT b.object_key, b.batch_date,
+    CASE WHEN COALESCE(c.data_rows, 0) = 0 THEN 1 ELSE 0 END AS check_non_empty,
+    CASE WHEN h.names IS NOT DISTINCT FROM [""" + _sql_text_list(config.RAW_COLUMNS) + """] THEN 0 ELSE 1 END
+      AS check_header,
+    COALESCE(c.mandatory, 0) AS check_mandatory, COALESCE(c.numeric, 0) AS check_numeric,
+    COALESCE(c.times, 0) AS check_timestamp, COALESCE(c.zeros, 0) AS check_non_zero,
+    COALESCE(c.cards, 0) AS check_card_type, COALESCE(c.cats, 0) AS check_category
+  FROM b LEFT JOIN c ON b.object_key = c.object_key LEFT JOIN h ON b.object_key = h.object_key)
+"""
+
+# The gate's verdict per batch file, from those counters.
+LANDING_QUALITY_GATE_SQL = _GATE_COUNTS_SQL + """
+SELECT object_key, batch_date, first_failure IS NULL AS passed, first_failure
+FROM (SELECT object_key, batch_date,
+        CASE """ + " ".join(f"WHEN {c} > 0 THEN '{c}'" for c in config.GATE_CHECKS) + """ END AS first_failure
+      FROM counts)
+"""
+
+# Every check's violation count per batch file, from those counters.
+LANDING_QUALITY_REPORT_SQL = _GATE_COUNTS_SQL + """
+SELECT object_key, check_name,
+       CAST(list_position([""" + _sql_text_list(config.GATE_CHECKS) + """], check_name) AS INTEGER) AS check_order,
+       CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM (UNPIVOT (SELECT object_key, """ + ", ".join(config.GATE_CHECKS) + """ FROM counts)
+      ON """ + ", ".join(config.GATE_CHECKS) + """ INTO NAME check_name VALUE violations)
+"""

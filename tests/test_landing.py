@@ -224,3 +224,29 @@ def test_random_fields_round_trip_through_the_splitter(spark):
     got = {r.i: r.f for r in df.select("i", csvtext.fields_of(F.col("line")).alias("f")).collect()}
     for i, (line, fields) in enumerate(rows):
         assert got[i] == fields, line
+
+
+def test_gate_and_report_match_sql_on_defects(spark):
+    import duckdb
+    import pandas as pd
+
+    from tests.helpers import bag
+
+    # Made-up lines: the defect files above plus quoted, short and over-long rows.
+    files = {_batch(i + 1): body for i, (body, _) in enumerate(DEFECTS)}
+    files[_batch(20)] = [HEADER, 't2,"0012,3456",2026-04-05 10:00:00,"1e3",GBP,"Tesco ""Metro""",Groceries,Amex',
+                         't3,u9,2026-04-05 10:00:01,+.5,GBP,"",Dining,Mastercard', "t4,u9", ""]
+    files[_batch(21)] = ['"transaction_id",user_id,timestamp,amount,currency,merchant,merchant_category,card_type',
+                         GOOD.replace("42.5", "-0"), GOOD.replace("2026-04-05", "0000-04-05")]
+    objects, lines = _landing(spark, files)
+    con = duckdb.connect()
+    con.register("landing_objects", pd.DataFrame(objects.collect(), columns=objects.columns))
+    con.register("landing_lines", pd.DataFrame(lines.collect(), columns=lines.columns))
+    for sql, got in [(landing.LANDING_CSV_SCAN_SQL, landing.csv_rows(lines)),
+                     (quality.LANDING_QUALITY_GATE_SQL, quality.quality_gate(objects, lines)),
+                     (quality.LANDING_QUALITY_REPORT_SQL, quality.quality_report(objects, lines))]:
+        from collections import Counter
+        from tests.helpers import norm
+        cur = con.execute(sql)
+        assert [d[0] for d in cur.description] == got.columns
+        assert bag(got) == Counter(tuple(norm(v) for v in row) for row in cur.fetchall())
