@@ -54,6 +54,7 @@ ORACLES = {
     "duplicate_batch_files": ledger.DUPLICATE_BATCH_FILES_SQL,
     "merchant_name_variants": names.MERCHANT_NAME_VARIANTS_SQL,
     "landing_csv_scan": landing.LANDING_CSV_SCAN_SQL,
+    "landing_typed_scan": landing.LANDING_TYPED_SCAN_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }

@@ -135,3 +135,28 @@ SELECT object_key, line_no, CAST(len(v) AS INTEGER) AS field_count,
        v[6] AS merchant, v[7] AS merchant_category, v[8] AS card_type
 FROM f
 """
+
+# The typed scan in DuckDB SQL, on top of the untyped scan's statement, for tests. Only the empty
+# field, a quoted empty field and NULL are missing; a value that does not parse becomes null.
+LANDING_TYPED_SCAN_SQL = """
+WITH scan AS (""" + LANDING_CSV_SCAN_SQL + """),
+v AS (
+  SELECT object_key, line_no, """ + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NULL') THEN NULL ELSE {c} END AS {c}"
+    for c in ("transaction_id", "user_id", '"timestamp"', "amount", "currency", "merchant",
+              "merchant_category", "card_type")) + """
+  FROM scan),
+t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              AND substr("timestamp", 1, 4) >= '0001'
+         THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(amount, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
+         THEN TRY_CAST(amount AS DOUBLE) END AS amt
+  FROM v)
+SELECT object_key AS source_file, line_no, transaction_id, user_id, ts AS "timestamp", amt AS amount,
+       currency, merchant, merchant_category, card_type,
+       CASE WHEN "timestamp" IS NOT NULL AND ts IS NULL THEN 'timestamp'
+            WHEN amount IS NOT NULL AND amt IS NULL THEN 'amount' END AS bad_field
+FROM t
+"""

@@ -243,6 +243,7 @@ def test_gate_and_report_match_sql_on_defects(spark):
     con.register("landing_objects", pd.DataFrame(objects.collect(), columns=objects.columns))
     con.register("landing_lines", pd.DataFrame(lines.collect(), columns=lines.columns))
     for sql, got in [(landing.LANDING_CSV_SCAN_SQL, landing.csv_rows(lines)),
+                     (landing.LANDING_TYPED_SCAN_SQL, landing.typed_rows(landing.csv_rows(lines))),
                      (quality.LANDING_QUALITY_GATE_SQL, quality.quality_gate(objects, lines)),
                      (quality.LANDING_QUALITY_REPORT_SQL, quality.quality_report(objects, lines))]:
         from collections import Counter
