@@ -196,12 +196,14 @@ SELECT 'unique', 'transaction_id', COUNT(*), COUNT(*) = 0 FROM (
 """
 
 
-def _sql_text_list(values) -> str:
+def sql_text_list(values) -> str:
+    """A SQL list of quoted text literals, for the test statements below."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _sql_gate_null(col: str) -> str:
-    return f'({col} IS NULL OR {col} IN ({_sql_text_list(config.GATE_NULL_TOKENS)}))'
+def sql_gate_null(col: str) -> str:
+    """SQL predicate: the gate reads the column's text as missing."""
+    return f'({col} IS NULL OR {col} IN ({sql_text_list(config.GATE_NULL_TOKENS)}))'
 
 
 # Per-file counters of the eight gate checks in DuckDB SQL over `landing_objects` and `landing_lines`
@@ -223,9 +225,9 @@ h AS (
   FROM landing_lines WHERE line_no = 0),
 n AS (
   SELECT *,
-    """ + " + ".join(f"CAST({_sql_gate_null(c)} AS INTEGER)" for c in config.RAW_COLUMNS[:6]) + """ AS missing,
-    """ + _sql_gate_null("amount") + """ AS amount_null,
-    """ + _sql_gate_null('"timestamp"') + """ AS time_null,
+    """ + " + ".join(f"CAST({sql_gate_null(c)} AS INTEGER)" for c in config.RAW_COLUMNS[:6]) + """ AS missing,
+    """ + sql_gate_null("amount") + """ AS amount_null,
+    """ + sql_gate_null('"timestamp"') + """ AS time_null,
     regexp_full_match(amount, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') AS amount_number,
     regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
       AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL AND substr("timestamp", 1, 4) >= '0001'
@@ -236,14 +238,14 @@ c AS (
     COUNT(*) FILTER (WHERE NOT amount_null AND NOT amount_number) AS numeric,
     COUNT(*) FILTER (WHERE NOT time_null AND NOT time_valid) AS times,
     COUNT(*) FILTER (WHERE NOT amount_null AND amount_number AND TRY_CAST(amount AS DOUBLE) = 0) AS zeros,
-    COUNT(*) FILTER (WHERE card_type IS NULL OR card_type NOT IN (""" + _sql_text_list(config.CARD_TYPES) + """)) AS cards,
+    COUNT(*) FILTER (WHERE card_type IS NULL OR card_type NOT IN (""" + sql_text_list(config.CARD_TYPES) + """)) AS cards,
     COUNT(*) FILTER (WHERE merchant_category IS NULL
-                       OR merchant_category NOT IN (""" + _sql_text_list(config.CATEGORIES) + """)) AS cats
+                       OR merchant_category NOT IN (""" + sql_text_list(config.CATEGORIES) + """)) AS cats
   FROM n GROUP BY object_key),
 counts AS (
   SELECT b.object_key, b.batch_date,
     CASE WHEN COALESCE(c.data_rows, 0) = 0 THEN 1 ELSE 0 END AS check_non_empty,
-    CASE WHEN h.names IS NOT DISTINCT FROM [""" + _sql_text_list(config.RAW_COLUMNS) + """] THEN 0 ELSE 1 END
+    CASE WHEN h.names IS NOT DISTINCT FROM [""" + sql_text_list(config.RAW_COLUMNS) + """] THEN 0 ELSE 1 END
       AS check_header,
     COALESCE(c.mandatory, 0) AS check_mandatory, COALESCE(c.numeric, 0) AS check_numeric,
     COALESCE(c.times, 0) AS check_timestamp, COALESCE(c.zeros, 0) AS check_non_zero,
@@ -262,7 +264,7 @@ FROM (SELECT object_key, batch_date,
 # Every check's violation count per batch file, from those counters.
 LANDING_QUALITY_REPORT_SQL = _GATE_COUNTS_SQL + """
 SELECT object_key, check_name,
-       CAST(list_position([""" + _sql_text_list(config.GATE_CHECKS) + """], check_name) AS INTEGER) AS check_order,
+       CAST(list_position([""" + sql_text_list(config.GATE_CHECKS) + """], check_name) AS INTEGER) AS check_order,
        CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
 FROM (UNPIVOT (SELECT object_key, """ + ", ".join(config.GATE_CHECKS) + """ FROM counts)
       ON """ + ", ".join(config.GATE_CHECKS) + """ INTO NAME check_name VALUE violations)

@@ -4,7 +4,8 @@ Each statement reads the feed's tables as views named after them; each lives bes
 the job it checks.
 """
 
-from paytide.operators import ledger, merchant_metrics, names, quality, rankings, reports, screens, user_metrics
+from paytide.operators import (ledger, merchant_metrics, names, quality, quarantine, rankings, reports, screens,
+                               user_metrics)
 from paytide.plans import upsert
 from paytide.sources import landing
 
@@ -55,6 +56,7 @@ ORACLES = {
     "merchant_name_variants": names.MERCHANT_NAME_VARIANTS_SQL,
     "landing_csv_scan": landing.LANDING_CSV_SCAN_SQL,
     "landing_typed_scan": landing.LANDING_TYPED_SCAN_SQL,
+    "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }
