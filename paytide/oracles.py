@@ -6,7 +6,7 @@ the job it checks.
 
 from paytide.operators import (ledger, merchant_metrics, names, quality, quarantine, rankings, reports, screens,
                                user_metrics)
-from paytide.plans import upsert
+from paytide.plans import load, upsert
 from paytide.sources import landing
 
 ORACLES = {
@@ -57,6 +57,7 @@ ORACLES = {
     "landing_csv_scan": landing.LANDING_CSV_SCAN_SQL,
     "landing_typed_scan": landing.LANDING_TYPED_SCAN_SQL,
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
+    "raw_load_once": load.RAW_LOAD_ONCE_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }

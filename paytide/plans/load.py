@@ -154,3 +154,15 @@ def load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, lan
     lines = landing.narrow_lines(landing_lines, candidates)
     plan = plan_load_once(spark, store, landing_objects, lines)
     return load_files(spark, store, lines, plan, loaded_at)
+
+
+# The rows one load appends, in DuckDB SQL over the landing tables and `load_history`, for tests:
+# the typed data lines of batch files without a LOADED ledger row that pass the gate.
+RAW_LOAD_ONCE_SQL = """
+WITH typed AS (""" + landing.LANDING_TYPED_SCAN_SQL + """),
+gate AS (""" + quality.LANDING_QUALITY_GATE_SQL + """)
+SELECT t.transaction_id, t.user_id, t."timestamp", t.amount, t.currency, t.merchant, t.merchant_category,
+       t.card_type, t.source_file
+FROM typed t JOIN gate g ON t.source_file = g.object_key
+WHERE g.passed AND g.object_key NOT IN (SELECT file_path FROM load_history WHERE status = 'LOADED')
+"""
