@@ -259,3 +259,18 @@ SELECT rr.source_file, raw_rows, COALESCE(loaded_times, 0) AS loaded_times, twin
 FROM rr JOIN t USING (source_file) LEFT JOIN lt USING (source_file)
 WHERE COALESCE(loaded_times, 0) > 1 OR twin_files > 0
 """
+
+# Interrupted loads in DuckDB SQL over the raw, ledger and landing tables, for tests; a file is
+# reloadable when it is landed and passes the gate's statement.
+INTERRUPTED_LOADS_SQL = """
+WITH gate AS (""" + quality.LANDING_QUALITY_GATE_SQL + """),
+r AS (SELECT source_file, COUNT(*) AS raw_rows FROM raw_transactions
+      WHERE source_file NOT IN (SELECT file_path FROM load_history WHERE status = 'LOADED')
+      GROUP BY source_file),
+n AS (SELECT object_key, COUNT(*) FILTER (WHERE line_no >= 1) AS c FROM landing_lines GROUP BY object_key)
+SELECT r.source_file, r.raw_rows, o.object_key IS NOT NULL AS landed,
+       CASE WHEN o.object_key IS NOT NULL THEN COALESCE(n.c, 0) END AS landed_rows,
+       COALESCE(o.object_key IS NOT NULL AND g.passed, false) AS reloadable
+FROM r LEFT JOIN landing_objects o ON o.object_key = r.source_file
+LEFT JOIN n ON n.object_key = r.source_file LEFT JOIN gate g ON g.object_key = r.source_file
+"""

@@ -58,6 +58,7 @@ ORACLES = {
     "landing_typed_scan": landing.LANDING_TYPED_SCAN_SQL,
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "raw_load_once": load.RAW_LOAD_ONCE_SQL,
+    "interrupted_loads": ledger.INTERRUPTED_LOADS_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }
