@@ -6,7 +6,7 @@ the job it checks.
 
 from paytide.operators import (ledger, merchant_metrics, names, quality, quarantine, rankings, reports, screens,
                                user_metrics)
-from paytide.plans import load, upsert
+from paytide.plans import incremental, load, upsert
 from paytide.sources import landing
 
 ORACLES = {
@@ -59,6 +59,7 @@ ORACLES = {
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "raw_load_once": load.RAW_LOAD_ONCE_SQL,
     "interrupted_loads": ledger.INTERRUPTED_LOADS_SQL,
+    "affected_user_months": incremental.AFFECTED_USER_MONTHS_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }

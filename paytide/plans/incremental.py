@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.operators import merchant_metrics, staging, user_metrics
+from paytide.plans import load
 
 _Q = ["transaction_year", "transaction_quarter"]
 
@@ -96,3 +97,28 @@ def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, q
     recomputed = merchant_metrics.metrics_from_ranked(touched)
     kept = before.join(merchants, _null_safe_keys(before, merchants, ["merchant"]), "left_anti")
     return kept.unionByName(recomputed.select(*before.columns))
+
+
+# The rows a pending load changes, in DuckDB SQL for tests: the user-month table over raw before the
+# load and over raw as the load leaves it (rows of the files it loads replaced by their new rows),
+# compared row by row.
+AFFECTED_USER_MONTHS_SQL = """
+WITH appended AS (""" + load.RAW_LOAD_ONCE_SQL + """),
+after_raw AS (
+  SELECT * FROM raw_transactions WHERE source_file NOT IN (SELECT source_file FROM appended)
+  UNION ALL SELECT * FROM appended),
+before AS (""" + user_metrics.USER_MONTHLY_METRICS_SQL + """),
+after AS (""" + user_metrics.USER_MONTHLY_METRICS_SQL.replace("FROM raw_transactions", "FROM after_raw") + """),
+j AS (
+  SELECT a.user_id AS a_user, a.transaction_month AS a_month, b.user_id AS b_user, b.transaction_month AS b_month,
+         a.present AS a_present, b.present AS b_present,
+         (""" + ", ".join(f"a.{c}" for c in user_metrics.USER_MONTHLY_COLUMNS) + """)
+           IS DISTINCT FROM (""" + ", ".join(f"b.{c}" for c in user_metrics.USER_MONTHLY_COLUMNS) + """) AS differs
+  FROM (SELECT *, true AS present FROM after) a
+  FULL JOIN (SELECT *, true AS present FROM before) b
+    ON a.user_id IS NOT DISTINCT FROM b.user_id AND a.transaction_month IS NOT DISTINCT FROM b.transaction_month)
+SELECT CASE WHEN a_present THEN a_user ELSE b_user END AS user_id,
+       CASE WHEN a_present THEN a_month ELSE b_month END AS transaction_month,
+       CASE WHEN b_present IS NULL THEN 'new' WHEN a_present IS NULL THEN 'removed' ELSE 'changed' END AS change_kind
+FROM j WHERE a_present IS NULL OR b_present IS NULL OR differs
+"""
