@@ -60,6 +60,8 @@ ORACLES = {
     "raw_load_once": load.RAW_LOAD_ONCE_SQL,
     "interrupted_loads": ledger.INTERRUPTED_LOADS_SQL,
     "affected_user_months": incremental.AFFECTED_USER_MONTHS_SQL,
+    "incremental_user_monthly_metrics": incremental.INCREMENTAL_USER_MONTHLY_METRICS_SQL,
+    "incremental_merchant_quarterly_metrics": incremental.INCREMENTAL_MERCHANT_QUARTERLY_METRICS_SQL,
     "landing_quality_gate": quality.LANDING_QUALITY_GATE_SQL,
     "landing_quality_report": quality.LANDING_QUALITY_REPORT_SQL,
 }

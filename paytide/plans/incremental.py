@@ -102,11 +102,23 @@ def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, q
 # The rows a pending load changes, in DuckDB SQL for tests: the user-month table over raw before the
 # load and over raw as the load leaves it (rows of the files it loads replaced by their new rows),
 # compared row by row.
-AFFECTED_USER_MONTHS_SQL = """
+_AFTER_LOAD_SQL = """
 WITH appended AS (""" + load.RAW_LOAD_ONCE_SQL + """),
 after_raw AS (
   SELECT * FROM raw_transactions WHERE source_file NOT IN (SELECT source_file FROM appended)
-  UNION ALL SELECT * FROM appended),
+  UNION ALL SELECT * FROM appended)"""
+
+
+def _over_loaded_raw(sql: str) -> str:
+    """A statement over `raw_transactions` rewritten to read raw as the pending load leaves it."""
+    return _AFTER_LOAD_SQL + ", m AS (" + sql.replace("FROM raw_transactions", "FROM after_raw") + ") SELECT * FROM m"
+
+
+# Both fact tables after the load, which the incremental updates must equal row for row.
+INCREMENTAL_USER_MONTHLY_METRICS_SQL = _over_loaded_raw(user_metrics.USER_MONTHLY_METRICS_SQL)
+INCREMENTAL_MERCHANT_QUARTERLY_METRICS_SQL = _over_loaded_raw(merchant_metrics.MERCHANT_QUARTERLY_METRICS_SQL)
+
+AFFECTED_USER_MONTHS_SQL = _AFTER_LOAD_SQL + """,
 before AS (""" + user_metrics.USER_MONTHLY_METRICS_SQL + """),
 after AS (""" + user_metrics.USER_MONTHLY_METRICS_SQL.replace("FROM raw_transactions", "FROM after_raw") + """),
 j AS (
