@@ -81,8 +81,8 @@ def slice_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(hashes)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; null counts as empty. lower: A-Z count as a-z."""
+def split_words(texts: pa.Array, lower: bool = False, white: np.ndarray = WHITE) -> Words:
+    """Words of each text; null counts as empty. lower: A-Z count as a-z. white: bytes between words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
@@ -90,7 +90,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     at = at - at[0]
     if lower:
         raw = LOWER[raw]
-    inside = ~WHITE[raw]
+    inside = ~white[raw]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
