@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.llm.html_text import extract_text
+from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources
 from paytide.llm.near_duplicates import near_duplicates
+from paytide.llm.neighbours import nearest_neighbours
 from paytide.llm.packing import pack_documents
 from paytide.llm.quality import judge_quality
 from paytide.llm.repeats import remove_repeats
+from paytide.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +57,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in training sequences of 2,048 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_path())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document."""
+    return identify_languages(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from the reviewers' labels."""
+    return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of each web page."""
+    return extract_text(table(spark, folder, "pages"))
