@@ -3,7 +3,8 @@
 Pages of one host come from one template. A few of them are read as streams of tags and texts and
 aligned one after the other: what repeats becomes a repeated group, what only some pages have an optional
 group, and texts that differ become slots. The result is a regular expression without unions. Texts that
-stay the same on different pages belong to the template and are no article text. Of the slots, those in
+stay the same on different pages belong to the template and are no article text; inside a repeated group
+every text is a slot. Of the slots, those in
 menus, footers, adverts and the like are left out by the names of their tags and classes.
 """
 
@@ -30,6 +31,7 @@ PAGES_THAT_AGREE = 3
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base col embed hr input link meta param source track".split())
 _PARAGRAPH = set("p h1 h2 h3 h4 h5 h6 li dt dd".split())
@@ -84,12 +86,16 @@ def blocks(page: str) -> Iterator[Block | str]:
 
 
 class Part(NamedTuple):
-    """A piece of a wrapper: a tag, a text (None: a slot), or a group that repeats or may be missing."""
+    """A piece of a wrapper: a tag, a text (None: a slot), or a group that repeats or may be missing.
+
+    seen counts the pages that have the text.
+    """
 
     kind: str
     path: str = ""
     text: str | None = None
     inner: tuple = ()
+    seen: int = 1
 
     @property
     def shape(self) -> tuple:
@@ -114,30 +120,49 @@ def folded(parts: list[Part]) -> list[Part]:
     return parts
 
 
+def met(part: Part, own: Part) -> Part:
+    """A part of the wrapper after it has met its counterpart on another page."""
+    if part.kind == "?":
+        return part._replace(inner=(met(part.inner[0], own),))
+    if part.text is not None and part.text == own.text:
+        return part._replace(seen=part.seen + 1)
+    return part._replace(text=None)
+
+
 def aligned(wrapper: list[Part], page: list[Part]) -> list[Part]:
     """The wrapper widened to match page: differing texts become slots, unmatched pieces optional."""
-    bare = [x.inner[0] if x.kind == "?" and len(x.inner) == 1 else x for x in wrapper]
+    bare = [x.inner[0] if x.kind == "?" else x for x in wrapper]
     out: list[Part] = []
     for kind, a, b, c, d in SequenceMatcher(None, [x.shape for x in bare], [x.shape for x in page], autojunk=False).get_opcodes():
         if kind == "equal":
-            out.extend(x if x.text == y.text else x._replace(text=None, inner=tuple(z._replace(text=None) for z in x.inner)) for x, y in zip(wrapper[a:b], page[c:d]))
+            out.extend(met(x, y) for x, y in zip(wrapper[a:b], page[c:d]))
         else:
             out.extend(x if x.kind == "?" else Part("?", inner=(x,)) for x in [*wrapper[a:b], *page[c:d]])
     return out
 
 
-def infer(pages: list[str]) -> list[Part]:
-    """The wrapper of pages from one template; pages with the same article count once."""
+def infer(pages: list[str]) -> tuple[list[Part], int]:
+    """The wrapper of pages from one template, and how many pages with different articles it is from."""
     seen, wrapper = set(), []
     for page in pages:
         stream = list(blocks(page))
         article = tuple(x.text for x in stream if isinstance(x, Block) and not x.outside)
-        if article in seen:
-            continue
-        seen.add(article)
-        parts = folded([Part("text", x.path, x.text) if isinstance(x, Block) else Part(x) for x in stream])
-        wrapper = aligned(wrapper, parts) if wrapper else parts
-    return wrapper if len(seen) >= PAGES_THAT_AGREE else []
+        if article and article not in seen:
+            seen.add(article)
+            parts = folded([Part("text", x.path, x.text) if isinstance(x, Block) else Part(x) for x in stream])
+            wrapper = aligned(wrapper, parts) if wrapper else parts
+    return wrapper, len(seen)
+
+
+def template_texts(pages: list[str]) -> list[tuple[str, str]]:
+    """Place and text of what belongs to the template: the same on half of the pages or more.
+
+    What a page marks as its article is never taken for a template.
+    """
+    wrapper, count = infer(pages)
+    parts = [x.inner[0] if x.kind == "?" else x for x in wrapper]
+    least = max(PAGES_THAT_AGREE, count / 2)
+    return [(x.path, x.text) for x in parts if x.text and x.seen >= least and not _ARTICLE.search(x.path)]
 
 
 def main_text(page: str, template: set[tuple[str, str]]) -> str:
@@ -163,8 +188,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     sample = rows.select("host", "html", F.row_number().over(order).alias("place")).where(F.col("place") <= PAGES_PER_HOST)
 
     def wrap(own: pa.Table) -> pa.Table:
-        fixed = [(x.path, x.text) for x in infer(own["html"].to_pylist()) if x.text]
-        return pa.table({"host": own["host"][:1], "template": pa.array([json.dumps(fixed)])})
+        return pa.table({"host": own["host"][:1], "template": pa.array([json.dumps(template_texts(own["html"].to_pylist()))])})
 
     wrappers = freeze(sample.groupBy("host").applyInArrow(wrap, "host string, template string"))
 
