@@ -7,6 +7,8 @@ checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,23 +29,26 @@ def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw payments in model column order with the event date."""
-    return _staged(spark, base_dir)
+    """Raw payments in model column order with the event date, published as the view `staged_transactions`."""
+    staged = _staged(spark, base_dir)
+    staged.createOrReplaceTempView("staged_transactions")
+    return staged
 
 
 def enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged payments with tax year, reportability band and discretionary flag."""
-    return _enriched(spark, base_dir)
+    """Staged payments with tax year, reportability band and discretionary flag; writes the table."""
+    return _publish(spark, _enriched(spark, base_dir), "enriched_transactions")
 
 
 def user_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """User-month spend, running total, rolling mean and volatility, rank and labels."""
-    return user_metrics.user_monthly_metrics(_staged(spark, base_dir))
+    """User-month spend, running total, rolling mean and volatility, rank and labels; writes the table."""
+    return _publish(spark, user_metrics.user_monthly_metrics(_staged(spark, base_dir)), "user_monthly_metrics")
 
 
 def merchant_quarterly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merchant-quarter spend, rank and change against the previous active quarter."""
-    return merchant_metrics.merchant_quarterly_metrics(_staged(spark, base_dir))
+    """Merchant-quarter spend, rank and change against the previous active quarter; writes the table."""
+    metrics = merchant_metrics.merchant_quarterly_metrics(_staged(spark, base_dir))
+    return _publish(spark, metrics, "merchant_quarterly_metrics")
 
 
 # ---------------------------------------------------------------- landing area
@@ -53,14 +58,20 @@ def landing_batch_select(spark: SparkSession, base_dir: str, batch_date=None) ->
     return landing.batch_files(tables.landing_objects(spark, base_dir), batch_date)
 
 
+def _listed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the batch files that the landing area lists."""
+    listed = landing.batch_files(tables.landing_objects(spark, base_dir)).select("object_key")
+    return tables.landing_lines(spark, base_dir).join(listed, "object_key", "left_semi")
+
+
 def landing_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data line of every landed batch file as untyped text fields."""
-    return landing.csv_rows(tables.landing_lines(spark, base_dir))
+    return landing.csv_rows(_listed_lines(spark, base_dir))
 
 
 def landing_typed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data line typed with the loader's rules, with the first unparsable field."""
-    return landing.typed_rows(landing.csv_rows(tables.landing_lines(spark, base_dir)))
+    return landing.typed_rows(landing.csv_rows(_listed_lines(spark, base_dir)))
 
 
 def landing_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,14 +441,18 @@ def audit_sample(spark: SparkSession, base_dir: str, per_stratum: int = 20, seed
     return sketches.audit_sample(_staged(spark, base_dir), per_stratum, seed)
 
 
+def _days(spark: SparkSession, base_dir: str) -> tuple[_dt.date, _dt.date]:
+    return modeling.loaded_days(_raw(spark, base_dir)) or (_dt.date.today(), _dt.date.today())
+
+
 def user_spend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-month spend forecast per user from the monthly history."""
-    return modeling.user_spend_forecast(_staged(spark, base_dir))
+    return modeling.user_spend_forecast(_staged(spark, base_dir), _days(spark, base_dir))
 
 
 def merchant_quarter_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-quarter spend and rank forecast per merchant."""
-    return modeling.merchant_quarter_forecast(_staged(spark, base_dir))
+    return modeling.merchant_quarter_forecast(_staged(spark, base_dir), _days(spark, base_dir))
 
 
 def user_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -452,9 +467,9 @@ def transaction_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the user spend forecast on the last month, against simple baselines."""
-    return modeling.user_forecast_backtest(_staged(spark, base_dir))
+    return modeling.user_forecast_backtest(_staged(spark, base_dir), _days(spark, base_dir))
 
 
 def merchant_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the merchant forecast on the last quarter, against the previous quarter."""
-    return modeling.merchant_forecast_backtest(_staged(spark, base_dir))
+    return modeling.merchant_forecast_backtest(_staged(spark, base_dir), _days(spark, base_dir))

@@ -11,9 +11,6 @@ from paytide import config
 from paytide.functions import dates, labels
 from paytide.operators import calendar
 
-# Largest calendar broadcast to every task: 100 years of days (about 1 MB for the two columns joined).
-MAX_BROADCAST_DAYS = 36600
-
 ENRICHED_COLUMNS = (
     "amount", "card_type", "currency", "merchant", "merchant_category",
     "transaction_timestamp", "transaction_date", "uk_tax_year",
@@ -45,13 +42,8 @@ def join_calendar(spark: SparkSession, staged: DataFrame, calendar_start: _dt.da
     """Staged rows left-joined to the date dimension's uk_tax_year on the payment date.
 
     The same result as the in-place rule of `enrich_transactions`, for callers
-    that keep the calendar as a table. The calendar's size is known from its
-    range before anything runs, so it is broadcast only when that range is
-    within MAX_BROADCAST_DAYS; otherwise the planner chooses the join.
+    that keep the calendar as a table. The planner chooses the join.
     """
-    days = (calendar_end - calendar_start).days
     cal = calendar.dim_date(spark, calendar_start, calendar_end).select(
         F.col("date_day").alias("transaction_date"), "uk_tax_year")
-    if days <= MAX_BROADCAST_DAYS:
-        cal = F.broadcast(cal)
     return staged.join(cal, "transaction_date", "left")

@@ -47,8 +47,9 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
     XOR-ed over them. Equal sets always agree; unequal sets collide with
     negligible probability. No file's rows are collected.
     """
-    h1 = F.xxhash64(*_row())
-    h2 = F.xxhash64(F.lit("second"), *_row())
+    content = [*_row(), *(c.isNull() for c in _row())]  # the hash alone skips nulls
+    h1 = F.xxhash64(*content)
+    h2 = F.xxhash64(F.lit("second"), *content)
     distinct = raw.select("source_file", h1.alias("h1"), h2.alias("h2")).distinct()
     return (distinct.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))

@@ -54,10 +54,9 @@ def month_value_histogram(totals: DataFrame) -> DataFrame:
 def top_users_per_month(staged: DataFrame, k: int = 10) -> DataFrame:
     """Users ranked k or better by month spend (rank with gaps, ties kept), with their share of the month."""
     totals = _user_month_totals(staged)
-    hist = month_value_histogram(totals).withColumn("user_rank", F.col("above") + 1).where(F.col("user_rank") <= k)
+    best = Window.partitionBy("transaction_month").orderBy(F.col("total_pennies").desc())
+    top = totals.withColumn("user_rank", F.rank().over(best)).where(F.col("user_rank") <= k)
     month_sum = totals.groupBy("transaction_month").agg(F.sum("total_pennies").alias("month_pennies"))
-    top = totals.join(hist.select("transaction_month", "total_pennies", "user_rank"),
-                      ["transaction_month", "total_pennies"])
     return top.join(month_sum, "transaction_month").select(
         "transaction_month", "user_id", money.to_pounds("total_pennies").alias("month_total_amount"),
         F.col("user_rank").cast("int"),

@@ -68,36 +68,19 @@ def _on(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
-def _uniform(seed: int, cols: list[str]) -> F.Column:
-    """A reproducible pseudo-random number in [0, 1) from the row's content and the seed."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-
-
 def audit_sample(staged: DataFrame, per_stratum: int = 20, seed: int = 7) -> DataFrame:
     """min(per_stratum, stratum size) rows per category and month, uniformly without replacement.
 
-    Each row gets a content-derived random key; the sample is a stratum's rows
-    with the smallest keys. A first filter keeps rows whose key is below a
-    per-stratum bound chosen so that, with overwhelming probability, at least
-    per_stratum rows survive; strata left short are redone without the
-    filter, so the count per stratum is always exact and a huge stratum is
-    never sorted whole.
+    Equal rows are counted and numbered, so each has a pseudo-random key of its own that depends only on
+    content, number and seed. The sample is a stratum's rows with the smallest keys; each task keeps that
+    many at most before anything is shuffled.
     """
-    month = dates.month_start("transaction_date").alias("transaction_month")
-    rows = staged.select("*", month, _uniform(seed, list(staged.columns)).alias("u"))
     strata = ["merchant_category", "transaction_month"]
-    sizes = rows.groupBy(*strata).agg(F.count(F.lit(1)).alias("n"))
-    k = per_stratum
-    bound = F.least(F.lit(1.0), (F.lit(k + 10 * k ** 0.5 + 20)) / F.col("n"))
-    kept = rows.join(sizes, _on(rows, sizes, strata)).select(rows["*"], sizes.n).where(F.col("u") < bound)
-    pick = F.row_number().over(Window.partitionBy(*strata).orderBy("u"))
-    first = kept.withColumn("pick", pick).where(F.col("pick") <= k).drop("pick").transform(freeze)
-    got = first.groupBy(*strata).agg(F.count(F.lit(1)).alias("got"), F.first("n").alias("n"))
-    short = got.where(F.col("got") < F.least(F.col("n"), F.lit(k))).select(*strata)
-    redo_rows = rows.join(short, _on(rows, short, strata), "left_semi")
-    redo = redo_rows.withColumn("pick", pick).where(F.col("pick") <= k).drop("pick")
-    done = first.join(short, _on(first, short, strata), "left_anti").drop("n")
-    out = done.unionByName(redo)
+    counted = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = counted.select("*", dates.month_start("transaction_date").alias("transaction_month"),
+                          F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    keyed = rows.withColumn("key", F.xxhash64(F.lit(seed), *staged.columns, "copy"))
+    pick = F.row_number().over(Window.partitionBy(*strata).orderBy("key", "copy"))
+    out = keyed.withColumn("pick", pick).where(F.col("pick") <= per_stratum)
     return out.select("merchant_category", "transaction_month", "transaction_id", "user_id",
                       "transaction_timestamp", "amount", "merchant")

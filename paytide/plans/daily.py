@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.functions import dates
 from paytide.operators import quality
 from paytide.plans import load, rawstore, rebuild
 from paytide.session import freeze
@@ -66,9 +67,7 @@ def backfill_range(spark: SparkSession, store: load.Store, landing_objects: Data
     if first_date is None or last_date is None:
         return rawstore.read(spark, store.raw_path).where(F.lit(False))
     done_days = (loaded.where(landing.is_batch_key(F.col("file_path")))
-                 .select(F.regexp_extract("file_path", r"^(.*/)", 1).alias("feed_folder"),
-                         F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1).alias("d"))
-                 .select("feed_folder", F.try_to_date("d", "yyyy-MM-dd").alias("batch_date"))
+                 .select(dates.folder_of("file_path").alias("feed_folder"), dates.batch_date_of("file_path").alias("batch_date"))
                  .distinct().withColumn("done", F.lit(True)))
     landing_lines = landing.narrow_lines(landing_lines, unloaded)
     verdicts = load.gate_files(landing_objects, landing_lines, unloaded)

@@ -52,13 +52,11 @@ def lines_of(landing_lines: DataFrame, keys: list[str]) -> DataFrame:
     return landing_lines.where(F.col("object_key").isin(keys))
 
 
-def narrow_lines(landing_lines: DataFrame, files: DataFrame, max_keys: int = 1000) -> DataFrame:
-    """Lines of the given files: a pushed-down key filter when there are at most `max_keys` files
-    (fetched with a bounded collect), otherwise a semi join."""
-    keys = [r.object_key for r in files.select("object_key").distinct().limit(max_keys + 1).collect()]
-    if len(keys) <= max_keys:
-        return lines_of(landing_lines, keys)
-    return landing_lines.join(files.select("object_key"), "object_key", "left_semi")
+def narrow_lines(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the given files: a semi join, after the scan has skipped keys outside their range."""
+    first, last = files.agg(F.min("object_key"), F.max("object_key")).first()
+    within = landing_lines.where(F.col("object_key").between(F.lit(first), F.lit(last)))
+    return within.join(files.select("object_key"), "object_key", "left_semi")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from paytide import jobs
 
 
 @pytest.fixture()
-def static_plans(spark):
+def static_plans(spark, monkeypatch):
+    """Plans without runtime changes, as they are before a job writes its table."""
+    monkeypatch.setattr(jobs, "_publish", lambda spark, df, name: df)
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     yield spark
