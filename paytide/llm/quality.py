@@ -83,15 +83,18 @@ def judged(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, leas
         total = F.aggregate(buckets_of(words), F.lit(0.0), lambda a, b: a + F.get("log_ratios", b))
         return F.struct(F.size(words).cast("long").alias("n_words"), repeated_words(words).alias("n_repeat_words"), (total / F.greatest(F.lit(1), 2 * F.size(words))).alias("score"))
 
-    counted = docs.select(F.struct("*").alias("row"), ratios.scalar().alias("log_ratios")).select(
+    def verdict(m: Column) -> Column:
+        failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+        return F.struct(*(m[c].alias(c) for c in ("n_words", "n_repeat_words", "score")), failed.alias("base_failed"), (~failed & (m["score"] >= least_score)).alias("kept"))
+
+    # The verdict is one expression: a filter on it then counts the words once, not once for each rule.
+    return docs.select(F.struct("*").alias("row"), ratios.scalar().alias("log_ratios")).select(
         "row",
-        let(words_of(text), measures).alias("m"),
+        let(words_of(text), lambda words: let(measures(words), verdict)).alias("m"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
-    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    return counted.select("row", "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", failed.alias("base_failed"), "m.score", (~failed & (F.col("m.score") >= least_score)).alias("kept"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
@@ -107,9 +110,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     Other columns are ignored. An empty table gives an empty result.
     """
     found = judged(docs.select(id_col, text_col), trusted, id_col, text_col, least_score)
-    return found.select(F.col("row")[id_col].alias(id_col), *found.columns[1:])
+    return found.select(F.col("row")[id_col].alias(id_col), "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", "m.base_failed", "m.score", "m.kept")
 
 
 def good_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
     """The rows of docs that judge_quality keeps, unchanged."""
-    return judged(docs, trusted, id_col, text_col, least_score).where("kept").select("row.*")
+    return judged(docs, trusted, id_col, text_col, least_score).where("m.kept").select("row.*")
