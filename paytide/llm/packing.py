@@ -21,8 +21,11 @@ from paytide.llm.running import earlier_sum
 from paytide.llm.words import LOWER, WHITE, chunks, slice_hashes
 from paytide.session import freeze
 
-#: Distinct pieces of words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Distinct pieces of words whose ids a worker remembers, and how many the tokenizer gets in one call.
+REMEMBERED, CALL_PIECES = 1_000_000, 10_000
+
+#: Characters of text that are tokenized at once, unless one text is longer.
+TEXT_BYTES = 1 << 20
 
 _SEPARATOR = "<|endoftext|>"
 _KIND = np.zeros(256, np.uint8)
@@ -47,20 +50,22 @@ class WordIds:
     def forget(self) -> None:
         self.known, self.start, self.length, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Remember pieces; hashes ascend and are new."""
+    def ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
         plain = [x if "<" not in x else " " for x in pieces]
         ids = np.array(self.tokenizer.encode(_SEPARATOR.join(plain), add_special_tokens=False).ids, np.uint32)
-        cuts = np.append(np.flatnonzero(ids == self.separator), len(ids))
-        length = np.diff(cuts, prepend=-1) - 1
-        start = cuts - length + len(self.ids)
-        more, at = [self.ids, ids], len(self.ids) + len(ids)
+        parts = np.split(ids, np.flatnonzero(ids == self.separator))
+        parts = [parts[0], *(x[1:] for x in parts[1:])]
         for i in [i for i, x in enumerate(pieces) if "<" in x]:  # these may hold the separator itself
-            own = np.array(self.tokenizer.encode(pieces[i], add_special_tokens=False).ids, np.uint32)
-            start[i], length[i] = at, len(own)
-            more.append(own)
-            at += len(own)
-        self.ids = np.concatenate(more)
+            parts[i] = np.array(self.tokenizer.encode(pieces[i], add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.array([len(x) for x in parts], np.int64)
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Remember pieces; hashes ascend and are new."""
+        found = [self.ids_of(pieces[i : i + CALL_PIECES]) for i in range(0, len(pieces), CALL_PIECES)]
+        length = np.concatenate([x[1] for x in found])
+        start = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate([self.ids, *(x[0] for x in found)])
         order = np.searchsorted(self.known, hashes)
         self.known, self.start, self.length = np.insert(self.known, order, hashes), np.insert(self.start, order, start), np.insert(self.length, order, length)
 
@@ -109,7 +114,7 @@ def pieces(tokenizer: str, size: int, end_id: int, keep_ids: bool) -> Callable[[
         if key not in _READY:
             _READY.clear()
             _READY[key] = WordIds(tokenizer)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             ids, bounds = _READY[key].encode(batch["text"].to_pylist())
             rows = []
             for doc, a, b in zip(batch["id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -115,13 +115,13 @@ def runs(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out + np.uint64(n)), starts
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about CHUNK_BYTES, and one text at least."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each hold at most `most` bytes, and one text at least."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             done = sizes[at - 1] if at else 0
-            upto = max(at + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, "right")))
+            upto = max(at + 1, int(np.searchsorted(sizes, done + most, "right")))
             yield batch.slice(at, upto - at)
             at = upto
