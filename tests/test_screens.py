@@ -38,6 +38,27 @@ def test_retry_chains_transitive(spark):
                    (base + dt.timedelta(seconds=150), base + dt.timedelta(seconds=250), 5, 37.5)]
 
 
+def test_retry_chain_of_a_thousand_payments_takes_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(screens, "freeze", lambda df, keep=screens.freeze: stored.append(1) or keep(df))
+    base = ts("2026-03-01 12:00:00")
+    rows = [_pay(i, "u", base + dt.timedelta(seconds=20 * i), 1.0) for i in range(1000)]
+    chain = screens.retry_chains(staging.stage_transactions(raw_rows(spark, rows))).collect()
+    assert [(c.first_timestamp, c.payments, c.total_amount) for c in chain] == [(base, 1000, 1000.0)]
+    assert len(stored) <= 15
+
+
+def test_outliers_with_very_large_amounts(spark):
+    base = ts("2026-03-01 12:00:00")
+    rows = [_pay(i, "u", base, 10.0) for i in range(1000)] + [_pay("big", "u", base, 1e13)]
+    # Ten payments of which one differs are 2.85 deviations apart at most, whatever the amounts; eleven are 3.02.
+    rows += [_pay(f"v{i}", "v", base, 0.0) for i in range(9)] + [_pay("v", "v", base, 1e13)]
+    rows += [_pay(f"w{i}", "w", base, 0.0) for i in range(10)] + [_pay("w", "w", base, 9e16)]
+    found = {r.transaction_id: r.z_score for r in screens.user_amount_outliers(raw_rows(spark, rows)).collect()}
+    assert sorted(found) == ["tbig", "tw"]
+    assert abs(found["tbig"] - 1000 / 1001 ** 0.5) < 1e-6 and abs(found["tw"] - 10 / 11 ** 0.5) < 1e-6
+
+
 def _brute_trailing(rows, window):
     out = {}
     for tid, user, t, amount in rows:
