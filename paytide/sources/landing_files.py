@@ -7,20 +7,26 @@ Line numbers are built without gathering a file into one task: each split
 numbers its own lines, and a small table of per-split line counts supplies
 each split's offset within its file.
 
-The listing's times are wall-clock times in the session time zone, and
-zero-byte objects are not listed by the binary-file source; a missing batch
-still shows as absent in the completeness report.
+The listing's times are wall-clock times in the session time zone. Empty files
+are not listed by the binary-file source; they are added from the names that
+Spark holds for the folder, with a size of 0 and without a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytide.session import freeze
 from paytide.sources import tables
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's path as the binary-file source spells it, from its percent-encoded address."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:///", "file:/")
+
+
 def listing(spark: SparkSession, root: str) -> DataFrame:
     """object_key, size_bytes, last_modified, etag for every file under root (recursively).
 
@@ -29,6 +35,11 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length", "modificationTime"))
+    names = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
+    known = spark.createDataFrame([(x,) for x in names], "uri string").select(plain_path(F.col("uri")).alias("path"))
+    empty = known.join(files, "path", "left_anti").select(
+        "path", F.lit(0).cast("long").alias("length"), F.lit(None).cast("timestamp").alias("modificationTime"))
+    files = files.unionByName(empty)
     tag = F.md5(F.concat_ws("|", "path", F.col("length").cast("string"), F.col("modificationTime").cast("string")))
     return tables.conform(files.select(F.col("path").alias("object_key"), F.col("length").alias("size_bytes"),
                                        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
@@ -38,7 +49,7 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """object_key, line_no, line for every line of every file under root (line endings removed)."""
     text = (spark.read.option("recursiveFileLookup", "true").text(root)
-            .select(F.col("_metadata.file_path").alias("object_key"),
+            .select(plain_path(F.col("_metadata.file_path")).alias("object_key"),
                     F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
             .transform(freeze))

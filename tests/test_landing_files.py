@@ -40,3 +40,18 @@ def test_gate_on_files(spark, scratch):
                         "generated_transactions_2026-01-02.csv": "check_non_empty",
                         "generated_transactions_2026-01-03.csv": "check_card_type"}
     assert landing.batch_files(objects).count() == 3
+
+
+def test_gate_on_copied_and_empty_files(spark, scratch):
+    folder = os.path.join(scratch, "copies")
+    os.makedirs(folder)
+    _write(folder, "generated_transactions_2026-01-01 (1).csv", f"{HEADER}\n{GOOD}\n")
+    _write(folder, "generated_transactions_2026-01-02+a%20b.csv", f"{HEADER}\n{GOOD}\n")
+    _write(folder, "generated_transactions_2026-01-03.csv", "")
+    objects, lines = landing_files.listing(spark, folder), landing_files.lines(spark, folder)
+    sizes = {r.object_key.rsplit("/", 1)[1]: r.size_bytes for r in objects.collect()}
+    assert set(sizes) == set(os.listdir(folder)) and sizes["generated_transactions_2026-01-03.csv"] == 0
+    assert {r.object_key for r in lines.collect()} < {r.object_key for r in objects.collect()}
+    failures = {r.object_key.rsplit("/", 1)[1]: r.first_failure for r in quality.quality_gate(objects, lines).collect()}
+    assert failures["generated_transactions_2026-01-01 (1).csv"] is None
+    assert failures["generated_transactions_2026-01-03.csv"] is not None
