@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide import session
-from paytide.operators import (dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
+from paytide.operators import (cases, dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
                                reports, screens, staging, user_metrics)
 from paytide.operators import modeling, names, sketches
 from paytide.plans import daily, incremental, load, rebuild, upsert
@@ -197,6 +197,11 @@ def retry_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return screens.retry_chains(_staged(spark, base_dir))
 
 
+def suspicious_activity_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One compliance case per user with the payments that any screen flags."""
+    return cases.suspicious_activity_cases(_raw(spark, base_dir))
+
+
 def split_payment_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sub-threshold payments reaching the reporting threshold within 24 hours."""
     return screens.split_payment_windows(_raw(spark, base_dir))
