@@ -46,6 +46,7 @@ def test_filters_and_columns_reach_the_scan(static_plans, sf001):
 
 @pytest.mark.parametrize("name", ["user_monthly_metrics", "merchant_quarterly_metrics", "rapid_retry_screen",
                                   "user_trailing_30d_spend", "split_payment_windows", "landing_csv_scan",
-                                  "landing_typed_scan", "user_month_percentile", "transaction_anomaly_model"])
+                                  "landing_typed_scan", "user_month_percentile", "transaction_anomaly_model", "user_amount_outliers",
+                                  "retry_chains", "suspicious_activity_cases"])
 def test_no_python_in_hot_paths(static_plans, sf001, name):
     assert "EvalPython" not in _plan(getattr(jobs, name)(static_plans, sf001))
