@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes (spark, docs, folder), works on all documents that the stage before kept, and returns
-a DataFrame. The last one returns the place of each piece of text in a training sequence; the others
-return documents with the columns that came in.
+a DataFrame. The last one returns the token ids of each piece of text and its place in a training
+sequence; the others return documents with the columns that came in.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the mix into sequences of 2,048 tokens."""
-    return pack_documents(docs, queries.tokenizer_path())
+    """Pack the mix into sequences of 2,048 tokens, with the tokens themselves."""
+    return pack_documents(docs, queries.tokenizer_path(), keep_ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paytide.llm.html_text import extract_text
 from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources, mixed_documents
@@ -124,6 +125,12 @@ def test_packing_keeps_every_token(docs):
         assert own.ids_crc32.iloc[0] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[:256]))
 
 
+def test_corpus_ends_as_token_sequences(spark, docs):
+    found = corpus_pipeline.pack_sequences(spark, docs, "").toPandas()
+    assert (found.ids.map(len) == found.length).all()
+    assert all(zlib.crc32(b"".join(int(i).to_bytes(4, "little") for i in x.ids)) == x.ids_crc32 for x in found.itertuples())
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark):
     rng = random.Random(1)
     vocabulary = {"en": "the and with from which house water", "de": "und der nicht werden straße haus wasser", "fr": "les avec être maison eau après pour", "es": "los casa agua niño porque para más"}
