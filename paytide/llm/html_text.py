@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -32,23 +33,34 @@ PAGES_THAT_AGREE = 3
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+_HEADING = re.compile(r"(?:^|/)h1(?:[./]|$)")
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base col embed hr input link meta param source track".split())
 _PARAGRAPH = set("p h1 h2 h3 h4 h5 h6 li dt dd".split())
-_OUTSIDE = set("nav footer aside form button select menu dialog iframe object head".split())
+_LANDMARKS = set("html body main article".split())
+_OUTSIDE = set("nav footer aside button select menu dialog iframe object head".split())
 _OUTSIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|notices?|alert|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|footer|widget|login|search)(?:$|[\s_-])", re.I)
 
 
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])", re.I)
+
+
 class Block(NamedTuple):
+    """A text and its place.
+
+    holders numbers the forms and the containers with a telling name around it, those for comments below 0.
+    """
+
     path: str
     text: str
     outside: bool
     article: bool
+    holders: tuple[int, ...]
 
 
 def blocks(page: str) -> Iterator[Block | str]:
     """Texts between block-level tags with their place, and these tags, in page order."""
-    open_tags: list[tuple[str, str, bool, bool]] = []
+    open_tags: list[tuple[str, str, bool, bool, int]] = []
     text: list[str] = []
     at = 0
 
@@ -56,7 +68,7 @@ def blocks(page: str) -> Iterator[Block | str]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield Block("/".join(x[1] for x in open_tags), words, any(x[2] for x in open_tags), any(x[3] for x in open_tags))
+            yield Block("/".join(x[1] for x in open_tags), words, any(x[2] for x in open_tags), any(x[3] for x in open_tags), tuple(x[4] for x in open_tags if x[4]))
 
     for mark in _MARKUP.finditer(page):
         text.append(page[at : mark.start()])
@@ -78,13 +90,37 @@ def blocks(page: str) -> Iterator[Block | str]:
                 open_tags.pop()
             names = " ".join("".join(x) for x in _NAMES.findall(mark[4]))
             inside = any(x[3] for x in open_tags)
-            outside = tag in _OUTSIDE or tag == "header" and not inside or bool(names and _OUTSIDE_NAMES.search(names))
-            open_tags.append((tag, f"{tag}.{names}" if names else tag, outside, tag in ("article", "main")))
+            outside = tag in _OUTSIDE or tag == "header" and not inside
+            holder = at if tag == "form" or names and tag not in _LANDMARKS and _OUTSIDE_NAMES.search(names) else 0
+            open_tags.append((tag, f"{tag}.{names}" if names else tag, outside, tag in ("article", "main"), -holder if holder and _COMMENTS.search(names) else holder))
             yield f"<{open_tags[-1][1]}>"
     text.append(page[at:])
     yield from finish()
 
 
+def article_blocks(found: list[Block]) -> list[Block]:
+    """Blocks of the article: what the page marks as its article or main part, or else all that is not outside.
+
+    Forms and containers named like menus or adverts are outside, unless they hold nearly all of the text,
+    or most of it and the main heading or the only marked article. Long texts weigh more than many short ones. Comments may be
+    longer than the article, so they count only where nothing else is left.
+    """
+    found = [x for x in found if not x.outside]
+    kept = [x for x in found if not x.holders]
+    marked = any(x.article for x in kept)
+    if len(kept) < len(found):
+        rivals = [x for x in found if x.article or not marked]
+        held: Counter[int] = Counter()
+        for x in rivals:
+            held.update(dict.fromkeys(x.holders, len(x.text) ** 2))
+        around = set() if marked else {y for x in found if x.article or _HEADING.search(x.path) for y in x.holders}
+        total = sum(len(x.text) ** 2 for x in rivals)
+        needed = {x for x, n in held.items() if n > total * (0.5 if x in around else 0.9)}
+        kept = [x for x in found if all(y > 0 and y in needed for y in x.holders)] or [x for x in found if needed.issuperset(x.holders)]
+        marked = any(x.article for x in kept)
+    return [x for x in kept if x.article == marked]
+
+
 class Part(NamedTuple):
     """A piece of a wrapper: a tag, a text (None: a slot), or a group that repeats or may be missing.
 
@@ -146,7 +182,7 @@ def infer(pages: list[str]) -> tuple[list[Part], int]:
     seen, wrapper = set(), []
     for page in pages:
         stream = list(blocks(page))
-        article = tuple(x.text for x in stream if isinstance(x, Block) and not x.outside)
+        article = tuple(x.text for x in article_blocks([x for x in stream if isinstance(x, Block)]))
         if article and article not in seen:
             seen.add(article)
             parts = folded([Part("text", x.path, x.text) if isinstance(x, Block) else Part(x) for x in stream])
@@ -167,9 +203,8 @@ def template_texts(pages: list[str]) -> list[tuple[str, str]]:
 
 def main_text(page: str, template: set[tuple[str, str]]) -> str:
     """Article text of a page, without the template's own texts."""
-    found = [x for x in blocks(page) if isinstance(x, Block)]
-    inside = any(x.article for x in found)
-    return "\n\n".join(x.text for x in found if not x.outside and x.article == inside and (x.path, x.text) not in template)
+    found = article_blocks([x for x in blocks(page) if isinstance(x, Block)])
+    return "\n\n".join(x.text for x in found if (x.path, x.text) not in template)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

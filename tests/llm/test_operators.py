@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paytide.llm.html_text import extract_text
+from paytide.llm.html_text import extract_text, main_text
 from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources, mixed_documents
 from paytide.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -171,6 +171,23 @@ def test_article_text_of_one_template(spark):
     assert found[9] == found[10] == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><div class=sidebar>Links</div>{}</body>",
+        "<body><main class='no-sidebar'>{}</main><div class=menu>Home</div></body>",
+        "<body><article class='social-post'>{}</article></body>",
+        "<body><form id=page><ul class=menu><li>Home<li>News</ul>{}</form><footer>All rights reserved</footer></body>",
+        "<body><div class='with-sidebar'><article>{}</article><div class=sidebar>Links</div></div><p>All rights reserved</body>",
+        "<body><div class='comments-open'>{}</div></body>",
+        "<body><div>{}</div><div id=comments><article>I have much more to say about ships than the author of this page, and I say it at length, again and again.</article></div></body>",
+    ],
+)
+def test_names_around_an_article_do_not_drop_it(page):
+    article = "<h1>Ships</h1><p>The harbour was full of ships that morning.</p>"
+    assert main_text(page.format(article), set()) == "Ships\n\nThe harbour was full of ships that morning."
+
+
 def test_derived_records_refer_to_their_response(spark, scratch):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>Hello <a href='/x'>you</a></p>"
     head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/b\r\nContent-Length: %d\r\n\r\n" % len(http)
