@@ -1,43 +1,45 @@
-"""Main text of web pages, with a wrapper inferred for each host.
-
-Pages of one host come from one template. A few of them are read as streams of tags and texts and
-aligned one after the other: what repeats becomes a repeated group, what only some pages have an optional
-group, and texts that differ become slots. The result is a regular expression without unions. Texts that
-stay the same on different pages belong to the template and are no article text; inside a repeated group
-every text is a slot. Of the slots, those in
-menus, footers, adverts and the like are left out by the names of their tags and classes.
+"""Main text of web pages, with wrappers inferred from all pages of a host.
+
+Pages of one host that are built from the same containers come from one template. Each page is read as a
+stream of tags and texts in which neighbouring copies of one shape become a repeated group. What the pages
+of a template have in a place is then counted over their different articles: a text or a whole group that
+stays the same on most of them belongs to the template and is no article text; all others are slots. Of
+the slots, those in menus, footers, adverts and the like are left out by the names of their tags and
+classes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from operator import eq
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.session import freeze
 
-#: Pages of a host that its wrapper is inferred from at most; longest group that may repeat.
-PAGES_PER_HOST, LONGEST_GROUP = 12, 16
+#: Tags and texts in the longest group that may repeat.
+LONGEST_GROUP = 16
 
-#: Pages with different articles that must agree before a text counts as part of the template.
+#: Different articles that must agree before a text counts as part of the template.
 PAGES_THAT_AGREE = 3
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+_CONTAINER = re.compile(r"<(?:div|section|article|main|nav|header|footer|aside|form|table)\b")
 _HEADING = re.compile(r"(?:^|/)h1(?:[./]|$)")
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base col embed hr input link meta param source track".split())
 _PARAGRAPH = set("p h1 h2 h3 h4 h5 h6 li dt dd".split())
 _LANDMARKS = set("html body main article".split())
+_UNNAMED = _LANDMARKS | set("li dt dd tr td th".split())
+_DIGITS = re.compile(r"\d+")
 _OUTSIDE = set("nav footer aside button select menu dialog iframe object head".split())
 _OUTSIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|notices?|alert|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|footer|widget|login|search)(?:$|[\s_-])", re.I)
 
@@ -92,7 +94,8 @@ def blocks(page: str) -> Iterator[Block | str]:
             inside = any(x[3] for x in open_tags)
             outside = tag in _OUTSIDE or tag == "header" and not inside
             holder = at if tag == "form" or names and tag not in _LANDMARKS and _OUTSIDE_NAMES.search(names) else 0
-            open_tags.append((tag, f"{tag}.{names}" if names else tag, outside, tag in ("article", "main"), -holder if holder and _COMMENTS.search(names) else holder))
+            label = f"{tag}.{_DIGITS.sub('0', names)}" if names and tag not in _UNNAMED else tag
+            open_tags.append((tag, label, outside, tag in ("article", "main"), -holder if holder and _COMMENTS.search(names) else holder))
             yield f"<{open_tags[-1][1]}>"
     text.append(page[at:])
     yield from finish()
@@ -121,90 +124,75 @@ def article_blocks(found: list[Block]) -> list[Block]:
     return [x for x in kept if x.article == marked]
 
 
-class Part(NamedTuple):
-    """A piece of a wrapper: a tag, a text (None: a slot), or a group that repeats or may be missing.
+def parts(stream: list[Block | str]) -> list[list[Block]]:
+    """Texts of a page; those of neighbouring copies of one shape are together, short shapes first."""
+    found = [(x.path, [x]) if isinstance(x, Block) else (x, []) for x in stream]
+    for length in range(1, LONGEST_GROUP + 1):
+        shapes = [x[0] for x in found]
+        if not any(map(eq, shapes, shapes[length:])):
+            continue
+        out, i = [], 0
+        while i < len(found):
+            end, shape = i + length, shapes[i : i + length]
+            if shapes[end : end + length] == shape and any(x[1] for x in found[i:end]):
+                while shapes[end : end + length] == shape:
+                    end += length
+                out.append((("+", *shape), [y for x in found[i:end] for y in x[1]]))
+                i = end
+            else:
+                out.append(found[i])
+                i += 1
+        found = out
+    return [x[1] for x in found if x[1]]
 
-    seen counts the pages that have the text.
-    """
 
-    kind: str
-    path: str = ""
-    text: str | None = None
-    inner: tuple = ()
-    seen: int = 1
+def number(*names: str) -> int:
+    """A 64-bit hash other than 0."""
+    return int.from_bytes(hashlib.blake2b("\n".join(names).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
 
-    @property
-    def shape(self) -> tuple:
-        return (self.kind, self.path, tuple(x.shape for x in self.inner))
 
+def article_parts(page: str) -> tuple[str, list[tuple[int, str]]]:
+    """The containers that a page is built from, and the parts of its article: (hash of place and text, text).
 
-def folded(parts: list[Part]) -> list[Part]:
-    """Turn neighbouring copies of the same shape into one repeated group, short ones first."""
-    for length in range(1, LONGEST_GROUP + 1):
-        out, i, shapes = [], 0, [x.shape for x in parts]
-        while i < len(parts):
-            end = i + length
-            while shapes[i : i + length] == shapes[end : end + length] and end + length <= len(parts):
-                end += length
-            if end > i + length:
-                out.append(Part("+", inner=tuple(x._replace(text=None) for x in parts[i : i + length])))
-                i = end
-            else:
-                out.append(parts[i])
-                i += 1
-        parts = out
-    return parts
-
-
-def met(part: Part, own: Part) -> Part:
-    """A part of the wrapper after it has met its counterpart on another page."""
-    if part.kind == "?":
-        return part._replace(inner=(met(part.inner[0], own),))
-    if part.text is not None and part.text == own.text:
-        return part._replace(seen=part.seen + 1)
-    return part._replace(text=None)
-
-
-def aligned(wrapper: list[Part], page: list[Part]) -> list[Part]:
-    """The wrapper widened to match page: differing texts become slots, unmatched pieces optional."""
-    bare = [x.inner[0] if x.kind == "?" else x for x in wrapper]
-    out: list[Part] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [x.shape for x in bare], [x.shape for x in page], autojunk=False).get_opcodes():
-        if kind == "equal":
-            out.extend(met(x, y) for x, y in zip(wrapper[a:b], page[c:d]))
-        else:
-            out.extend(x if x.kind == "?" else Part("?", inner=(x,)) for x in [*wrapper[a:b], *page[c:d]])
-    return out
-
-
-def infer(pages: list[str]) -> tuple[list[Part], int]:
-    """The wrapper of pages from one template, and how many pages with different articles it is from."""
-    seen, wrapper = set(), []
-    for page in pages:
-        stream = list(blocks(page))
-        article = tuple(x.text for x in article_blocks([x for x in stream if isinstance(x, Block)]))
-        if article and article not in seen:
-            seen.add(article)
-            parts = folded([Part("text", x.path, x.text) if isinstance(x, Block) else Part(x) for x in stream])
-            wrapper = aligned(wrapper, parts) if wrapper else parts
-    return wrapper, len(seen)
-
-
-def template_texts(pages: list[str]) -> list[tuple[str, str]]:
-    """Place and text of what belongs to the template: the same on half of the pages or more.
-
-    What a page marks as its article is never taken for a template.
+    A part that can't belong to a template has the hash 0.
+    """
+    stream = list(blocks(page))
+    kept = {id(x) for x in article_blocks([x for x in stream if isinstance(x, Block)])}
+    out = []
+    for part in parts(stream):
+        own = [x for x in part if id(x) in kept]
+        if own:
+            text = "\n\n".join(x.text for x in own)
+            out.append((0 if own[0].article else number(own[0].path, text), text))
+    return " ".join(sorted({x for x in stream if isinstance(x, str) and _CONTAINER.match(x)})), out
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """Hashes of the parts that belong to a template: (frame, template).
+
+    pages has the columns host, a hash, and html. A frame stands for the pages of a host that are built from
+    the same containers. A part is template if most different articles of the frame have it, or most of the host.
     """
-    wrapper, count = infer(pages)
-    parts = [x.inner[0] if x.kind == "?" else x for x in wrapper]
-    least = max(PAGES_THAT_AGREE, count / 2)
-    return [(x.path, x.text) for x in parts if x.text and x.seen >= least and not _ARTICLE.search(x.path)]
-
 
-def main_text(page: str, template: set[tuple[str, str]]) -> str:
-    """Article text of a page, without the template's own texts."""
-    found = article_blocks([x for x in blocks(page) if isinstance(x, Block)])
-    return "\n\n".join(x.text for x in found if (x.path, x.text) not in template)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for host, page in zip(batch["host"].to_pylist(), batch["html"]):
+                containers, found = article_parts(page.as_py())
+                if found:
+                    article, frame = number(*(x[1] for x in found)), number(str(host), containers)
+                    rows.update((host, x, article, mark) for mark in {0, *(x[0] for x in found)} for x in (0, frame))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 4)], ["host", "frame", "article", "mark"])
+
+    # Frame 0 is the whole host, mark 0 the article itself.
+    seen = pages.mapInArrow(count, "host long, frame long, article long, mark long").distinct().groupBy("host", "frame", "mark").count()
+    seen = freeze(seen.where((F.col("count") >= PAGES_THAT_AGREE) | (F.col("mark") == 0)))
+    articles = seen.where("mark = 0").select("host", "frame", F.col("count").alias("articles"))
+    common = seen.where("mark != 0").join(articles, ["host", "frame"]).where("2 * count > articles").groupBy("host", "frame").agg(F.collect_set("mark").alias("marks"))
+    whole = common.where("frame = 0").select("host", F.col("marks").alias("host_marks"))
+    none = F.array().cast("array<long>")
+    both = articles.where("frame != 0").join(common, ["host", "frame"], "left").join(whole, "host", "left")
+    return both.select("frame", F.array_union(F.coalesce("marks", none), F.coalesce("host_marks", none)).alias("template")).where(F.size("template") > 0)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -217,27 +205,21 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     repeated or null ids are read one by one. Other columns are ignored. An empty table gives an empty
     result.
     """
-    host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
+    host = F.xxhash64(F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z]+://([^/?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"), host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("id", "url"), "id")
-    sample = rows.select("host", "html", F.row_number().over(order).alias("place")).where(F.col("place") <= PAGES_PER_HOST)
-
-    def wrap(own: pa.Table) -> pa.Table:
-        return pa.table({"host": own["host"][:1], "template": pa.array([json.dumps(template_texts(own["html"].to_pylist()))])})
-
-    wrappers = freeze(sample.groupBy("host").applyInArrow(wrap, "host string, template string"))
+    part = pa.struct([("mark", pa.int64()), ("text", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[tuple[str, str]]] = {}
         for batch in batches:
-            texts = []
-            for page, template in zip(batch["html"], batch["template"].to_pylist()):
-                if template not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[template] = {(a, b) for a, b in json.loads(template or "[]")}
-                texts.append(main_text(page.as_py(), known[template]))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["id", "url", "text", "n_chars"])
-
-    found = rows.join(wrappers, "host", "left").select("id", "url", "html", "template").mapInArrow(read, f"id {rows.schema['id'].dataType.simpleString()}, url string, text string, n_chars long")
-    return found.withColumnsRenamed({"id": id_col, "url": url_col})
+            frames, found = [], []
+            for host, page in zip(batch["host"].to_pylist(), batch["html"]):
+                containers, own = article_parts(page.as_py())
+                frames.append(number(str(host), containers))
+                found.append([{"mark": x, "text": text} for x, text in own])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(frames, pa.int64()), pa.array(found, pa.list_(part))], ["id", "url", "frame", "parts"])
+
+    found = rows.mapInArrow(read, f"id {rows.schema['id'].dataType.simpleString()}, url string, frame long, parts array<struct<mark: long, text: string>>")
+    own = F.filter("parts", lambda x: ~F.coalesce(F.array_contains("template", x["mark"]), F.lit(False)))
+    text = F.array_join(F.transform(own, lambda x: x["text"]), "\n\n")
+    found = found.join(templates(rows.select("host", "html")), "frame", "left").select("id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long")).withColumnsRenamed({"id": id_col, "url": url_col})

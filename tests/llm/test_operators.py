@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paytide.llm.html_text import extract_text, main_text
+from paytide.llm.html_text import article_parts, extract_text
 from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources, mixed_documents
 from paytide.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -171,6 +171,14 @@ def test_article_text_of_one_template(spark):
     assert found[9] == found[10] == ""
 
 
+def test_templates_of_a_busy_host(spark):
+    kinds = ["<div class=top{1}><span>Kind {1}</span></div><div class=x{1}><ul><li>Start<li>Shop {1}</ul></div><div class=text><h2>Story {0}</h2><p>Fish {0}</div>".replace("{1}", x) for x in "abc"]
+    rows = [(i, f"http://h.example/{i}", f"<body>{kinds[i % 3].format(i)}</body>") for i in range(30)]
+    rows += [(100 + i, f"http://h.example/copy/{i}", rows[0][2]) for i in range(300)]  # many copies of one article
+    found = {x.page_id: x.text for x in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i if i < 100 else 0}\n\nFish {i if i < 100 else 0}" for i, *_ in rows}
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -185,7 +193,7 @@ def test_article_text_of_one_template(spark):
 )
 def test_names_around_an_article_do_not_drop_it(page):
     article = "<h1>Ships</h1><p>The harbour was full of ships that morning.</p>"
-    assert main_text(page.format(article), set()) == "Ships\n\nThe harbour was full of ships that morning."
+    assert "\n\n".join(text for _, text in article_parts(page.format(article))[1]) == "Ships\n\nThe harbour was full of ships that morning."
 
 
 def test_derived_records_refer_to_their_response(spark, scratch):
