@@ -152,10 +152,7 @@ def number(*names: str) -> int:
 
 
 def article_parts(page: str) -> tuple[str, list[tuple[int, str]]]:
-    """The containers that a page is built from, and the parts of its article: (hash of place and text, text).
-
-    A part that can't belong to a template has the hash 0.
-    """
+    """The containers that a page is built from, and the parts of its article: (hash of place and text, text)."""
     stream = list(blocks(page))
     kept = {id(x) for x in article_blocks([x for x in stream if isinstance(x, Block)])}
     out = []
@@ -163,7 +160,7 @@ def article_parts(page: str) -> tuple[str, list[tuple[int, str]]]:
         own = [x for x in part if id(x) in kept]
         if own:
             text = "\n\n".join(x.text for x in own)
-            out.append((0 if own[0].article else number(own[0].path, text), text))
+            out.append((number(own[0].path, text), text))
     return " ".join(sorted({x for x in stream if isinstance(x, str) and _CONTAINER.match(x)})), out
 
 

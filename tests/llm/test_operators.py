@@ -179,6 +179,14 @@ def test_templates_of_a_busy_host(spark):
     assert found == {i: f"Story {i if i < 100 else 0}\n\nFish {i if i < 100 else 0}" for i, *_ in rows}
 
 
+def test_constants_inside_an_article_are_template(spark):
+    page = "<body><article id=post-{0}><h1>Story {0}</h1><div class=box>Get our letter every week</div><p>Fish {0}</p><p>{1}</p><div class=end>{1}</div></article></body>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, "It rained." if i < 4 else f"Sun {i}.")) for i in range(10)]
+    found = {x.page_id: x.text for x in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2] == "Story 2\n\nFish 2\n\nIt rained.\n\nIt rained."  # repeated, but not on most pages
+    assert found[7] == "Story 7\n\nFish 7\n\nSun 7.\n\nSun 7."
+
+
 @pytest.mark.parametrize(
     "page",
     [
