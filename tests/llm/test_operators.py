@@ -1,5 +1,6 @@
 """Training-data operators against brute-force versions, on small rows made up for these tests."""
 
+import gzip
 import itertools
 import os
 import random
@@ -19,7 +20,7 @@ from paytide.llm.packing import pack_documents
 from paytide.llm.quality import good_documents, judge_quality
 from paytide.llm.repeats import remove_repeats, without_repeats
 from paytide.llm.toxicity import score_toxicity
-from paytide.llm.warc import derive_records, headers, write_warc
+from paytide.llm.warc import derive_records, derived, headers, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, id string"
@@ -214,11 +215,32 @@ def test_derived_records_refer_to_their_response(spark, scratch):
     assert b"outlink: http://a.example/x" in found["metadata"].record
     write_warc(records.coalesce(1), f"{scratch}/out")
     data = b"".join(bytes(x.content) for x in spark.read.format("binaryFile").load(f"{scratch}/out").collect())
-    import gzip
-
     assert gzip.decompress(data) == b"".join(bytes(x.record) + b"\r\n\r\n" for x in records.collect())
 
 
+def test_encoded_responses_keep_their_headers_and_text():
+    page = b"<p>Hello <a href='/x'>you</a></p>" * 9
+    raw = zlib.compressobj(wbits=-15)
+    chunks = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (data[:20], data[20:])) + b"0\r\n\r\n"
+    bodies = [
+        (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks(gzip.compress(page))),
+        (b"Transfer-Encoding: chunked", chunks(page)),
+        (b"Content-Encoding: deflate", zlib.compress(page)),
+        (b"Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        (b"Content-Encoding: gzip", gzip.compress(page[:99]) + gzip.compress(page[99:])),
+        (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),  # stored decoded
+        (b"Content-Encoding: br", page),
+    ]
+    for names, body in bodies:
+        http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n" + names + b"\r\n\r\n" + body
+        head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:ABC\r\nWARC-Target-URI: http://a.example/b\r\nContent-Length: %d\r\n\r\n" % len(http)
+        metadata, conversion = (x[-1] for x in derived(head + http + b"\r\n\r\n"))
+        assert headers(conversion)[2] == b"\n".join([b"Hello you"] * 9)
+        assert b"source-set-cookie: a=1\r\nsource-set-cookie: b=2\r\n" in metadata and metadata.count(b"outlink: http://a.example/x") == 9
+        assert all(("warc-source-payload-digest", "sha1:ABC") in headers(x)[1] for x in (metadata, conversion))
+    assert derived((head + http).replace(page, b"\x8b\x03\x80"))[1][-1].endswith(b"\r\n\r\n")  # unknown encoding: no text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
