@@ -18,9 +18,6 @@ from paytide.session import freeze
 
 BUCKETS = 1 << 16
 
-#: Trusted documents whose words are counted at most; the ones with the smallest hashed ids.
-TRUSTED_DOCUMENTS = 20_000
-
 #: Lowest mean log-likelihood ratio of a kept document.
 LEAST_SCORE = -0.2
 
@@ -65,8 +62,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str)
 
     trusted has a column id_col. Counts start at 1, so a bucket never seen weighs little.
     """
-    sample = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
-    marked = docs.join(F.broadcast(sample), F.col(id_col) == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(let(words_of(F.col(text_col)), buckets_of)).alias("bucket"))
+    known = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+    marked = docs.join(known, F.col(id_col) == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(let(words_of(F.col(text_col)), buckets_of)).alias("bucket"))
     counts = marked.groupBy("bucket").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
     every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").select("id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "n")))
     table = every.agg(F.sort_array(F.collect_list(F.struct("id", F.log((F.col("good") + 1) / (F.col("n") + 1)).alias("ratio")))).alias("table"), F.log((F.sum("n") + BUCKETS) / (F.sum("good") + BUCKETS)).alias("total"))

@@ -17,7 +17,7 @@ from paytide.llm.mixing import mix_sources, mixed_documents
 from paytide.llm.near_duplicates import near_duplicates, without_near_duplicates
 from paytide.llm.neighbours import nearest_neighbours
 from paytide.llm.packing import pack_documents
-from paytide.llm.quality import good_documents, judge_quality
+from paytide.llm.quality import good_documents, judge_quality, log_ratios
 from paytide.llm.repeats import remove_repeats, without_repeats
 from paytide.llm.toxicity import score_toxicity
 from paytide.llm.warc import derive_records, derived, headers, write_warc
@@ -105,6 +105,11 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert good_documents(docs, docs.limit(0)).columns == docs.columns
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"))
+    assert set(log_ratios(docs, docs, "doc_id", "text").first().log_ratios) == {0.0}  # trusted and all are the same
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
