@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.llm.clustering import cluster_vectors
+from paytide.llm.fingerprints import similar_fingerprints
 from paytide.llm.html_text import extract_text
 from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources
@@ -78,3 +80,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Article text of each web page."""
     return extract_text(table(spark, folder, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with a digest of the cluster's centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over 3-word shingles differ in at most three bits."""
+    return similar_fingerprints(table(spark, folder, "documents"), shingle=3)
