@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from paytide import session
 from paytide.operators import (cases, dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
-                               reports, screens, staging, user_metrics)
+                               repair, reports, screens, staging, user_metrics)
 from paytide.operators import modeling, names, sketches
-from paytide.plans import daily, incremental, load, rebuild, upsert
+from paytide.plans import daily, incremental, load, rebuild, reload, upsert
 from paytide.sources import csv_files, landing, tables
 
 
@@ -123,6 +123,23 @@ def raw_load_once(spark: SparkSession, base_dir: str) -> DataFrame:
                           tables.landing_lines(spark, base_dir))
 
 
+def changed_batch_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload files uploaded again after they were loaded; the rows that raw gained and lost."""
+    store = _store(spark, base_dir, "changed_batch_reload")
+    changes = f"{store.raw_path.rsplit('/', 1)[0]}/changes"
+    return reload.reload_changed(spark, store, tables.landing_objects(spark, base_dir),
+                                 tables.landing_lines(spark, base_dir), changes)
+
+
+def raw_history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw rows that keep every audit rule, and the others to quarantine with a reason; the former."""
+    ws = session.new_workspace(spark, "raw_history_repair")
+    judged = repair.judged_history(tables.raw_transactions(spark, base_dir)).withColumn("held", F.col("reason").isNotNull())
+    judged.write.mode("errorifexists").partitionBy("held").parquet(f"{ws}/judged")
+    rows = spark.read.schema(judged.schema).parquet(f"{ws}/judged")
+    return rows.where("not held").select(*tables.RAW_SCHEMA.names)
+
+
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a report table to a fresh workspace folder and return it read back."""
     path = f"{session.new_workspace(spark, name)}/{name}"

@@ -4,9 +4,9 @@ Each statement reads the feed's tables as views named after them; each lives bes
 the job it checks.
 """
 
-from paytide.operators import (ledger, merchant_metrics, names, quality, quarantine, rankings, reports, screens,
-                               user_metrics)
-from paytide.plans import incremental, load, upsert
+from paytide.operators import (ledger, merchant_metrics, names, quality, quarantine, rankings, repair, reports,
+                               screens, user_metrics)
+from paytide.plans import incremental, load, reload, upsert
 from paytide.sources import landing
 
 ORACLES = {
@@ -58,6 +58,8 @@ ORACLES = {
     "landing_typed_scan": landing.LANDING_TYPED_SCAN_SQL,
     "quarantine_bad_rows": quarantine.QUARANTINE_BAD_ROWS_SQL,
     "raw_load_once": load.RAW_LOAD_ONCE_SQL,
+    "changed_batch_reload": reload.CHANGED_BATCH_RELOAD_SQL,
+    "raw_history_repair": repair.RAW_HISTORY_REPAIR_SQL,
     "interrupted_loads": ledger.INTERRUPTED_LOADS_SQL,
     "affected_user_months": incremental.AFFECTED_USER_MONTHS_SQL,
     "incremental_user_monthly_metrics": incremental.INCREMENTAL_USER_MONTHLY_METRICS_SQL,

@@ -6,12 +6,12 @@ content changed. Each run:
 
 1. judges the landed, not yet loaded batch files with the quality gate,
 2. freezes that plan with `checkpoint()` (the ledger changes below it),
-3. writes the passing files' rows, replacing the partitions of those files
-   (so a load that stopped before its ledger row is replaced, not doubled),
+3. writes the passing files' rows, which then take the place of any rows those
+   files had (so a load that stopped before its ledger row is replaced, not doubled),
 4. appends one LOADED ledger row per written file.
 
 A crash between steps 3 and 4 leaves the file unrecorded; the next run
-rewrites the same partition and then records it, so no rows are duplicated.
+writes and records it again, so no rows are duplicated.
 Rejected files change no table; their verdicts go to a rejects table.
 """
 
@@ -49,13 +49,13 @@ class Store:
 def current_raw(spark: SparkSession, store: Store) -> DataFrame:
     """The raw table: rows the store's loads wrote, plus base rows of every file they did not rewrite.
 
-    The anti join is against the store's distinct file paths (one row per
+    The anti join is against the files of the store's manifest (one row per
     loaded file), which adaptive execution broadcasts when it measures small.
     """
     written = rawstore.read(spark, store.raw_path)
     if store.base_raw is None:
         return written
-    rewritten = written.select("source_file").distinct()
+    rewritten = rawstore.valid_loads(spark, store.raw_path)
     kept = tables.conform(store.base_raw, tables.RAW_SCHEMA).join(rewritten, "source_file", "left_anti")
     return written.unionByName(kept.select(*written.columns))
 
@@ -128,10 +128,10 @@ def load_files(spark: SparkSession, store: Store, landing_lines: DataFrame, plan
     rejected = plan.where(~F.col("passed"))
     rejected.write.mode("append").parquet(store.rejects_path)
     rows = rows_of_files(landing_lines, passing)
-    rawstore.write_files(rows, store.raw_path)
+    written = rawstore.write_files(rows, store.raw_path)
     # Every data line of a loaded file becomes one raw row, so the gate's data-row count is the load's size.
     append_ledger(spark, store, passing.select("object_key", F.col("data_rows").alias("rows_loaded")), loaded_at)
-    return rawstore.read_files(spark, store.raw_path, passing)
+    return rawstore.read_load(spark, store.raw_path, written)
 
 
 def plan_load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, landing_lines: DataFrame,
