@@ -17,7 +17,7 @@ from paytide.operators import (cases, dimensions, enrich, ledger, merchant_metri
                                repair, reports, screens, staging, user_metrics)
 from paytide.operators import modeling, names, sketches
 from paytide.plans import daily, incremental, load, rebuild, reload, upsert
-from paytide.sources import csv_files, landing, tables
+from paytide.sources import csv_files, landing, landing_files, tables
 
 
 def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,6 +53,16 @@ def merchant_quarterly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing area
 
+def landing_folder_gate(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Judge every batch file of a folder of real files; writes the verdict report.
+
+    `prefix` is what the reported keys begin with in place of the folder's own path.
+    """
+    objects = landing_files.listing(spark, folder, prefix)
+    lines = landing_files.ordered_lines(spark, folder, landing.batch_files(objects), prefix)
+    return _publish(spark, quality.quality_gate(objects, lines), "landing_folder_gate")
+
+
 def landing_batch_select(spark: SparkSession, base_dir: str, batch_date=None) -> DataFrame:
     """Landed objects that are batch files, optionally for one batch date."""
     return landing.batch_files(tables.landing_objects(spark, base_dir), batch_date)

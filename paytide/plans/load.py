@@ -27,7 +27,7 @@ from paytide import config
 from paytide.operators import quality
 from paytide.plans import rawstore
 from paytide.session import freeze
-from paytide.sources import landing, tables
+from paytide.sources import landing, landing_files, tables
 
 
 @dataclass(frozen=True)
@@ -156,6 +156,18 @@ def load_once(spark: SparkSession, store: Store, landing_objects: DataFrame, lan
     return load_files(spark, store, lines, plan, loaded_at)
 
 
+def load_folder(spark: SparkSession, store: Store, root: str, prefix: str | None = None,
+                loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Load a landing folder's gated, not yet loaded batch files once; return the appended rows.
+
+    Only files that are not loaded yet are opened. `prefix` is what the ledger's paths begin with in place
+    of the folder's own path.
+    """
+    objects = landing_files.listing(spark, root, prefix)
+    files = freeze(unloaded_batch_files(objects, read_ledger(spark, store.ledger_path)))
+    return load_once(spark, store, objects, landing_files.ordered_lines(spark, root, files, prefix), loaded_at)
+
+
 # The rows one load appends, in DuckDB SQL over the landing tables and `load_history`, for tests:
 # the typed data lines of batch files without a LOADED ledger row that pass the gate.
 RAW_LOAD_ONCE_SQL = """
