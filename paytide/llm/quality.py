@@ -1,9 +1,9 @@
 """Document quality: a few plain rules, then the likelihood of a text's words under trusted text.
 
 Words and pairs of neighbouring words are hashed into BUCKETS. Two multinomial distributions over the
-buckets are counted: one over all documents, one over a bounded sample of trusted ones. A document's
+buckets are counted: one over all documents, one over the trusted ones. A document's
 score is the mean log-likelihood ratio of its n-grams, and it is kept from a fixed score upwards.
-Everything runs as built-in column expressions; no text leaves the task that reads it.
+Everything runs as built-in column expressions; only trusted texts leave the task that reads them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ BUCKETS = 1 << 16
 #: Lowest mean log-likelihood ratio of a kept document.
 LEAST_SCORE = -0.2
 
-_POSITION_BITS = 26
+#: Longs of the bitmap that keeps untrusted documents out of the join: 2 MB.
+FILTER_WORDS = 1 << 18
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,21 +35,25 @@ def words_of(text: Column) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """Number of words that lie in a 3-word window found twice or more among words."""
-    low = (1 << _POSITION_BITS) - 1
-    position = lambda x: x.bitwiseAND(F.lit(low)).cast("int")
+    """Number of words that lie in a 3-word window found twice or more among words.
+
+    Each window is one number: its position in as many low bits as the text needs, its hash in the others.
+    """
     window = lambda i: [F.get(words, i + k) for k in range(3)]
 
-    def same(x: Column, y: Column) -> Column:
-        equal = F.shiftright(x, _POSITION_BITS) == F.shiftright(y, _POSITION_BITS)
-        for a, b in zip(window(position(x)), window(position(y))):
-            equal = equal & (a == b)
-        return F.coalesce(equal, F.lit(False))
+    def count(low: Column) -> Column:
+        def same(x: Column, y: Column) -> Column:
+            equal = x.bitwiseOR(low) == y.bitwiseOR(low)
+            for a, b in zip(window(x.bitwiseAND(low).cast("int")), window(y.bitwiseAND(low).cast("int"))):
+                equal = equal & (a == b)
+            return F.coalesce(equal, F.lit(False))
 
-    marked = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda _, i: F.xxhash64(*window(i)).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
-    again = let(F.sort_array(marked), lambda m: F.transform(F.filter(m, lambda x, i: same(x, F.get(m, i - 1)) | same(x, F.get(m, i + 1))), position))
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last"))
-    return F.aggregate(F.sort_array(again), start, lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
+        marked = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda _, i: F.xxhash64(*window(i)).bitwiseOR(low).bitwiseXOR(low).bitwiseOR(i.cast("long")))
+        again = let(F.sort_array(marked), lambda m: F.transform(F.filter(m, lambda x, i: same(x, F.get(m, i - 1)) | same(x, F.get(m, i + 1))), lambda x: x.bitwiseAND(low).cast("int")))
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last"))
+        return F.aggregate(F.sort_array(again), start, lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
+
+    return let(F.pow(F.lit(2.0), F.ceil(F.log2(F.size(words) + 1.0))).cast("long") - 1, count)
 
 
 def buckets_of(words: Column) -> Column:
@@ -57,14 +62,34 @@ def buckets_of(words: Column) -> Column:
     return F.concat(F.transform(words, lambda x: bucket(x)), F.transform(words, lambda x, i: bucket(x, F.get(words, i + 1))))
 
 
+def bits_of(ids: DataFrame) -> DataFrame:
+    """One row: a bitmap of FILTER_WORDS longs with the bits of all hashed ids (a column id) set."""
+    spot = ids.select(F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS)).alias("spot"))
+    words = spot.groupBy(F.shiftright("spot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits"))
+    every = ids.sparkSession.range(FILTER_WORDS).join(words, F.col("id") == F.col("word"), "left")
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("all")).select("all.bits")
+
+
+def bucket_counts(texts: DataFrame, name: str) -> DataFrame:
+    """How often each bucket occurs in a column text: (bucket, name)."""
+    return texts.select(F.explode(let(words_of(F.col("text")), buckets_of)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row: for each bucket, log of its share in trusted documents over its share in all.
 
     trusted has a column id_col. Counts start at 1, so a bucket never seen weighs little.
+
+    All documents are counted where they are read. To count the trusted ones again, a bitmap of fixed size
+    first drops nearly all others; only what is left is shuffled and joined with the trusted ids.
     """
-    known = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
-    marked = docs.join(known, F.col(id_col) == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(let(words_of(F.col(text_col)), buckets_of)).alias("bucket"))
-    counts = marked.groupBy("bucket").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
+    spot = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    marked = texts.withColumn("bits", freeze(bits_of(known)).scalar()).withColumn("spot", spot)
+    likely = marked.where(F.get("bits", F.shiftright("spot", 6).cast("int")).bitwiseAND(F.expr("shiftleft(1L, cast(spot & 63 as int))")) != 0)
+    good = bucket_counts(likely.select("id", "text").join(known.hint("merge"), "id", "left_semi"), "good")
+    counts = bucket_counts(texts, "n").join(good, "bucket", "left")
     every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").select("id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "n")))
     table = every.agg(F.sort_array(F.collect_list(F.struct("id", F.log((F.col("good") + 1) / (F.col("n") + 1)).alias("ratio")))).alias("table"), F.log((F.sum("n") + BUCKETS) / (F.sum("good") + BUCKETS)).alias("total"))
     return table.select(F.transform("table.ratio", lambda x: x + F.col("total")).alias("log_ratios"))
