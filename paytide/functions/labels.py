@@ -40,12 +40,13 @@ def volatility_label(n: Column, s: Column, v: Column,
 
     For a frame of n penny totals with sum s and n*sum(c^2) - s^2 = v, the
     squared coefficient of variation is n*v / ((n-1)*s^2). The CV is null when
-    n < 2 or s = 0 and negative when s < 0, so negative CVs are low.
+    n < 2 or s = 0 and negative when s < 0, so negative CVs are low. With s and v as
+    decimals the test is exact.
     """
     lo_num, lo_den = low
     hi_num, hi_den = high
     n_d = n.cast("decimal(38,0)")
-    s2 = s.cast("decimal(38,0)") * s.cast("decimal(38,0)")
+    s2 = s * s
     cv_null = (n < 2) | s.isNull() | (s == 0)
     low_test = F.lit(lo_den * lo_den) * n_d * v <= F.lit(lo_num * lo_num) * (n_d - 1) * s2
     high_test = F.lit(hi_den * hi_den) * n_d * v >= F.lit(hi_num * hi_num) * (n_d - 1) * s2

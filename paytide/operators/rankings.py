@@ -60,7 +60,7 @@ def top_users_per_month(staged: DataFrame, k: int = 10) -> DataFrame:
     return top.join(month_sum, "transaction_month").select(
         "transaction_month", "user_id", money.to_pounds("total_pennies").alias("month_total_amount"),
         F.col("user_rank").cast("int"),
-        F.when(F.col("month_pennies") != 0, F.col("total_pennies") / F.col("month_pennies")).alias("share_of_month"))
+        money.share("total_pennies", "month_pennies").alias("share_of_month"))
 
 
 def user_month_percentile(staged: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def user_tax_year_totals(enriched: DataFrame) -> DataFrame:
             .agg(total.alias("t"), F.count(F.lit(1)).alias("payments"), disc_total.alias("d"))
             .select("user_id", "uk_tax_year", _pounds(F.col("t")).alias("total_amount"), "payments",
                     _pounds(F.col("d")).alias("discretionary_amount"),
-                    F.when(F.col("t") != 0, F.col("d") / F.col("t")).alias("discretionary_share")))
+                    money.share("d", "t").alias("discretionary_share")))
 
 
 def user_category_month_spend(staged: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def discretionary_share_monthly(enriched: DataFrame) -> DataFrame:
     both = F.col("d") + F.col("e")
     return agg.select("user_id", "transaction_month", _pounds(F.col("d")).alias("discretionary_amount"),
                       _pounds(F.col("e")).alias("essential_amount"),
-                      F.when(both != 0, F.col("d") / both).alias("share"))
+                      money.share("d", both).alias("share"))
 
 
 def user_merchant_share(raw: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def user_merchant_share(raw: DataFrame) -> DataFrame:
     user_total = F.sum("m").over(Window.partitionBy("user_id"))
     rank = F.rank().over(Window.partitionBy("user_id").orderBy(F.col("m").desc()))
     return agg.select("user_id", "merchant", _pounds(F.col("m")).alias("merchant_amount"), "payments",
-                      F.when(user_total != 0, F.col("m") / user_total).alias("share"),
+                      money.share("m", user_total).alias("share"),
                       rank.cast("int").alias("merchant_rank"))
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytide.functions import money
 from paytide.operators import merchant_metrics, staging, user_metrics
 from paytide.plans import load
 
@@ -80,7 +81,7 @@ def changed_quarters(new_rows: DataFrame, removed_rows: DataFrame | None = None)
 def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, quarters: DataFrame) -> DataFrame:
     """The merchant-quarter table after a load, recomputing only affected quarters and merchants."""
     stored = before.select("merchant", *_Q,
-                           F.round(F.col("quarter_total_amount") * 100).cast("long").alias("total_pennies"),
+                           F.round(F.col("quarter_total_amount") * 100).cast(money.PENNIES).alias("total_pennies"),
                            F.col("current_qtr_merchant_rank").alias("rk"))
     staged = staging.stage_transactions(raw_after)
     d = F.col("transaction_date")
