@@ -41,10 +41,13 @@ _LANDMARKS = set("html body main article".split())
 _UNNAMED = _LANDMARKS | set("li dt dd tr td th".split())
 _DIGITS = re.compile(r"\d+")
 _OUTSIDE = set("nav footer aside button select menu dialog iframe object head".split())
-_OUTSIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|notices?|alert|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|footer|widget|login|search)(?:$|[\s_-])", re.I)
-
-
+_TELLING = r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|notices?|alert|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|footer|widget|login|search)"
+_OUTSIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_TELLING}(?:$|[\s_-])", re.I)
+#: Inside an article only a whole name tells: a `share-price` or `related-work` is part of the text.
+_OUTSIDE_NAMES_INSIDE = re.compile(rf"(?:^|\s){_TELLING}(?:$|\s)", re.I)
 _COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])", re.I)
+#: The way from an article to a paragraph in it, if no container there has a name.
+_PLAIN_PARAGRAPH = re.compile(r"(?:^|/)(?:article|main)(?:\.[^/]*)?(?:/[a-z0-9]+)*/(?:p|h[1-6]|li|dt|dd)$")
 
 
 class Block(NamedTuple):
@@ -93,7 +96,7 @@ def blocks(page: str) -> Iterator[Block | str]:
             names = " ".join("".join(x) for x in _NAMES.findall(mark[4]))
             inside = any(x[3] for x in open_tags)
             outside = tag in _OUTSIDE or tag == "header" and not inside
-            holder = at if tag == "form" or names and tag not in _LANDMARKS and _OUTSIDE_NAMES.search(names) else 0
+            holder = at if tag == "form" or names and tag not in _LANDMARKS and (_OUTSIDE_NAMES_INSIDE if inside else _OUTSIDE_NAMES).search(names) else 0
             label = f"{tag}.{_DIGITS.sub('0', names)}" if names and tag not in _UNNAMED else tag
             open_tags.append((tag, label, outside, tag in ("article", "main"), -holder if holder and _COMMENTS.search(names) else holder))
             yield f"<{open_tags[-1][1]}>"
@@ -152,7 +155,11 @@ def number(*names: str) -> int:
 
 
 def article_parts(page: str) -> tuple[str, list[tuple[int, str]]]:
-    """The containers that a page is built from, and the parts of its article: (hash of place and text, text)."""
+    """The containers that a page is built from, and the parts of its article: (hash of place and text, text).
+
+    Paragraphs that stand in a marked article without a named container have the hash 0: a sentence that an
+    author repeats in every article is no template.
+    """
     stream = list(blocks(page))
     kept = {id(x) for x in article_blocks([x for x in stream if isinstance(x, Block)])}
     out = []
@@ -160,7 +167,7 @@ def article_parts(page: str) -> tuple[str, list[tuple[int, str]]]:
         own = [x for x in part if id(x) in kept]
         if own:
             text = "\n\n".join(x.text for x in own)
-            out.append((number(own[0].path, text), text))
+            out.append((0 if own[0].article and _PLAIN_PARAGRAPH.search(own[0].path) else number(own[0].path, text), text))
     return " ".join(sorted({x for x in stream if isinstance(x, str) and _CONTAINER.match(x)})), out
 
 

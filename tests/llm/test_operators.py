@@ -193,6 +193,13 @@ def test_constants_inside_an_article_are_template(spark):
     assert found[7] == "Story 7\n\nFish 7\n\nSun 7.\n\nSun 7."
 
 
+def test_names_and_repeats_inside_an_article_do_not_drop_its_text(spark):
+    page = "<body><article><h1>Story {0}</h1><section id='related-work'><p>Work {0}</p></section><div class='share-price'><p>Price {0}</p></div><p class='social-policy'>Policy {0}</p><p>As ever, I thank my readers.</p><div class='ad'>Buy {0}</div><div class='story-notice'>Read on in print</div></article></body>"
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(6)]
+    found = {x.page_id: x.text for x in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[4] == "Story 4\n\nWork 4\n\nPrice 4\n\nPolicy 4\n\nAs ever, I thank my readers."
+
+
 @pytest.mark.parametrize(
     "page",
     [
