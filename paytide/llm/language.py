@@ -117,6 +117,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     a language. Rows with repeated or null ids are judged one by one. Other columns are ignored. An
     empty table gives an empty result.
     """
+    docs = docs.select(id_col, text_col, lang_col)
     sample = labelled_sample(docs.where(F.col(text_col).rlike(r"\p{L}")), id_col, lang_col, DOCUMENTS_PER_LANGUAGE)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             rows = [x.tobytes() for x in letter_counts(batch["text"]).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([batch["learn_label"], pa.array(rows, pa.binary())], ["lang", "x"])
 
-    known = docs.join(F.broadcast(sample), F.col(id_col) == F.col("learn_id")).select("learn_label", F.col(text_col).alias("text")).mapInArrow(features, "lang string, x binary").toArrow()
+    known = docs.select(F.col(id_col).alias("learn_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "learn_id").select("learn_label", "text").mapInArrow(features, "lang string, x binary").toArrow()
     x = np.frombuffer(b"".join(known["x"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     model = learn(x, np.array(known["lang"].to_pylist(), object), families)
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))

@@ -124,11 +124,9 @@ def closest(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector) of the rows that take part: no null, zero or non-finite ones, and all of one length."""
+    """(id, vector) of the rows that may take part: no null, zero or non-finite ones."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (length["n"] if length else 0))
+    return vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 10) -> DataFrame:
@@ -140,6 +138,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     With no usable vectors the result is empty.
     """
     rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    rows, asked = (x.where(F.size("vector") == (length["n"] if length else 0)) for x in (rows, asked))
     count = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
     points = np.array(sample, np.float64) if sample else np.ones((1, 1))

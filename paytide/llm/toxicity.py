@@ -92,7 +92,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             rows = [(pairs[a:b] % BUCKETS).astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch["learn_id"], batch["label"], pa.array(rows, pa.binary())], ["id", "label", "x"])
 
-    texts = docs.join(F.broadcast(sample), F.col(id_col) == F.col("learn_id")).select(F.col("learn_id").cast("long"), F.col("learn_label").cast("double").alias("label"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("learn_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "learn_id").select(F.col("learn_id").cast("long"), F.col("learn_label").cast("double").alias("label"), "text")
     known = texts.mapInArrow(gather, "id long, label double, x binary").toArrow().sort_by("id")
     weight = learn([np.frombuffer(x, np.int32) for x in known["x"].to_pylist()], known["label"].to_numpy())
     used = np.flatnonzero(weight[:-1])

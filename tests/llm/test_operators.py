@@ -262,3 +262,14 @@ def test_empty_tables(spark, docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(vectors, vectors).count() == 0
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_clashing_column_names_and_mixed_vector_lengths(spark):
+    texts = ["the water and the house", "das wasser und das haus"]
+    rows = [(i, texts[i % 2], ("en", "de")[i % 2], i % 2, "x", 1, 1.0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, learn_id string, learn_label int, label double")
+    assert all(x.lang_pred == ("en", "de")[x.doc_id % 2] for x in identify_languages(docs).collect())
+    assert {x.doc_id: x.predicted for x in score_toxicity(docs, docs).collect()} == {i: i % 2 for i in range(60)}
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)] + [(i, [1.0, float(i), 2.0]) for i in range(20, 25)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id in (3, 20, 21, 22)"), k=2).collect()
+    assert {(x.query_id, x.vec_id) for x in found} == {(3, 2), (3, 4)}
