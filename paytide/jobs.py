@@ -16,7 +16,7 @@ from paytide import session
 from paytide.operators import (cases, dimensions, enrich, ledger, merchant_metrics, quality, quarantine, rankings,
                                repair, reports, screens, staging, user_metrics)
 from paytide.operators import modeling, names, sketches
-from paytide.plans import daily, incremental, load, rebuild, reload, upsert
+from paytide.plans import buckets, daily, incremental, load, rebuild, reload, upsert
 from paytide.sources import csv_files, landing, landing_files, tables
 
 
@@ -392,11 +392,14 @@ def backfill_range(spark: SparkSession, base_dir: str, first_date=None, last_dat
 
 
 def transactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The payments table keyed by id, latest loaded version winning; written and read back."""
-    ws = session.new_workspace(spark, "transactions_upsert")
-    table = upsert.merge(None, upsert.versions(_raw(spark, base_dir), tables.load_history(spark, base_dir)))
-    table.write.mode("errorifexists").parquet(f"{ws}/transactions")
-    return spark.read.parquet(f"{ws}/transactions")
+    """The payments table keyed by id, latest loaded version winning: earlier loads, then the last one merged in."""
+    table = upsert.stored_table(f"{session.new_workspace(spark, 'transactions_upsert')}/transactions")
+    versions = upsert.versions(_raw(spark, base_dir), tables.load_history(spark, base_dir))
+    newest = versions.agg(F.max("loaded_at")).first()[0]
+    last_load = F.coalesce(F.col("loaded_at") == F.lit(newest), F.lit(False))
+    upsert.merge_load(versions.where(~last_load), table)
+    upsert.merge_load(versions.where(last_load), table)
+    return buckets.read(spark, table)
 
 
 def _load_for_increment(spark: SparkSession, base_dir: str, name: str):
@@ -413,21 +416,21 @@ def _load_for_increment(spark: SparkSession, base_dir: str, name: str):
 def incremental_user_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """User-month metrics brought up to date after a load, recomputing only affected users."""
     before_raw, after_raw, appended, replaced, ws = _load_for_increment(spark, base_dir, "incremental_users")
-    user_metrics.user_monthly_metrics(staging.stage_transactions(before_raw)).write.parquet(f"{ws}/facts_v1")
-    before = spark.read.parquet(f"{ws}/facts_v1")
-    users = incremental.changed_users(appended, replaced)
-    incremental.update_user_monthly_metrics(before, after_raw, users).write.parquet(f"{ws}/facts_v2")
-    return spark.read.parquet(f"{ws}/facts_v2")
+    before = user_metrics.user_monthly_metrics(staging.stage_transactions(before_raw))
+    facts = buckets.BucketTable(f"{ws}/facts", ("user_id",), before.schema)
+    buckets.replace(before, facts, list(range(facts.buckets)))
+    incremental.merge_user_months(facts, after_raw, incremental.changed_users(appended, replaced))
+    return buckets.read(spark, facts)
 
 
 def incremental_merchant_quarterly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchant-quarter metrics brought up to date after a load, recomputing affected quarters and merchants."""
     before_raw, after_raw, appended, replaced, ws = _load_for_increment(spark, base_dir, "incremental_merchants")
-    merchant_metrics.merchant_quarterly_metrics(staging.stage_transactions(before_raw)).write.parquet(f"{ws}/facts_v1")
-    before = spark.read.parquet(f"{ws}/facts_v1")
-    quarters = incremental.changed_quarters(appended, replaced)
-    incremental.update_merchant_quarterly_metrics(before, after_raw, quarters).write.parquet(f"{ws}/facts_v2")
-    return spark.read.parquet(f"{ws}/facts_v2")
+    before = merchant_metrics.merchant_quarterly_metrics(staging.stage_transactions(before_raw))
+    facts = buckets.BucketTable(f"{ws}/facts", ("merchant",), before.schema)
+    buckets.replace(before, facts, list(range(facts.buckets)))
+    incremental.merge_merchant_quarters(spark, facts, after_raw, incremental.changed_quarters(appended, replaced))
+    return buckets.read(spark, facts)
 
 
 def affected_user_months(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,16 +10,20 @@ Only the entities a load touches are recomputed:
   in its next active quarter. The affected quarters are re-aggregated and
   re-ranked; merchants present in them get their lag columns recomputed from
   stored totals; all other merchants' rows are kept as stored.
+
+The tables are stored in hash buckets of their entities, and buckets without an affected entity keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions import money
 from paytide.operators import merchant_metrics, staging, user_metrics
 from paytide.plans import load
+from paytide.plans.buckets import BucketTable, read, update
+from paytide.session import freeze
 
 _Q = ["transaction_year", "transaction_quarter"]
 
@@ -78,8 +82,8 @@ def changed_quarters(new_rows: DataFrame, removed_rows: DataFrame | None = None)
     return rows.select(F.year(d).alias("transaction_year"), F.quarter(d).alias("transaction_quarter")).distinct()
 
 
-def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, quarters: DataFrame) -> DataFrame:
-    """The merchant-quarter table after a load, recomputing only affected quarters and merchants."""
+def _merchant_changes(before: DataFrame, raw_after: DataFrame, quarters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merchants active in the affected quarters before or after the load, and all their new rows."""
     stored = before.select("merchant", *_Q,
                            F.round(F.col("quarter_total_amount") * 100).cast(money.PENNIES).alias("total_pennies"),
                            F.col("current_qtr_merchant_rank").alias("rk"))
@@ -95,9 +99,28 @@ def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, q
                               .select("merchant"))
                  .distinct())
     touched = totals.join(merchants, _null_safe_keys(totals, merchants, ["merchant"]), "left_semi")
-    recomputed = merchant_metrics.metrics_from_ranked(touched)
+    return merchants, merchant_metrics.metrics_from_ranked(touched).select(*before.columns)
+
+
+def update_merchant_quarterly_metrics(before: DataFrame, raw_after: DataFrame, quarters: DataFrame) -> DataFrame:
+    """The merchant-quarter table after a load, recomputing only affected quarters and merchants."""
+    merchants, recomputed = _merchant_changes(before, raw_after, quarters)
     kept = before.join(merchants, _null_safe_keys(before, merchants, ["merchant"]), "left_anti")
-    return kept.unionByName(recomputed.select(*before.columns))
+    return kept.unionByName(recomputed)
+
+
+def merge_user_months(facts: BucketTable, raw_after: DataFrame, users: DataFrame) -> list[int]:
+    """Bring the stored user-month table up to date; only buckets of affected users are read and rewritten."""
+    users = freeze(users)
+    return update(users, facts, lambda before: update_user_monthly_metrics(before, raw_after, users))
+
+
+def merge_merchant_quarters(spark: SparkSession, facts: BucketTable, raw_after: DataFrame, quarters: DataFrame) -> list[int]:
+    """Bring the stored merchant-quarter table up to date; only buckets of affected merchants are rewritten."""
+    merchants, recomputed = _merchant_changes(read(spark, facts), raw_after, freeze(quarters))
+    merchants = freeze(merchants)
+    return update(merchants, facts, lambda before: before.join(
+        merchants, _null_safe_keys(before, merchants, ["merchant"]), "left_anti").unionByName(recomputed))
 
 
 # The rows a pending load changes, in DuckDB SQL for tests: the user-month table over raw before the

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytide import config
+from paytide.plans.buckets import BucketTable, update
+from paytide.sources import tables
 
 UPSERT_COLUMNS = (*config.RAW_COLUMNS, "source_file", "loaded_at")
 _ORDER = ("loaded_at", "source_file", "timestamp", "amount", "user_id", "currency", "merchant",
@@ -41,6 +44,16 @@ def merge(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
                                                                        for c in UPSERT_COLUMNS])
 
 
+def stored_table(path: str, buckets: int = 64) -> BucketTable:
+    """Where the keyed table is kept: in buckets of transaction ids."""
+    return BucketTable(path, ("transaction_id",), T.StructType([*tables.RAW_SCHEMA.fields, T.StructField("loaded_at", T.TimestampNTZType())]), buckets)
+
+
+def merge_load(incoming: DataFrame, table: BucketTable) -> list[int]:
+    """Merge a load's versions into the stored table; only buckets that hold their ids are rewritten."""
+    return update(incoming, table, lambda existing: merge(existing, incoming))
+
+
 # DuckDB SQL of the full merge over the feed's tables as views, for tests.
 TRANSACTIONS_UPSERT_SQL = """
 WITH lt AS (SELECT file_path AS source_file, MAX(loaded_at) AS loaded_at FROM load_history
