@@ -43,15 +43,6 @@ def batch_lines(landing_lines: DataFrame) -> DataFrame:
     return landing_lines.where(is_batch_key(F.col("object_key")))
 
 
-def lines_of(landing_lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Lines of the given object keys only, as a filter the Parquet scan can use to skip row groups.
-
-    For a short key list (the objects of one micro-batch or one day); long
-    lists belong in a semi join.
-    """
-    return landing_lines.where(F.col("object_key").isin(keys))
-
-
 def narrow_lines(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files: a semi join, after the scan has skipped keys outside their range."""
     first, last = files.agg(F.min("object_key"), F.max("object_key")).first()

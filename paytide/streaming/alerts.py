@@ -2,19 +2,21 @@
 
 High-value alerts are a stateless filter written with the exactly-once file
 sink. Rapid-retry alerts need history: a retry's original may arrive in a
-later file. Every micro-batch appends its rows to a store partitioned by
-event day, then re-evaluates only the groups of identical payments it
-touches, reading just the event days around its own rows (partition
-pruning on the store's event-day partitions; the day list of one
-micro-batch is small metadata). A point's gap can only shrink as more rows arrive, so the serving
-view keeps each point's smallest gap over all updates.
+later file. The stream's state keeps, for each payment (user, amount, currency,
+merchant, category and card) and stretch of a few minutes, the rows seen so
+far. A trigger reads its own rows and the state of the stretches they fall
+into, and nothing that was written before. Each stretch that changed is
+reported whole, so its latest report holds its alerts.
+
+Event times come months late and from broken clocks, so no watermark drops
+state. On a cluster keep it on disk, with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,37 +42,34 @@ def high_value_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_retry_alerts(raw_stream: DataFrame, root: str, min_gap: int = config.RETRY_MIN_GAP,
                        max_gap: int = config.RETRY_MAX_GAP, available_now: bool = True) -> StreamingQuery:
-    store = f"{root}/rows"
-    spark = raw_stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        staged = staging.stage_transactions(batch).withColumn("event_day", F.col("transaction_date"))
-        target = common.batch_dir(f"{store}/by_batch", batch_id)
-        staged.write.mode("overwrite").partitionBy("event_day").parquet(target)
-        mine = spark.read.parquet(target)
-        days = [r[0] for r in mine.where(F.col("event_day").isNotNull()).select("event_day").distinct().collect()]
-        near = sorted({d + _dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
-        seen = spark.read.parquet(f"{store}/by_batch").where(F.col("event_day").isin(near))
-        groups = mine.select(*screens.RETRY_KEYS).distinct()
-        touched = seen.join(groups, list(screens.RETRY_KEYS), "left_semi")
-        gaps = screens.nearest_earlier_gap(screens.retry_points(touched), min_gap, max_gap)
-        common.write_batch(gaps, f"{root}/gap_updates", batch_id)
-
-    writer = (raw_stream.writeStream.queryName("retry_alerts")
-              .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(process))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Report rows that repeat an earlier payment between min_gap and max_gap seconds later, whatever arrives first.
+
+    Rows in the last max_gap seconds of a stretch are also context for the next one.
+    """
+    width, secs = 10 * max_gap, F.col("secs")
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in (*screens.RETRY_KEYS, "transaction_timestamp")])
+    rows = staging.stage_transactions(raw_stream).where(complete).withColumn("secs", dates.epoch_seconds("transaction_timestamp"))
+    here = F.floor(secs / width)
+    own = F.struct(here.alias("stretch"), F.lit(True).alias("own"))
+    context = F.struct((here + 1).alias("stretch"), F.lit(False).alias("own"))
+    places = F.explode(F.when(secs - here * width >= width - max_gap, F.array(own, context)).otherwise(F.array(own)))
+    seen = F.collect_list(F.struct("secs", "place.own", "transaction_id", "transaction_timestamp"))
+    groups = rows.withColumn("place", places).groupBy(*screens.RETRY_KEYS, F.col("place.stretch").alias("stretch")).agg(seen.alias("seen"))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        row = batch.select("*", F.explode(F.filter("seen", lambda x: x["own"])).alias("row"))
+        earlier = F.array_max(F.filter("seen.secs", lambda x: x.between(F.col("row.secs") - max_gap, F.col("row.secs") - min_gap)))
+        alerts = row.withColumn("gap_seconds", F.col("row.secs") - earlier).where("gap_seconds is not null")
+        common.write_batch(alerts.select("row.transaction_id", "row.transaction_timestamp", *screens.RETRY_KEYS, "stretch", "gap_seconds"),
+                           f"{root}/reports", batch_id)
+
+    return common.run_foreach_batch(groups, report, f"{root}/checkpoint", "retry_alerts", available_now, "update")
 
 
 def retry_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Current alerts: every stored row whose point has a match, with the smallest gap seen."""
-    gaps = (spark.read.parquet(f"{root}/gap_updates").drop("batch_id")
-            .groupBy(*screens.RETRY_KEYS, "secs").agg(F.min("gap_seconds").alias("gap_seconds")))
-    rows = (spark.read.parquet(f"{root}/rows/by_batch")
-            .withColumn("secs", dates.epoch_seconds("transaction_timestamp")))
-    return rows.join(gaps, [*screens.RETRY_KEYS, "secs"]).select(
+    """Current alerts: the latest report of each stretch."""
+    reports = spark.read.parquet(f"{root}/reports")
+    latest = F.max("batch_id").over(Window.partitionBy(*screens.RETRY_KEYS, "stretch"))
+    return reports.withColumn("latest", latest).where("batch_id = latest").select(
         "transaction_id", "user_id", "transaction_timestamp", "amount", "currency", "merchant",
         "merchant_category", "card_type", F.col("gap_seconds").cast("long"))

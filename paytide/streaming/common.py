@@ -19,9 +19,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                      name: str, available_now: bool = True) -> StreamingQuery:
+                      name: str, available_now: bool = True, mode: str = "append") -> StreamingQuery:
     """Start a foreachBatch query; with available_now, process what is there and stop."""
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(fn)
+    writer = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

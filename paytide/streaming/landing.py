@@ -2,8 +2,8 @@
 
 The landing area arrives as a stream of object listings (key, size, upload
 time, tag); the lines of each object are read from the landed-lines table
-when its listing arrives, with the micro-batch's keys pushed to the scan so
-a trigger reads only its own objects' lines. Each batch file is judged and loaded whole inside
+when its listing arrives. The scan skips keys outside the micro-batch's range,
+and a semi join keeps its own objects' lines, however many arrive at once. Each batch file is judged and loaded whole inside
 one micro-batch, so no file is ever partly appended.
 """
 
@@ -26,18 +26,17 @@ def start_ingest(objects_stream: DataFrame, landing_lines: DataFrame, store: loa
                  available_now: bool = True) -> StreamingQuery:
     """Gate and load batch files as their listings arrive, each path once.
 
-    A replayed micro-batch finds its files already in the ledger (or rewrites
-    their partitions if the ledger row was not yet written), so restarts add
+    A replayed micro-batch finds its files already in the ledger (or writes
+    them anew in place of their rows if the ledger row was not yet written), so restarts add
     no duplicates. Verdicts of every judged file go to `root/verdicts`.
     """
     spark = objects_stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         objects = batch.select("object_key", "size_bytes", "last_modified", "etag")
-        keys = [r.object_key for r in objects.select("object_key").distinct().collect()]
-        lines = landing.lines_of(landing_lines, keys)
         ledger = load.read_ledger(spark, store.ledger_path)
-        files = load.unloaded_batch_files(objects, ledger)
+        files = load.unloaded_batch_files(objects, ledger).transform(freeze)
+        lines = landing.narrow_lines(landing_lines, files)
         plan = load.gate_files(objects, lines, files).transform(freeze)
         common.write_batch(plan, f"{root}/verdicts", batch_id)
         load.load_files(spark, store, lines, plan)
@@ -50,9 +49,8 @@ def start_quarantine(objects_stream: DataFrame, landing_lines: DataFrame, root:
     """Route every data line of arriving batch files that breaks a gate rule to quarantine."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = landing.batch_files(batch.select("object_key", "size_bytes")).select("object_key")
-        keys = [r.object_key for r in files.distinct().collect()]
-        reasons = quality.line_reasons(landing.lines_of(landing_lines, keys), files)
+        files = landing.batch_files(batch.select("object_key", "size_bytes")).select("object_key").distinct().transform(freeze)
+        reasons = quality.line_reasons(landing.narrow_lines(landing_lines, files), files)
         common.write_batch(quarantine.quarantine_rows(reasons), f"{root}/quarantine", batch_id)
 
     return common.run_foreach_batch(objects_stream, process, f"{root}/checkpoint", "quarantine", available_now)

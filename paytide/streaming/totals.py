@@ -2,9 +2,10 @@
 
 Event times carry no zone and arrive up to months late, so no watermark is
 set: state keeps one row per group (user-month, merchant-quarter, day), and
-every late row updates its group. Each micro-batch's updated groups are
-written (update mode) to a change folder per batch id; compacting that log
-gives the serving table, each group's row from the latest batch.
+every late row updates its group. Each micro-batch emits its updated groups
+(update mode) and merges them into the serving table, of which it rewrites
+only the hash buckets that hold these groups. Totals are absolute, so a
+micro-batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -14,22 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.functions import dates, money
-from paytide.plans import rebuild
+from paytide.plans.buckets import BucketTable, read, update
 from paytide.streaming import common
 
 
+def _table(batch: DataFrame, root: str, keys: tuple[str, ...]) -> BucketTable:
+    """The serving table: the columns of a micro-batch's output, in buckets of its group keys."""
+    return BucketTable(f"{root}/serving", keys, batch.drop("batch_id").schema)
+
+
 def _start(stream: DataFrame, keys: list[Column], aggs: list[Column], root: str, name: str,
            available_now: bool) -> StreamingQuery:
     totals = stream.groupBy(*keys).agg(*aggs)
+    names = tuple(totals.columns[: len(keys)])
+    values = totals.columns[len(keys) :]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/changes", batch_id)
+        common.write_batch(batch, f"{root}/changes", batch_id)
+        changes = batch.sparkSession.read.schema(batch.schema).parquet(common.batch_dir(f"{root}/changes", batch_id))
+        update(changes, _table(batch, root, names), lambda before: common.latest_per_key(
+            before.withColumn("batch_id", F.lit(0)).unionByName(changes.withColumn("batch_id", F.lit(1))), list(names), values))
 
-    writer = (totals.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(sink))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return common.run_foreach_batch(totals, sink, f"{root}/checkpoint", name, available_now, "update")
 
 
 def start_user_month_totals(raw_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -60,16 +67,8 @@ def start_daily_spend(raw_stream: DataFrame, root: str, available_now: bool = Tr
 
 
 def _serving(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Compact the upsert log into a new version of the serving table and return it.
-
-    Each group's row from the latest micro-batch wins. Versions are written
-    side by side (`serving/run=<id>`); readers take the newest.
-    """
-    changes = spark.read.parquet(f"{root}/changes")
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    path = f"{root}/serving/run={rebuild.new_run_id()}"
-    common.latest_per_key(changes, keys, values).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The serving table as of the last finished micro-batch."""
+    return read(spark, _table(spark.read.parquet(f"{root}/changes"), root, tuple(keys)))
 
 
 def user_month_totals(spark: SparkSession, root: str) -> DataFrame:
