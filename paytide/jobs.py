@@ -377,9 +377,12 @@ def _first_unloaded_date(spark: SparkSession, base_dir: str):
 def daily_batch_run(spark: SparkSession, base_dir: str, batch_date=None) -> DataFrame:
     """One day's run (by default the earliest date with an unloaded landed file): outcome per file."""
     day = batch_date or _first_unloaded_date(spark, base_dir)
+    objects = tables.landing_objects(spark, base_dir)
+    if day is None:  # every dated file is loaded: nothing is due
+        objects = objects.limit(0)
     store = _store(spark, base_dir, "daily_batch_run")
     work = store.raw_path.rsplit("/", 1)[0]
-    return daily.daily_batch_run(spark, store, tables.landing_objects(spark, base_dir),
+    return daily.daily_batch_run(spark, store, objects,
                                  tables.landing_lines(spark, base_dir), day, work)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.functions import money
 from paytide.operators import merchant_metrics, screens, user_metrics
+from paytide.operators.ordering import with_counts_around
 from paytide.operators.user_metrics import USER_MONTHLY_METRICS_SQL
 
 
@@ -37,18 +38,11 @@ def month_value_histogram(totals: DataFrame) -> DataFrame:
     """Per month and distinct total: how many users have it, how many have less and more, and n.
 
     Ranks and medians of a month are read from this histogram of distinct
-    totals, so no task ever holds a whole month's user rows; the windows run
-    over one row per distinct value.
+    totals. Users with equal totals are counted before anything is ordered, and
+    no task has to hold a whole month.
     """
     hist = totals.groupBy("transaction_month", "total_pennies").agg(F.count(F.lit(1)).alias("users"))
-    month = Window.partitionBy("transaction_month")
-    ascending = month.orderBy("total_pennies").rowsBetween(Window.unboundedPreceding, -1)
-    descending = month.orderBy(F.col("total_pennies").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return hist.select(
-        "transaction_month", "total_pennies", "users",
-        F.coalesce(F.sum("users").over(ascending), F.lit(0)).alias("below"),
-        F.coalesce(F.sum("users").over(descending), F.lit(0)).alias("above"),
-        F.sum("users").over(month).alias("n"))
+    return with_counts_around(hist, "transaction_month", "total_pennies", "users")
 
 
 def top_users_per_month(staged: DataFrame, k: int = 10) -> DataFrame:
