@@ -54,14 +54,22 @@ def read(spark: SparkSession, table: BucketTable, only: list[int] | None = None)
     return spark.read.schema(table.schema).parquet(*paths) if paths else spark.createDataFrame([], table.schema)
 
 
+def deal(rows: DataFrame, table: BucketTable, touched: list[int]) -> DataFrame:
+    """Rows with their `bucket`, all rows of a bucket together: grouping by bucket and keys then shuffles nothing."""
+    return rows.withColumn("bucket", table.bucket()).repartition(max(len(touched), 1), "bucket")
+
+
 def replace(rows: DataFrame, table: BucketTable, touched: list[int]) -> None:
-    """Put rows in the place of all that the touched buckets held. All rows must belong to these buckets."""
+    """Put rows in the place of all that the touched buckets held. All rows must belong to these buckets.
+
+    Rows that `deal` has brought together already, and that kept their `bucket`, are written as they lie.
+    """
     spark = rows.sparkSession
     last = max((v for v, _ in versions(spark, table).values()), default="0")
     version = f"{int(last.split('-')[0]) + 1:010d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table.path}/rows/version={version}"
-    dealt = rows.select(table.schema.names).withColumn("bucket", table.bucket()).repartition(max(len(touched), 1), "bucket")
-    dealt.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    dealt = rows if "bucket" in rows.columns else deal(rows.select(table.schema.names), table, touched)
+    dealt.select(*table.schema.names, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
     stored = spark.read.schema("bucket int").parquet(folder).groupBy("bucket").count()
     sizes = {r["bucket"]: r["count"] for r in stored.collect()}
     entries = spark.createDataFrame([(b, version, sizes.get(b, 0)) for b in touched], _MANIFEST)

@@ -2,10 +2,13 @@
 
 Versions are ordered by the load time of their file (the latest LOADED
 ledger time; files never recorded are oldest), then file path, then the
-payment's own columns. The merge is `max_by` over that order, which is
+payment's own columns. The merge is the maximum in that order, which is
 associative and idempotent: merging files one at a time, in any grouping, or
-merging a file twice, gives the same table as one full merge. It runs as a
-partial aggregation, so an id repeated many times is combined map-side.
+merging a file twice, gives the same table as one full merge.
+
+A merge into the stored table shuffles each row once, straight to its bucket.
+Ids that may take a hundredth of a load or more are combined before that, so
+no bucket receives all their rows.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytide import config
-from paytide.plans.buckets import BucketTable, update
+from paytide.plans.buckets import BucketTable, deal, read, replace, touched_by
 from paytide.sources import tables
 
 UPSERT_COLUMNS = (*config.RAW_COLUMNS, "source_file", "loaded_at")
 _ORDER = ("loaded_at", "source_file", "timestamp", "amount", "user_id", "currency", "merchant",
           "merchant_category", "card_type")
+_FREQUENT = 0.01
 
 
 def file_load_times(ledger: DataFrame) -> DataFrame:
@@ -32,16 +36,18 @@ def file_load_times(ledger: DataFrame) -> DataFrame:
 def versions(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Raw rows with non-null ids and their file's load time."""
     return (raw.where(F.col("transaction_id").isNotNull())
-            .join(file_load_times(ledger), "source_file", "left")
+            .join(F.broadcast(file_load_times(ledger)), "source_file", "left")
             .select(*UPSERT_COLUMNS))
 
 
 def merge(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge versions into the keyed table: one row per id, the greatest version by load order."""
-    rows = incoming if existing is None else existing.unionByName(incoming)
-    best = F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*_ORDER))
-    return rows.groupBy("transaction_id").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c)
-                                                                       for c in UPSERT_COLUMNS])
+    return _latest(incoming if existing is None else existing.unionByName(incoming)).select(*UPSERT_COLUMNS)
+
+
+def _latest(rows: DataFrame, *within: str) -> DataFrame:
+    """The greatest version of each id; the order covers all columns but the id, so it is the row itself."""
+    return rows.groupBy(*within, "transaction_id").agg(F.max(F.struct(*_ORDER)).alias("r")).select(*within, "transaction_id", "r.*")
 
 
 def stored_table(path: str, buckets: int = 64) -> BucketTable:
@@ -51,7 +57,13 @@ def stored_table(path: str, buckets: int = 64) -> BucketTable:
 
 def merge_load(incoming: DataFrame, table: BucketTable) -> list[int]:
     """Merge a load's versions into the stored table; only buckets that hold their ids are rewritten."""
-    return update(incoming, table, lambda existing: merge(existing, incoming))
+    touched = touched_by(incoming, table)
+    if touched:
+        frequent = F.col("transaction_id").isin(incoming.freqItems(["transaction_id"], _FREQUENT).first()[0])
+        combined = incoming.where(~frequent).unionByName(merge(None, incoming.where(frequent)))
+        rows = read(incoming.sparkSession, table, touched).unionByName(combined)
+        replace(_latest(deal(rows, table, touched), "bucket"), table, touched)
+    return touched
 
 
 # DuckDB SQL of the full merge over the feed's tables as views, for tests.

@@ -3,6 +3,11 @@
 import pytest
 
 from paytide import jobs
+from paytide.operators import repair
+from paytide.plans import load, upsert
+from paytide.session import freeze
+from paytide.sources import landing, tables
+from tests.helpers import raw_rows
 
 
 @pytest.fixture()
@@ -50,3 +55,27 @@ def test_filters_and_columns_reach_the_scan(static_plans, sf001):
                                   "retry_chains", "suspicious_activity_cases"])
 def test_no_python_in_hot_paths(static_plans, sf001, name):
     assert "EvalPython" not in _plan(getattr(jobs, name)(static_plans, sf001))
+
+
+@pytest.fixture()
+def planned_without_sizes(spark, monkeypatch):
+    """Static plans in which only joins that ask for it are broadcast, as if all tables were large."""
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    for k, v in previous.items():
+        spark.conf.set(k, v)
+
+
+def test_a_merge_shuffles_each_payment_once(planned_without_sizes, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(upsert, "replace", lambda rows, *_: written.append(rows))
+    same = [("often", f"u{i}", None, float(i), "GBP", "M", "Home", "Visa") for i in range(50)]
+    loaded = raw_rows(planned_without_sizes, [*same, ("once", "u", None, 1.0, "GBP", "M", "Home", "Visa")])
+    ledger = planned_without_sizes.createDataFrame([], tables.LEDGER_SCHEMA)
+    upsert.merge_load(upsert.versions(loaded, ledger), upsert.stored_table(f"{scratch}/t", 4))
+    assert {r.transaction_id: r.amount for r in written[0].collect()} == {"often": 49, "once": 1}
+    shuffled = [x.split("hashpartitioning(")[1].split("#")[0] for x in _plan(written[0]).splitlines() if "Exchange hashpartitioning" in x]
+    # Besides, the ledger is grouped by file path for each side, and ids with many rows are combined on their own.
+    assert shuffled.count("bucket") == 1 and shuffled.count("transaction_id") == 1 and "source_file" not in shuffled
