@@ -7,9 +7,9 @@ to several payments. Three stages, each on what the one before left, decide whic
 2. of rows equal in all payment columns, whatever their files, one stays; the others are held as `repeated_payment`,
 3. payments that still share an id are all held as `shared_id`, since nothing tells which of them owns it.
 
-Equal rows of a file are counted before they are shuffled, so one loaded a million times costs one row.
-Only payments whose id occurs again are compared with each other; that comparison, too, counts before it
-shuffles, so a single id that a third of all payments share is no burden.
+Rows whose id occurs nowhere else stay as they are. The others are set aside, counted, and only they are
+compared with each other. Equal rows are counted before they are shuffled, so a row loaded a million times
+costs one row, and a single id that a third of all payments share is no burden.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.functions import csvtext
 from paytide.operators import quality
+from paytide.session import freeze
 from paytide.sources import tables
 
 PAYMENT = list(config.RAW_COLUMNS)
@@ -48,17 +49,20 @@ def judged_history(raw: DataFrame) -> DataFrame:
     screened = tables.conform(raw, tables.RAW_SCHEMA).withColumn("reason", broken_rule({c: F.col(c) for c in PAYMENT}))
     refused = screened.where("reason is not null")
 
-    copies = screened.where("reason is null").groupBy(*columns).agg(F.count("*").alias("copies"))
-    again = copies.join(copies.groupBy("transaction_id").count().where("count > 1"), "transaction_id", "left_semi")
-    payments = again.groupBy(*PAYMENT).agg(F.min("source_file").alias("first_file"))
-    owners = payments.groupBy("transaction_id").agg((F.count("*") > 1).alias("shared"))
-    known = payments.join(owners, "transaction_id")
+    # Ids are told apart by their hashes, which are shorter; if two ids share one, their rows are compared needlessly.
+    sound = screened.where("reason is null").withColumn("id_hash", F.xxhash64("transaction_id"))
+    again = sound.groupBy("id_hash").count().where("count > 1")
+    alone = sound.join(again, "id_hash", "left_anti").select(*columns, "reason")
 
-    found = copies.join(known, PAYMENT, "left")
-    one = F.when(F.coalesce("shared", F.lit(False)), F.lit(SHARED))
+    copies = freeze(sound.join(again, "id_hash", "left_semi").groupBy(*columns).agg(F.count("*").alias("copies")))
+    payments = copies.groupBy(*PAYMENT).agg(F.min("source_file").alias("first_file"))
+    owners = payments.groupBy("transaction_id").agg((F.count("*") > 1).alias("shared"))
+    found = copies.join(payments.join(owners, "transaction_id"), PAYMENT, "left")
+    one = F.when(F.col("shared"), F.lit(SHARED))
     first = F.coalesce(F.col("source_file") == F.col("first_file"), F.lit(True))
     each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return refused.unionByName(each.select(*columns, F.when(first & (F.col("copy") == 1), one).otherwise(REPEATED).alias("reason")))
+    compared = each.select(*columns, F.when(first & (F.col("copy") == 1), one).otherwise(REPEATED).alias("reason"))
+    return refused.unionByName(alone).unionByName(compared)
 
 
 # The repaired table in DuckDB SQL over a `raw_transactions` view, for tests.

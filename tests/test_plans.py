@@ -79,3 +79,13 @@ def test_a_merge_shuffles_each_payment_once(planned_without_sizes, scratch, monk
     shuffled = [x.split("hashpartitioning(")[1].split("#")[0] for x in _plan(written[0]).splitlines() if "Exchange hashpartitioning" in x]
     # Besides, the ledger is grouped by file path for each side, and ids with many rows are combined on their own.
     assert shuffled.count("bucket") == 1 and shuffled.count("transaction_id") == 1 and "source_file" not in shuffled
+
+
+def test_repair_compares_only_payments_whose_id_occurs_again(spark, sf001, monkeypatch):
+    frozen = []
+    monkeypatch.setattr(repair, "freeze", lambda rows: frozen.append(freeze(rows)) or frozen[-1])
+    raw = tables.raw_transactions(spark, sf001)
+    judged = repair.judged_history(raw)
+    again = raw.groupBy("transaction_id").count().where("count > 1")
+    assert 0 < frozen[0].count() and frozen[0].join(again, "transaction_id", "left_anti").count() == 0
+    assert judged.count() == raw.count()
