@@ -138,7 +138,7 @@ def changed_landed_files(landing_objects: DataFrame, landing_lines: DataFrame, l
     files = landing.batch_files(landing_objects).join(landing_objects.select("object_key", "last_modified"),
                                                       "object_key")
     loaded = files.join(latest, "object_key")
-    rows = landed_data_rows(landing.batch_lines(landing_lines).join(loaded.select("object_key"), "object_key",
+    rows = landed_data_rows(landing.batch_lines(landing_lines).join(F.broadcast(loaded.select("object_key")), "object_key",
                                                                     "left_semi"))
     out = loaded.join(rows, "object_key", "left").withColumn("landed_rows", F.coalesce("landed_rows", F.lit(0)))
     return (out.where((F.col("last_modified") > F.col("loaded_at"))

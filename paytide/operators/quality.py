@@ -74,7 +74,7 @@ def file_check_counts(landing_objects: DataFrame, landing_lines: DataFrame,
     if files is None:
         files = landing.batch_files(landing_objects).select("object_key", "feed_folder", "batch_date")
     else:
-        lines = lines.join(files.select("object_key"), "object_key", "left_semi")
+        lines = lines.join(F.broadcast(files.select("object_key")), "object_key", "left_semi")
     counts = (_line_flag_columns(lines).groupBy("object_key").agg(
         F.count_if(F.col("line_no") >= 1).alias("data_rows"),
         F.coalesce(F.bool_or("header_match"), F.lit(False)).alias("header_ok"),

@@ -50,13 +50,13 @@ def current_raw(spark: SparkSession, store: Store) -> DataFrame:
     """The raw table: rows the store's loads wrote, plus base rows of every file they did not rewrite.
 
     The anti join is against the files of the store's manifest (one row per
-    loaded file), which adaptive execution broadcasts when it measures small.
+    loaded file), which is broadcast, so that no payment is shuffled.
     """
     written = rawstore.read(spark, store.raw_path)
     if store.base_raw is None:
         return written
     rewritten = rawstore.valid_loads(spark, store.raw_path)
-    kept = tables.conform(store.base_raw, tables.RAW_SCHEMA).join(rewritten, "source_file", "left_anti")
+    kept = tables.conform(store.base_raw, tables.RAW_SCHEMA).join(F.broadcast(rewritten), "source_file", "left_anti")
     return written.unionByName(kept.select(*written.columns))
 
 
@@ -85,7 +85,7 @@ def gate_files(landing_objects: DataFrame, landing_lines: DataFrame, files: Data
 
 def rows_of_files(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Typed raw rows (loader rules) of every data line of the given files."""
-    lines = landing_lines.join(files.select("object_key"), "object_key", "left_semi")
+    lines = landing_lines.join(F.broadcast(files.select("object_key")), "object_key", "left_semi")
     return landing.raw_rows(landing.typed_rows(landing.csv_rows(lines)))
 
 

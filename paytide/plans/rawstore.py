@@ -85,7 +85,7 @@ def _scan(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def read(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table: the eight payment columns and source_file."""
-    valid = _scan(spark, raw_path).join(valid_loads(spark, raw_path), ["source_file", LOAD], "left_semi")
+    valid = _scan(spark, raw_path).join(F.broadcast(valid_loads(spark, raw_path)), ["source_file", LOAD], "left_semi")
     return tables.conform(valid, tables.RAW_SCHEMA)
 
 

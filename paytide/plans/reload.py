@@ -58,7 +58,8 @@ def reload_changed(spark: SparkSession, store: load.Store, landing_objects: Data
     passing = plan.where("passed")
 
     staged = rawstore.stage_rows(load.rows_of_files(lines, passing), store.raw_path)
-    old = load.current_raw(spark, store).join(passing.select(F.col("object_key").alias("source_file")), "source_file", "left_semi")
+    replaced = F.broadcast(passing.select(F.col("object_key").alias("source_file")))
+    old = load.current_raw(spark, store).join(replaced, "source_file", "left_semi")
     row_changes(old, rawstore.read_load(spark, store.raw_path, staged)).write.mode("errorifexists").parquet(changes_path)
     rawstore.publish(spark, store.raw_path, staged)
     load.append_ledger(spark, store, passing.select("object_key", F.col("data_rows").alias("rows_loaded")), loaded_at)

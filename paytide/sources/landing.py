@@ -44,10 +44,13 @@ def batch_lines(landing_lines: DataFrame) -> DataFrame:
 
 
 def narrow_lines(landing_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the given files: a semi join, after the scan has skipped keys outside their range."""
+    """Lines of the given files: a semi join, after the scan has skipped keys outside their range.
+
+    The list of files, one name each, goes to the lines, so that no line is shuffled to find its file.
+    """
     first, last = files.agg(F.min("object_key"), F.max("object_key")).first()
     within = landing_lines.where(F.col("object_key").between(F.lit(first), F.lit(last)))
-    return within.join(files.select("object_key"), "object_key", "left_semi")
+    return within.join(F.broadcast(files.select("object_key")), "object_key", "left_semi")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -81,6 +81,17 @@ def test_a_merge_shuffles_each_payment_once(planned_without_sizes, scratch, monk
     assert shuffled.count("bucket") == 1 and shuffled.count("transaction_id") == 1 and "source_file" not in shuffled
 
 
+def test_lines_and_payments_are_not_shuffled_to_find_their_files(planned_without_sizes, sf001, scratch):
+    spark = planned_without_sizes
+    lines, raw = tables.landing_lines(spark, sf001), tables.raw_transactions(spark, sf001)
+    files = landing.batch_files(tables.landing_objects(spark, sf001))
+    store = load.Store(f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/rejects", base_raw=raw)
+    load.init_store(spark, store)
+    for found in (landing.narrow_lines(lines, files), load.rows_of_files(lines, files)):
+        assert _shuffles(_plan(found)) == 0
+    assert "SortMergeJoin" not in _plan(load.current_raw(spark, store))
+
+
 def test_repair_compares_only_payments_whose_id_occurs_again(spark, sf001, monkeypatch):
     frozen = []
     monkeypatch.setattr(repair, "freeze", lambda rows: frozen.append(freeze(rows)) or frozen[-1])
