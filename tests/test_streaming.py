@@ -109,3 +109,13 @@ def test_monitor_and_quarantine_resume(spark, scratch):
     assert bag(landing.monitored(spark, f"{scratch}/monitor")) == bag(landing.monitor_rows(objects, ledger))
     held = landing.quarantined(spark, f"{scratch}/quarantine").collect()
     assert len(held) == 2 and all("visa" in r.line for r in held)
+
+
+def test_retry_history_is_kept_on_disk(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    raw_rows(spark, [("a", "u", ts("2026-01-01 08:00:00"), 5.0, "GBP", "M", "Home", "Visa")]).write.parquet(f"{scratch}/feed")
+    query = alerts.start_retry_alerts(spark.readStream.schema(tables.RAW_SCHEMA).parquet(f"{scratch}/feed"), f"{scratch}/job")
+    query.awaitTermination()
+    assert any("rocksdb" in name.lower() for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get(provider) == before
