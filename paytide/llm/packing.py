@@ -33,6 +33,15 @@ _KIND[65:91] = _KIND[97:123] = 1
 _KIND[list(b'.,!?;:"()%&*$#-')] = 2
 
 
+def slices(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[str]:
+    """The strings raw[begin:end], none of which is empty or holds a line feed; raw goes on after each."""
+    size = end - begin + 1
+    total = np.cumsum(size)
+    data = raw[np.repeat(begin - total + size, size) + np.arange(total[-1])]
+    data[total - 1] = 10
+    return data.tobytes().decode().split("\n")[:-1]
+
+
 class WordIds:
     """Token ids of texts, for a tokenizer that never joins characters across white space.
 
@@ -45,10 +54,25 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closing = np.array([bool(suffix) and self.tokenizer.id_to_token(i).endswith(suffix) for i in range(self.tokenizer.get_vocab_size())], bool)
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.start, self.length, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.known, self.start, self.length, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.uint32)
+
+    def ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ids_of, for pieces of letters alone.
+
+        Where the tokenizer marks the last token of each word, the words are told apart by these marks.
+        That takes half the time of a separator between them.
+        """
+        if self.closing.any():
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(words) and ends[-1] == len(ids):
+                return ids, np.diff(ends, prepend=0)
+        return self.ids_of(words)
 
     def ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and how many each has."""
@@ -61,13 +85,18 @@ class WordIds:
         return np.concatenate(parts), np.array([len(x) for x in parts], np.int64)
 
     def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Remember pieces; hashes ascend and are new."""
-        found = [self.ids_of(pieces[i : i + CALL_PIECES]) for i in range(0, len(pieces), CALL_PIECES)]
-        length = np.concatenate([x[1] for x in found])
-        start = len(self.ids) + np.cumsum(length) - length
+        """Remember pieces, whose hashes are new."""
+        letters = np.array([x.isalpha() for x in pieces], bool)
+        order = np.argsort(~letters, kind="stable")
+        hashes, pieces, words = hashes[order], [pieces[i] for i in order], int(letters.sum())
+        found = [self.ids_of_words(pieces[i : min(i + CALL_PIECES, words)]) for i in range(0, words, CALL_PIECES)]
+        found += [self.ids_of(pieces[i : i + CALL_PIECES]) for i in range(words, len(pieces), CALL_PIECES)]
+        length = np.concatenate([x[1] for x in found]).astype(np.int32)
+        start = (len(self.ids) + np.cumsum(length) - length).astype(np.int32)
         self.ids = np.concatenate([self.ids, *(x[0] for x in found)])
-        order = np.searchsorted(self.known, hashes)
-        self.known, self.start, self.length = np.insert(self.known, order, hashes), np.insert(self.start, order, start), np.insert(self.length, order, length)
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known, self.start, self.length = known[order], np.concatenate([self.start, start])[order], np.concatenate([self.length, length])[order]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin and end."""
@@ -95,7 +124,7 @@ class WordIds:
         if self.known.size:
             new = self.known[np.minimum(place, len(self.known) - 1)] != names
         if new.any():
-            self.learn(names[new], [raw[begin[i] : end[i]].tobytes().decode() for i in at[new]])
+            self.learn(names[new], slices(raw, begin[at[new]], end[at[new]]))
             place = np.searchsorted(self.known, names)
         start, length = self.start[place][which], self.length[place][which]
         total = np.append(0, np.cumsum(length))

@@ -16,7 +16,7 @@ from paytide.llm.language import identify_languages
 from paytide.llm.mixing import mix_sources, mixed_documents
 from paytide.llm.near_duplicates import near_duplicates, without_near_duplicates
 from paytide.llm.neighbours import nearest_neighbours
-from paytide.llm.packing import pack_documents
+from paytide.llm.packing import WordIds, pack_documents
 from paytide.llm.quality import good_documents, judge_quality, log_ratios
 from paytide.llm.repeats import remove_repeats, without_repeats
 from paytide.llm.toxicity import score_toxicity
@@ -131,6 +131,21 @@ def test_packing_keeps_every_token(docs):
         assert own.ids_crc32.iloc[0] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[:256]))
 
 
+def test_words_of_letters_need_no_separator(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    separated, plain = [], WordIds.ids_of
+    monkeypatch.setattr(WordIds, "ids_of", lambda self, pieces: separated.extend(pieces) or plain(self, pieces))
+    text = "Plain wörter stra\u00dfe \u00c9t\u00e9 \u65e5\u672c\u8a9e \u043c\u0438\u0440 x it's e\u0301t 12ab end, plain"
+    found, _ = WordIds(tokenizer).encode([text])
+    assert found.tolist() == Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+    assert separated and not any(x.isalpha() for x in separated)
+    odd = text + " \u0130x \u0958 \u1e9e"  # letters that lower-casing or composing turns into several characters
+    assert WordIds(tokenizer).encode([odd])[0].tolist() == Tokenizer.from_str(tokenizer).encode(odd, add_special_tokens=False).ids
+
+
 def test_corpus_ends_as_token_sequences(spark, docs):
     found = corpus_pipeline.pack_sequences(spark, docs, "").toPandas()
     assert (found.ids.map(len) == found.length).all()
