@@ -33,6 +33,9 @@ SEED = 5
 #: Bytes of text in a part at least, and bytes that a packed row should hold in very large tables.
 PART_BYTES, ROW_BYTES = 8 << 20, 6_000
 
+#: Bytes of text whose windows are computed at once: they take some 30 times as much memory.
+WINDOW_BYTES = 1 << 20
+
 _SENT = "range int, part int, keys binary, low binary"
 
 
@@ -87,7 +90,7 @@ def smallest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def windows(docs: pa.Table, length: int) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each piece of a part: its rows, words, windows' starts, anchors, hashes and document ids."""
-    for batch in chunks(iter(docs.combine_chunks().to_batches()), "text"):
+    for batch in chunks(iter(docs.combine_chunks().to_batches()), "text", WINDOW_BYTES):
         words = split_words(batch["text"])
         anchor, starts = anchors(words, length)
         ids = batch["id"].to_numpy()[np.searchsorted(words.bounds, starts, "right") - 1]

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from paytide.llm.near_duplicates import near_duplicates, without_near_duplicates
 from paytide.llm.neighbours import nearest_neighbours
 from paytide.llm.packing import WordIds, pack_documents
 from paytide.llm.quality import good_documents, judge_quality, log_ratios
-from paytide.llm.repeats import remove_repeats, without_repeats
+from paytide.llm.repeats import remove_repeats, windows, without_repeats
 from paytide.llm.toxicity import score_toxicity
 from paytide.llm.warc import derive_records, derived, headers, write_warc
 
@@ -146,6 +147,11 @@ def test_words_of_letters_need_no_separator(monkeypatch):
     assert WordIds(tokenizer).encode([odd])[0].tolist() == Tokenizer.from_str(tokenizer).encode(odd, add_special_tokens=False).ids
 
 
+def test_windows_of_long_parts_are_found_piece_by_piece():
+    texts = pa.table({"id": [1, 2, 3], "text": ["one two three " * 50_000] * 3})
+    assert [x[0].num_rows for x in windows(texts, 13)] == [1, 1, 1]
+
+
 def test_corpus_ends_as_token_sequences(spark, docs):
     found = corpus_pipeline.pack_sequences(spark, docs, "").toPandas()
     assert (found.ids.map(len) == found.length).all()
