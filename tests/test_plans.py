@@ -35,6 +35,7 @@ def _shuffles(plan):
     ("enriched_transactions", 0),
     ("staged_transactions", 0),
     ("high_value_screen", 0),
+    ("split_payment_windows", 1),
 ])
 def test_shuffle_counts(static_plans, sf001, name, shuffles):
     plan = _plan(getattr(jobs, name)(static_plans, sf001))
@@ -57,6 +58,12 @@ def test_no_python_in_hot_paths(static_plans, sf001, name):
     assert "EvalPython" not in _plan(getattr(jobs, name)(static_plans, sf001))
 
 
+def test_cases_shuffle_payments_once_for_each_screen(static_plans, sf001):
+    plan = _plan(jobs.suspicious_activity_cases(static_plans, sf001))
+    assert _shuffles(plan) == 4  # retries, split payments, flagged payments, users
+    assert "Join" not in plan
+
+
 @pytest.fixture()
 def planned_without_sizes(spark, monkeypatch):
     """Static plans in which only joins that ask for it are broadcast, as if all tables were large."""

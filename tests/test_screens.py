@@ -90,6 +90,23 @@ def test_trailing_windows_match_brute_force(spark):
     assert split == {k: v for k, v in brute.items() if v[1] >= 2 and v[0] >= 10000}
 
 
+def test_trailing_windows_of_odd_rows(spark):
+    """Equal, missing and very old times, missing and odd amounts, and ids that come again."""
+    day, t = dt.timedelta(days=1), ts("2026-03-01 12:00:00")
+    second, old = dt.timedelta(seconds=1), ts("1969-12-31 23:59:59")
+    rows = [_pay(1, "u", t, 6000.0), _pay(1, "u", t, 6000.0), _pay(2, "u", t + day - second, 1.0), _pay(3, "u", t + day, 9999.0),
+            _pay(4, "u", t + 30 * day - second, None), _pay(5, "u", t + 30 * day, float("nan")),
+            _pay(6, None, t, 6000.0), _pay(6, None, t, 6000.0), _pay(7, "u", None, 6000.0), _pay(None, "", t, None),
+            _pay(8, "v", old, 5000.0), _pay(9, "v", old + 2 * second, 5000.0), _pay(10, "v", old + 60 * day, float("inf"))]
+    raw = raw_rows(spark, rows)
+    spend = sorted((r.transaction_id, r.trailing_30d_total, r.trailing_30d_count) for r in screens.user_trailing_30d_spend(raw).collect())
+    assert spend == sorted([("t1", 12000.0, 2), ("t1", 12000.0, 2), ("t2", 12001.0, 3), ("t3", 22000.0, 4), ("t4", 22000.0, 5),
+                            ("t5", 10000.0, 4), ("tNone", None, 1), ("t8", 5000.0, 1), ("t9", 10000.0, 2), ("t10", None, 1)])
+    split = sorted((r.transaction_id, r.window_total, r.window_count) for r in screens.split_payment_windows(raw).collect())
+    assert split == sorted([("t1", 12000.0, 2), ("t1", 12000.0, 2), ("t2", 12001.0, 3), ("t3", 10000.0, 2), ("t9", 10000.0, 2)])
+    assert screens.user_trailing_30d_spend(raw.limit(0)).count() == screens.split_payment_windows(raw.limit(0)).count() == 0
+
+
 def test_audit_sample_counts_and_reproducibility(spark):
     rows = [_pay(i, f"u{i % 7}", ts("2026-01-05 10:00:00") + dt.timedelta(minutes=i),
                  merchant="M") for i in range(300)]
