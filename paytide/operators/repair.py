raw_history_repair: raw rows are read three times instead of five

Symptom: the repair read its input again for each kind of row, and worked out which ids occur again twice.
Evidence: over 2.36 million raw rows the query read 14.1 million rows. Refused rows, rows with an id of their own and rows to compare had a scan each, and the search for repeated ids ran once for each of the two joins that use it.
Fix: the hashes of repeated ids are written to the run's folder once, from the id column alone. Refused rows and rows with an id of their own come from one scan. As the list is a table now, the planner knows its size and broadcasts it only below its threshold.
Effect: at 1 GB of input CPU 1002 -> 518 s, shuffle 5.43 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.32 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 504 -> 663 MB; at 6 GB of input CPU 3708 -> 2652 s, shuffle 32.45 -> 30.94 GB, spill 0.00 -> 0.00 GB, read 32.54 -> 21.24 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 571 -> 504 MB; with hot keys, at 1 GB of input CPU 861 -> 605 s, shuffle 5.47 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.28 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 504 -> 663 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from paytide import config
 from paytide.functions import csvtext
 from paytide.operators import quality
-from paytide.session import freeze
+from paytide.session import freeze, new_workspace
 from paytide.sources import tables
 
 PAYMENT = list(config.RAW_COLUMNS)
@@ -43,18 +43,34 @@ def broken_rule(row: dict[str, Column]) -> Column:
             .when(missing["merchant_category"] | ~row["merchant_category"].isin(*config.CATEGORIES), "check_category"))
 
 
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """Hashes of the transaction ids found in several rows (id_hash).
+
+    Hashes are shorter than ids; if two ids share one, their rows are compared needlessly. The list is written to the
+    run's own folder, so it is worked out once and the planner knows its size: joins broadcast it only while it is small.
+    """
+    spark = rows.sparkSession
+    path = f"{new_workspace(spark, 'repeated_ids')}/ids"
+    found = rows.groupBy(F.xxhash64("transaction_id").alias("id_hash")).count().where("count > 1").select("id_hash")
+    found.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def judged_history(raw: DataFrame) -> DataFrame:
     """Every raw row with the reason it is held for; null if it stays: the raw columns, then reason."""
     columns = [*PAYMENT, "source_file"]
-    screened = tables.conform(raw, tables.RAW_SCHEMA).withColumn("reason", broken_rule({c: F.col(c) for c in PAYMENT}))
-    refused = screened.where("reason is not null")
-
-    # Ids are told apart by their hashes, which are shorter; if two ids share one, their rows are compared needlessly.
-    sound = screened.where("reason is null").withColumn("id_hash", F.xxhash64("transaction_id"))
-    again = sound.groupBy("id_hash").count().where("count > 1")
-    alone = sound.join(again, "id_hash", "left_anti").select(*columns, "reason")
-
-    copies = freeze(sound.join(again, "id_hash", "left_semi").groupBy(*columns).agg(F.count("*").alias("copies")))
+    rows = tables.conform(raw, tables.RAW_SCHEMA)
+    screened = rows.withColumn("reason", broken_rule({c: F.col(c) for c in PAYMENT}))
+    again = repeated_ids(rows)
+    sound = F.col("reason").isNull()
+
+    # Refused rows are not looked up. Their hash is of the whole row, so that those without an id don't meet in one task.
+    id_hash = F.when(sound, F.xxhash64("transaction_id")).otherwise(F.xxhash64(*columns))
+    settled = (screened.withColumn("looked_up", id_hash)
+               .join(again, sound & (F.col("looked_up") == F.col("id_hash")), "left_anti").select(*columns, "reason"))
+
+    set_aside = screened.where(sound).withColumn("id_hash", F.xxhash64("transaction_id")).join(again, "id_hash", "left_semi")
+    copies = freeze(set_aside.groupBy(*columns).agg(F.count("*").alias("copies")))
     payments = copies.groupBy(*PAYMENT).agg(F.min("source_file").alias("first_file"))
     owners = payments.groupBy("transaction_id").agg((F.count("*") > 1).alias("shared"))
     found = copies.join(payments.join(owners, "transaction_id"), PAYMENT, "left")
@@ -62,7 +78,7 @@ def judged_history(raw: DataFrame) -> DataFrame:
     first = F.coalesce(F.col("source_file") == F.col("first_file"), F.lit(True))
     each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     compared = each.select(*columns, F.when(first & (F.col("copy") == 1), one).otherwise(REPEATED).alias("reason"))
-    return refused.unionByName(alone).unionByName(compared)
+    return settled.unionByName(compared)
 
 
 # The repaired table in DuckDB SQL over a `raw_transactions` view, for tests.

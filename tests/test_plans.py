@@ -107,3 +107,9 @@ def test_repair_compares_only_payments_whose_id_occurs_again(spark, sf001, monke
     again = raw.groupBy("transaction_id").count().where("count > 1")
     assert 0 < frozen[0].count() and frozen[0].join(again, "transaction_id", "left_anti").count() == 0
     assert judged.count() == raw.count()
+
+
+def test_repair_reads_settled_rows_in_one_scan(planned_without_sizes, sf001):
+    judged = repair.judged_history(tables.raw_transactions(planned_without_sizes, sf001))
+    scans = [x for x in _plan(judged).splitlines() if "FileScan parquet" in x and "raw_transactions.parquet" in x]
+    assert len(scans) == 1
