@@ -88,6 +88,13 @@ def test_a_merge_shuffles_each_payment_once(planned_without_sizes, scratch, monk
     assert shuffled.count("bucket") == 1 and shuffled.count("transaction_id") == 1 and "source_file" not in shuffled
 
 
+def test_trailing_spend_shuffles_payments_once(planned_without_sizes, sf001):
+    plan = _plan(jobs.user_trailing_30d_spend(planned_without_sizes, sf001))
+    # The others hold one row for each user and day: to total them, to add up a user's days, and to join them.
+    assert _shuffles(plan) == 4
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "REPARTITION_BY_COL" in x]) == 1
+
+
 def test_lines_and_payments_are_not_shuffled_to_find_their_files(planned_without_sizes, sf001, scratch):
     spark = planned_without_sizes
     lines, raw = tables.landing_lines(spark, sf001), tables.raw_transactions(spark, sf001)
