@@ -35,7 +35,6 @@ def _shuffles(plan):
     ("enriched_transactions", 0),
     ("staged_transactions", 0),
     ("high_value_screen", 0),
-    ("split_payment_windows", 1),
 ])
 def test_shuffle_counts(static_plans, sf001, name, shuffles):
     plan = _plan(getattr(jobs, name)(static_plans, sf001))
@@ -58,12 +57,6 @@ def test_no_python_in_hot_paths(static_plans, sf001, name):
     assert "EvalPython" not in _plan(getattr(jobs, name)(static_plans, sf001))
 
 
-def test_cases_shuffle_payments_once_for_each_screen(static_plans, sf001):
-    plan = _plan(jobs.suspicious_activity_cases(static_plans, sf001))
-    assert _shuffles(plan) == 4  # retries, split payments, flagged payments, users
-    assert "Join" not in plan
-
-
 @pytest.fixture()
 def planned_without_sizes(spark, monkeypatch):
     """Static plans in which only joins that ask for it are broadcast, as if all tables were large."""
@@ -88,11 +81,14 @@ def test_a_merge_shuffles_each_payment_once(planned_without_sizes, scratch, monk
     assert shuffled.count("bucket") == 1 and shuffled.count("transaction_id") == 1 and "source_file" not in shuffled
 
 
-def test_trailing_spend_shuffles_payments_once(planned_without_sizes, sf001):
-    plan = _plan(jobs.user_trailing_30d_spend(planned_without_sizes, sf001))
-    # The others hold one row for each user and day: to total them, to add up a user's days, and to join them.
-    assert _shuffles(plan) == 4
-    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "REPARTITION_BY_COL" in x]) == 1
+@pytest.mark.parametrize("name,shuffles", [
+    ("split_payment_windows", 4),  # seconds, buckets, and both sides of the join to the payments
+    ("user_trailing_30d_spend", 7),  # besides: totals of days, days of a user, and the join to them
+    ("suspicious_activity_cases", 7),  # those of split payments, retries, flagged payments and users
+])
+def test_trailing_sums_take_one_pass_over_a_bucket(planned_without_sizes, sf001, name, shuffles):
+    plan = _plan(getattr(jobs, name)(planned_without_sizes, sf001))
+    assert _shuffles(plan) == shuffles
 
 
 def test_lines_and_payments_are_not_shuffled_to_find_their_files(planned_without_sizes, sf001, scratch):

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from paytide.functions import money
 from paytide.operators import screens, sketches, staging
 from tests.helpers import raw_rows, ts
 
@@ -107,6 +108,14 @@ def test_trailing_windows_of_odd_rows(spark):
     assert screens.user_trailing_30d_spend(raw.limit(0)).count() == screens.split_payment_windows(raw.limit(0)).count() == 0
 
 
+def test_trailing_windows_hold_one_row_for_each_second(spark):
+    t = ts("2026-03-01 12:00:00")
+    raw = raw_rows(spark, [_pay(i, "u", t + dt.timedelta(seconds=i % 2), 1.0) for i in range(1000)])
+    for days in (1, 30):
+        totals = screens.trailing_window_totals(raw, "user_id", "timestamp", money.pennies("amount"), days * 86400)
+        assert sorted((int(r.w_sum), r.w_rows) for r in totals.collect()) == [(50000, 500), (100000, 1000)]
+
+
 def test_audit_sample_counts_and_reproducibility(spark):
     rows = [_pay(i, f"u{i % 7}", ts("2026-01-05 10:00:00") + dt.timedelta(minutes=i),
                  merchant="M") for i in range(300)]
